@@ -230,3 +230,88 @@ def run_named_query(ticks: DataFrame, bars: DataFrame, text: str, args: dict) ->
     ticks.createOrReplaceTempView("price_ticks")
     bars.createOrReplaceTempView("minute_bars")
     return spark.sql(text, args=args)
+
+
+# --- reference SQL (DuckDB dialect) -------------------------------------------
+# Each statement states what the operator above returns, over the stored tables
+# as views. Placeholders: {as_of} (UTC text), {minutes}, {symbol}.
+
+LOOKBACK_SQL = """
+SELECT * FROM price_ticks
+WHERE event_time > TIMESTAMPTZ '{as_of}+00' - INTERVAL ({minutes}) MINUTE
+"""
+
+PRICE_HISTORY_SQL = """
+SELECT id, event_time, price FROM price_ticks
+WHERE symbol = '{symbol}' AND event_time > TIMESTAMPTZ '{as_of}+00' - INTERVAL ({minutes}) MINUTE
+ORDER BY event_time, id
+"""
+
+LATEST_PRICE_SQL = """
+SELECT DISTINCT ON (symbol) symbol, price, event_time, id
+FROM price_ticks ORDER BY symbol, event_time DESC, id DESC
+"""
+
+REFERENCE_PRICE_SQL = """
+SELECT DISTINCT ON (symbol) symbol, price AS ref_price, event_time AS ref_time
+FROM price_ticks
+WHERE event_time > TIMESTAMPTZ '{as_of}+00' - INTERVAL ({minutes}) MINUTE
+ORDER BY symbol, event_time, id
+"""
+
+PRICE_CHANGE_SQL = """
+WITH latest AS ({latest}), ref AS ({reference})
+SELECT l.symbol, l.price, r.ref_price,
+       CASE WHEN r.ref_price = 0 THEN NULL ELSE (l.price - r.ref_price) / r.ref_price * 100 END AS change_pct
+FROM latest l LEFT JOIN ref r USING (symbol)
+""".replace("{latest}", LATEST_PRICE_SQL).replace("{reference}", REFERENCE_PRICE_SQL)
+
+TICKER_SUMMARY_SQL = """
+WITH change AS ({change})
+SELECT c.symbol, coalesce(l.label, c.symbol) AS label,
+       format('{{:,.2f}}', c.price) AS price_text,
+       CASE WHEN c.change_pct IS NULL THEN NULL
+            ELSE format('{{:+.2f}}', c.change_pct) || '% ({minutes}m)' END AS change_text
+FROM change c LEFT JOIN coin_labels l ON l.symbol = c.symbol
+""".replace("{change}", PRICE_CHANGE_SQL)
+
+PRICE_TREND_SQL = """
+WITH w AS (SELECT * FROM price_ticks
+           WHERE event_time > TIMESTAMPTZ '{as_of}+00' - INTERVAL ({minutes}) MINUTE),
+first AS (SELECT DISTINCT ON (symbol) symbol, price AS first_price FROM w ORDER BY symbol, event_time, id),
+last AS (SELECT DISTINCT ON (symbol) symbol, price AS last_price FROM w
+         ORDER BY symbol, event_time DESC, id DESC)
+SELECT symbol, first_price, last_price,
+       NOT isnan(first_price) AND NOT isnan(last_price) AND last_price >= first_price AS rising
+FROM first JOIN last USING (symbol)
+"""
+
+PRICE_RANGE_SQL = """
+WITH r AS (
+  SELECT symbol, min(price) AS lo,
+         coalesce(max(price) FILTER (WHERE NOT isnan(price)), max(price)) AS hi
+  FROM price_ticks
+  WHERE event_time > TIMESTAMPTZ '{as_of}+00' - INTERVAL ({minutes}) MINUTE
+  GROUP BY symbol),
+p AS (SELECT *, CASE WHEN (hi - lo) * 0.15 = 0 THEN hi * 0.001 ELSE (hi - lo) * 0.15 END AS pad FROM r)
+SELECT symbol, lo, hi, lo - pad AS lower_bound, hi + pad AS upper_bound FROM p
+"""
+
+LAST_UPDATE_SQL = "SELECT max(event_time) AS last_update FROM price_ticks"
+
+SYMBOL_LIST_SQL = """
+SELECT symbol, row_number() OVER (ORDER BY symbol) AS pos
+FROM (SELECT DISTINCT symbol FROM price_ticks)
+"""
+
+FRESHNESS_SQL = """
+SELECT count(*) AS n_recent, count(*) > 0 AS is_fresh FROM price_ticks
+WHERE event_time > TIMESTAMPTZ '{as_of}+00' - INTERVAL 5 MINUTE
+"""
+
+SYMBOL_FRESHNESS_SQL = """
+SELECT symbol, max(event_time) AS last_event_time,
+       count(*) FILTER (WHERE event_time > TIMESTAMPTZ '{as_of}+00' - INTERVAL 5 MINUTE) AS n_recent,
+       count(*) FILTER (WHERE event_time > TIMESTAMPTZ '{as_of}+00' - INTERVAL 5 MINUTE) > 0 AS is_fresh
+FROM price_ticks GROUP BY symbol
+"""

@@ -132,3 +132,68 @@ def reconcile_bars(stored: DataFrame, computed: DataFrame, rel_tol: float = 1e-9
     return (joined.withColumn("status", status).where(F.col("status").isNotNull())
             .select(*BAR_KEY, "status", F.col("s_n_ticks").alias("stored_n_ticks"),
                     F.col("c_n_ticks").alias("computed_n_ticks")))
+
+
+# --- reference SQL (DuckDB dialect) -------------------------------------------
+# Each statement states what the operator above returns, over the stored tables
+# as views. Placeholder: {seconds}, the bar width.
+
+BARS_SQL = """
+SELECT symbol,
+       to_timestamp((epoch_us(event_time) // ({seconds} * CAST(1000000 AS BIGINT))) * {seconds}) AS window_start,
+       to_timestamp((epoch_us(event_time) // ({seconds} * CAST(1000000 AS BIGINT))) * {seconds} + {seconds}) AS window_end,
+       avg(price) AS avg_price, min(price) AS min_price, max(price) AS max_price, count(*) AS n_ticks
+FROM price_ticks GROUP BY ALL
+"""
+
+RECENT_BARS_SQL = """
+SELECT symbol, window_start, avg_price, min_price, max_price, n_ticks FROM minute_bars
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY window_start DESC) <= 30
+"""
+
+RECENT_BARS_GLOBAL_SQL = """
+SELECT * FROM minute_bars ORDER BY window_start DESC, symbol LIMIT 10
+"""
+
+CANDLES_SQL = """
+WITH r AS ({recent}),
+l AS (SELECT *, lag(avg_price) OVER (PARTITION BY symbol ORDER BY window_start) AS prev FROM r)
+SELECT symbol, window_start,
+       CASE WHEN prev IS NULL OR isnan(prev) THEN avg_price ELSE prev END AS open,
+       max_price AS high, min_price AS low, avg_price AS close
+FROM l
+""".replace("{recent}", RECENT_BARS_SQL)
+
+BAR_DETAIL_SQL = """
+SELECT symbol, window_start, round_even(avg_price * 100, 0) / 100 AS avg_price,
+       round_even(min_price * 100, 0) / 100 AS min_price,
+       round_even(max_price * 100, 0) / 100 AS max_price, n_ticks
+FROM ({recent})
+""".replace("{recent}", RECENT_BARS_SQL)
+
+BAR_BACKFILL_SQL = """
+WITH c AS ({bars})
+SELECT symbol, window_start, window_end, avg_price, min_price, max_price, n_ticks FROM minute_bars
+UNION ALL
+SELECT c.* FROM c
+WHERE NOT EXISTS (SELECT 1 FROM minute_bars m WHERE m.symbol = c.symbol AND m.window_start = c.window_start)
+""".replace("{bars}", BARS_SQL.replace("{seconds}", "60"))
+
+BAR_RECONCILE_SQL = """
+WITH c AS ({bars}),
+j AS (
+  SELECT coalesce(s.symbol, c.symbol) AS symbol, coalesce(s.window_start, c.window_start) AS window_start,
+         s.symbol IS NOT NULL AS in_s, c.symbol IS NOT NULL AS in_c,
+         s.n_ticks AS stored_n_ticks, c.n_ticks AS computed_n_ticks,
+         s.n_ticks IS NOT DISTINCT FROM c.n_ticks AND s.min_price IS NOT DISTINCT FROM c.min_price
+         AND s.max_price IS NOT DISTINCT FROM c.max_price
+         AND coalesce(s.avg_price IS NOT DISTINCT FROM c.avg_price
+                      OR abs(s.avg_price - c.avg_price)
+                         <= 1e-9 * greatest(abs(s.avg_price), abs(c.avg_price)), false) AS same
+  FROM minute_bars s FULL OUTER JOIN c ON s.symbol = c.symbol AND s.window_start = c.window_start)
+SELECT symbol, window_start,
+       CASE WHEN NOT in_s THEN 'missing_stored' WHEN NOT in_c THEN 'missing_computed'
+            ELSE 'different' END AS status,
+       stored_n_ticks, computed_n_ticks
+FROM j WHERE NOT (in_s AND in_c AND same)
+""".replace("{bars}", BARS_SQL.replace("{seconds}", "60"))

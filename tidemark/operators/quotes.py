@@ -106,3 +106,69 @@ def poll_records(responses: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Landed replies as keyed tick records, keeping only each watchlist's own symbols."""
     normalized = normalize_quotes(flatten_quotes(responses))
     return encode_ticks(filter_to_watchlist(normalized, parse_watchlists(watchlists)))
+
+
+# --- reference SQL (DuckDB dialect) -------------------------------------------
+# Each statement states what the operator above returns, over the stored tables
+# as views.
+
+WATCHLIST_PARSE_SQL = """
+WITH kept AS (
+  SELECT watchlist_id,
+         list_filter(list_transform(string_split(coalesce(symbols, ''), ','),
+                                    lambda x: upper(regexp_replace(x, '^\\s+|\\s+$', '', 'g'))),
+                     lambda x: x <> '') AS items
+  FROM watchlists),
+pos AS (SELECT watchlist_id, unnest(items) AS symbol, unnest(range(CAST(len(items) AS BIGINT))) AS pos FROM kept)
+SELECT watchlist_id, symbol, CAST(min(pos) AS INTEGER) AS pos FROM pos GROUP BY watchlist_id, symbol
+"""
+
+QUOTE_ERRORS_SQL = """
+SELECT response_id, status,
+       CASE WHEN status <> 200 THEN 'http_status'
+            WHEN body IS NULL OR body = '' THEN 'no_body'
+            WHEN NOT json_valid(body) OR json_type(body) <> 'ARRAY' THEN 'not_quote_array'
+            WHEN json_array_length(body) = 0 THEN 'empty_array' END AS reason
+FROM quote_responses
+WHERE status <> 200 OR body IS NULL OR body = '' OR NOT json_valid(body)
+      OR json_type(body) <> 'ARRAY' OR json_array_length(body) = 0
+"""
+
+QUOTE_FLATTEN_SQL = """
+WITH r AS (
+  SELECT * FROM quote_responses
+  WHERE status = 200 AND body IS NOT NULL AND body <> '' AND json_valid(body)
+        AND json_type(body) = 'ARRAY' AND json_array_length(body) > 0),
+e AS (
+  SELECT response_id, watchlist_id, fetched_at,
+         unnest(from_json(body, '["json"]')) AS el, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS pos
+  FROM r)
+SELECT response_id, CAST(pos AS INTEGER) AS pos, watchlist_id, fetched_at,
+       el ->> 'symbol' AS symbol, el ->> 'price' AS price_text
+FROM e
+"""
+
+QUOTE_NORMALIZE_SQL = """
+WITH f AS ({flatten})
+SELECT response_id, pos, watchlist_id, symbol, price_text,
+       CASE WHEN regexp_full_match(price_text,
+              '\\s*([+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?(?i:infinity)|(?i:nan))\\s*')
+            THEN TRY_CAST(trim(price_text) AS DOUBLE) END AS price,
+       'tickerfeed' AS source,
+       strftime(fetched_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS event_time,
+       epoch_us(fetched_at) // 1000 AS ingest_ts
+FROM f
+""".replace("{flatten}", QUOTE_FLATTEN_SQL)
+
+WATCHLIST_FILTER_SQL = """
+WITH n AS ({normalize}), w AS ({parse})
+SELECT response_id, pos, symbol, price FROM n
+WHERE EXISTS (SELECT 1 FROM w WHERE w.watchlist_id = n.watchlist_id AND w.symbol = n.symbol)
+""".replace("{normalize}", QUOTE_NORMALIZE_SQL).replace("{parse}", WATCHLIST_PARSE_SQL)
+
+QUOTE_REJECTS_SQL = """
+WITH n AS ({normalize})
+SELECT response_id, pos, price_text,
+       CASE WHEN symbol IS NULL THEN 'missing_symbol' ELSE 'bad_price' END AS reason
+FROM n WHERE symbol IS NULL OR price IS NULL
+""".replace("{normalize}", QUOTE_NORMALIZE_SQL)

@@ -129,3 +129,41 @@ def topic_duplicate_report(records: DataFrame) -> DataFrame:
             .select("partition", F.col("n_rows").cast("long").alias("n_rows"), "n_offsets",
                     (F.col("n_rows") - F.col("n_offsets")).cast("long").alias("n_redelivered"),
                     F.coalesce("n_retried", F.lit(0)).cast("long").alias("n_retried")))
+
+
+# --- reference SQL (DuckDB dialect) -------------------------------------------
+# Each statement states what the operator above returns, over the stored tables
+# as views. Placeholder: {processed_at} (UTC text).
+
+TOPIC_RECORDS_SQL = """
+SELECT partition, "offset", "timestamp", nullif(decode(key), '') AS key_text, decode(value) AS value_text
+FROM price_records
+"""
+
+AUDIT_COLUMNS_SQL = """
+SELECT DISTINCT partition, "offset", (CAST(partition AS BIGINT) << 48) + "offset" AS id,
+       TIMESTAMPTZ '{processed_at}+00' AS processed_at
+FROM price_records
+"""
+
+STORED_TICK_REPLAYS_SQL = """
+SELECT id, original_id FROM (
+  SELECT id, min(id) OVER (PARTITION BY symbol, price, source, event_time, ingest_ts) AS original_id
+  FROM price_ticks)
+WHERE id <> original_id
+"""
+
+TOPIC_DUPLICATE_REPORT_SQL = """
+WITH pos AS (
+  SELECT partition, "offset", count(*) AS copies, max(key) AS key, max(value) AS value
+  FROM price_records GROUP BY partition, "offset"),
+r AS (
+  SELECT partition, sum(c - 1) AS n_retried FROM (
+    SELECT partition, key, value, count(*) AS c FROM pos WHERE value IS NOT NULL GROUP BY ALL)
+  GROUP BY partition),
+t AS (SELECT partition, sum(copies) AS n_rows, count(*) AS n_offsets FROM pos GROUP BY partition)
+SELECT t.partition, CAST(n_rows AS BIGINT) AS n_rows, n_offsets,
+       CAST(n_rows - n_offsets AS BIGINT) AS n_redelivered,
+       CAST(coalesce(r.n_retried, 0) AS BIGINT) AS n_retried
+FROM t LEFT JOIN r USING (partition)
+"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.prices import change_text, padded_bounds, percent_change, price_text
-from tidemark.operators.analytics import (DEFAULT_LOOKBACK_MINUTES, Instant, label_or_symbol,
-                                          rising_flag, symbol_window_stats)
+from tidemark.operators.analytics import (DEFAULT_LOOKBACK_MINUTES, PRICE_RANGE_SQL, PRICE_TREND_SQL,
+                                          TICKER_SUMMARY_SQL, Instant, label_or_symbol, rising_flag,
+                                          symbol_window_stats)
 
 
 def dashboard_refresh(ticks: DataFrame, labels: DataFrame, as_of: Instant = None,
@@ -32,3 +33,14 @@ def dashboard_refresh(ticks: DataFrame, labels: DataFrame, as_of: Instant = None
         "symbol", "label", "price_text", "change_text", "rising", "lower_bound", "upper_bound",
         "last_update")
 
+
+
+# Reference SQL (DuckDB dialect) for :func:`dashboard_refresh` over the stored
+# tables as views. Placeholders: {as_of} (UTC text), {minutes}.
+DASHBOARD_REFRESH_SQL = """
+WITH summary AS ({summary}), trend AS ({trend}), rng AS ({range})
+SELECT s.symbol, s.label, s.price_text, s.change_text, t.rising, r.lower_bound, r.upper_bound,
+       (SELECT max(event_time) FROM price_ticks) AS last_update
+FROM summary s LEFT JOIN trend t USING (symbol) LEFT JOIN rng r USING (symbol)
+""".replace("{summary}", TICKER_SUMMARY_SQL).replace("{trend}", PRICE_TREND_SQL).replace(
+    "{range}", PRICE_RANGE_SQL)

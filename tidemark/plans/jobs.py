@@ -258,3 +258,9 @@ def tick_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_poll_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed replies as keyed tick records for the watchlists' own symbols."""
     return quotes.poll_records(_responses(spark, data_dir), read_table(spark, data_dir, "watchlists"))
+
+
+def render_sql(template: str, seconds: int = 60) -> str:
+    """Fill a reference SQL template with the catalogue's parameters."""
+    return template.format(as_of=REPORT_AS_OF, minutes=REPORT_MINUTES, symbol=REPORT_SYMBOL,
+                           processed_at=LOAD_INSTANT, seconds=seconds)
