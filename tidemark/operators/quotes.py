@@ -95,17 +95,22 @@ def filter_to_watchlist(normalized: DataFrame, watch_symbols: DataFrame) -> Data
     return normalized.join(allowed, ["watchlist_id", "symbol"], "left_semi")
 
 
-def encode_ticks(normalized: DataFrame) -> DataFrame:
-    """Quotes with a symbol and a price as topic records: UTF-8 symbol key, JSON value."""
+def encode_ticks(normalized: DataFrame, keep_order_columns: bool = False) -> DataFrame:
+    """Quotes with a symbol and a price as topic records: UTF-8 symbol key, JSON value.
+
+    ``keep_order_columns`` also keeps ``fetched_at``, which orders a key's
+    records when they are published.
+    """
+    extra = ["fetched_at"] if keep_order_columns else []
     return (normalized.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
             .select("response_id", "pos", symbol_key("symbol").alias("key"),
-                    encode_message().alias("value")))
+                    encode_message().alias("value"), *extra))
 
 
-def poll_records(responses: DataFrame, watchlists: DataFrame) -> DataFrame:
+def poll_records(responses: DataFrame, watchlists: DataFrame, keep_order_columns: bool = False) -> DataFrame:
     """Landed replies as keyed tick records, keeping only each watchlist's own symbols."""
     normalized = normalize_quotes(flatten_quotes(responses))
-    return encode_ticks(filter_to_watchlist(normalized, parse_watchlists(watchlists)))
+    return encode_ticks(filter_to_watchlist(normalized, parse_watchlists(watchlists)), keep_order_columns)
 
 
 # --- reference SQL (DuckDB dialect) -------------------------------------------

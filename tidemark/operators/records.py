@@ -86,6 +86,24 @@ def split_ticks(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid_ticks(checked), tick_rejects(checked)
 
 
+def all_rejects(records: DataFrame) -> DataFrame:
+    """Every rejected record once per id: invalid ticks, then valid ticks the lake cannot file.
+
+    A symbol that cannot name a lake partition (empty, or over 200 UTF-8
+    bytes) gives reason ``bad_partition_value``; an id rejected both ways keeps
+    its tick reason. Columns: id, reason, value_text.
+    """
+    from tidemark.sinks.lake import partition_value_ok
+    checked = checked_ticks(records)
+    reason = F.coalesce(F.col("reject_reason"),
+                        F.when(~partition_value_ok(), F.lit("bad_partition_value")))
+    rank = F.when(F.col("reject_reason").isNotNull(), F.lit(0)).otherwise(F.lit(1))
+    flagged = (checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
+               .select("id", "reason", bytes_text("value").alias("value_text"), rank.alias("_rank")))
+    first = F.min_by(F.struct("reason", "value_text"), F.col("_rank"))
+    return flagged.groupBy("id").agg(first.alias("r")).select("id", "r.reason", "r.value_text")
+
+
 def audit_columns(records: DataFrame, processed_at=None) -> DataFrame:
     """One row per distinct record position with its stable id and the load instant."""
     return (records.select("partition", "offset").dropDuplicates(["partition", "offset"])

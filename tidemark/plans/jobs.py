@@ -264,3 +264,144 @@ def render_sql(template: str, seconds: int = 60) -> str:
     """Fill a reference SQL template with the catalogue's parameters."""
     return template.format(as_of=REPORT_AS_OF, minutes=REPORT_MINUTES, symbol=REPORT_SYMBOL,
                            processed_at=LOAD_INSTANT, seconds=seconds)
+
+
+# --- sinks and streams ------------------------------------------------------
+# These jobs write into a fresh folder under the session's shared checkpoint
+# folder (spark.checkpoint.dir) and return what the sink holds afterwards.
+
+# Lake read-back parameters: a date range and the symbols to read.
+LAKE_READ_FIRST_DAY = "2026-05-10"
+LAKE_READ_LAST_DAY = "2026-05-12"
+LAKE_READ_SYMBOLS = ("ORBUSDT", "KELUSDT", "MAVUSDT", "00731", "4096")
+TOPIC_NAME = "market-ticks"
+TOPIC_PARTITIONS = 12
+
+
+def _record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidemark.sources.topic import folder_records
+    return folder_records(spark, data_dir, "price_records.parquet")
+
+
+def _pipeline(spark: SparkSession, name: str):
+    from tidemark.session import run_folder
+    from tidemark.streaming.pipeline import IngestPipeline
+    return IngestPipeline.under(run_folder(spark, name), processed_at=LOAD_INSTANT)
+
+
+def tick_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into the tick table; returns the table's content."""
+    pipeline = _pipeline(spark, "tick-stream-ingest")
+    pipeline.drain(_record_stream(spark, data_dir), sinks=("ticks",))
+    return pipeline.tick_table.read(spark)
+
+
+def bar_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into watermarked 1-minute bars; returns the bar table."""
+    pipeline = _pipeline(spark, "bar-stream-ingest")
+    pipeline.drain(_record_stream(spark, data_dir), sinks=("bars",))
+    return pipeline.bar_table.read(spark)
+
+
+def stream_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars the watermarked stream emits over the whole topic, read back from its sink."""
+    return bar_stream_ingest_job(spark, data_dir)
+
+
+def lake_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into the lake; returns the lake read back with its schema."""
+    from tidemark.sinks.lake import read_lake
+    pipeline = _pipeline(spark, "lake-stream-ingest")
+    pipeline.drain(_record_stream(spark, data_dir), sinks=("lake",))
+    return read_lake(spark, pipeline.lake_path)
+
+
+def batch_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records read and rows written per sink in one ingest run into empty sinks."""
+    pipeline = _pipeline(spark, "ingest-run")
+    pipeline.drain(_record_stream(spark, data_dir))
+    totals = pipeline.counts.totals()
+    order = ["records_read", "ticks_written", "rejects", "bars_written", "lake_rows"]
+    return spark.createDataFrame([(c, int(totals.get(c, 0))) for c in order], "counter string, n bigint")
+
+
+def jdbc_tick_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ticks appended to a keyed tick table in batch; returns the table.
+
+    The table here is Parquet-backed; :class:`tidemark.sinks.keyed.JdbcTable`
+    takes its place for a relational database with the same append.
+    """
+    from tidemark.streaming.ingest import write_tick_batch
+    pipeline = _pipeline(spark, "tick-table")
+    write_tick_batch(_records(spark, data_dir), pipeline.tick_table, None, LOAD_INSTANT)
+    return pipeline.tick_table.read(spark)
+
+
+def jdbc_bar_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed bars appended to a bar table that starts as the stored bars; returns the table."""
+    pipeline = _pipeline(spark, "bar-table")
+    pipeline.bar_table.write(_bars(spark, data_dir))
+    pipeline.drain(_record_stream(spark, data_dir), sinks=("bars",))
+    return pipeline.bar_table.read(spark)
+
+
+def _write_lake_batch(spark: SparkSession, data_dir: str, name: str):
+    from tidemark.streaming.ingest import write_lake_batch
+    pipeline = _pipeline(spark, name)
+    write_lake_batch(_records(spark, data_dir), pipeline.lake_path, pipeline.reject_table)
+    return pipeline
+
+
+def lake_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ticks written to the lake in batch; returns the lake read back."""
+    from tidemark.sinks.lake import read_lake
+    return read_lake(spark, _write_lake_batch(spark, data_dir, "lake").lake_path)
+
+
+def lake_read_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A date range and a few symbols read from a lake written from the topic."""
+    from tidemark.sinks.lake import read_lake
+    lake = _write_lake_batch(spark, data_dir, "lake").lake_path
+    return read_lake(spark, lake, LAKE_READ_FIRST_DAY, LAKE_READ_LAST_DAY, LAKE_READ_SYMBOLS)
+
+
+def rejected_tick_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records (invalid ticks, unwritable lake symbols) stored once per id."""
+    from tidemark.sinks.keyed import append_new_rows
+    table = _pipeline(spark, "reject-table").reject_table
+    append_new_rows(table, records.all_rejects(_records(spark, data_dir)), label="reject table")
+    return table.read(spark)
+
+
+def kafka_tick_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poller records published to a topic folder and read back with partition and offset."""
+    from tidemark.session import run_folder
+    from tidemark.sinks.topic import publish_to_folder, topic_folder
+    path = run_folder(spark, "topic")
+    polled = quotes.poll_records(_responses(spark, data_dir), read_table(spark, data_dir, "watchlists"),
+                                 keep_order_columns=True)
+    publish_to_folder(polled, path, TOPIC_NAME, TOPIC_PARTITIONS)
+    return topic_folder(path).read(spark).select("key", "value", "partition", "offset")
+
+
+def stream_quote_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed replies streamed into keyed tick records; returns the published records."""
+    from tidemark.session import run_folder
+    from tidemark.sources.topic import folder_responses
+    from tidemark.streaming.quotes import start_quote_ingest
+    root = run_folder(spark, "quote-stream")
+    replies = folder_responses(spark, data_dir, "quote_responses.parquet")
+    query, outbox = start_quote_ingest(replies, read_table(spark, data_dir, "watchlists"), root)
+    query.awaitTermination()
+    return outbox.read(spark).select("response_id", "pos", "key", "value")
+
+
+def stream_bar_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed bars completed with batch bars over the lake for windows the stream never closed."""
+    from tidemark.sinks.keyed import append_new_rows
+    from tidemark.sinks.lake import read_lake
+    pipeline = _pipeline(spark, "bar-backfill")
+    pipeline.drain(_record_stream(spark, data_dir), sinks=("bars", "lake"))
+    lake_bars = bars.tumbling_bars(read_lake(spark, pipeline.lake_path))
+    append_new_rows(pipeline.bar_table, lake_bars, label="bar table")
+    return pipeline.bar_table.read(spark)
