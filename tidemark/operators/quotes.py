@@ -15,20 +15,31 @@ from tidemark.functions.codecs import encode_message, symbol_key
 from tidemark.functions.prices import parse_price
 from tidemark.functions.timefmt import epoch_millis, iso_text
 from tidemark.schemas import QUOTE_SCHEMA
+from tidemark.sources.tables import spread_input
 
 FEED_SOURCE = "tickerfeed"
 
 
+# A body that opens a JSON array; objects and HTML pages do not.
+ARRAY_START = r"^\s*\["
+
+
 def _items() -> Column:
+    """The body parsed as quotes; null for text that is not one complete JSON array."""
     return F.from_json(F.col("body"), QUOTE_SCHEMA)
 
 
+def _may_carry_quotes() -> Column:
+    """Cheap gate before parsing: status 200 and a body that opens an array."""
+    return (F.col("status") == 200) & F.col("body").rlike(ARRAY_START)
+
+
 def error_reason() -> Column:
     """Why a reply carries no quotes (first that applies), or null when it carries some."""
     return (F.when(F.col("status") != 200, F.lit("http_status"))
             .when(F.col("body").isNull() | (F.col("body") == ""), F.lit("no_body"))
-            .when(F.json_array_length("body").isNull() | _items().isNull(), F.lit("not_quote_array"))
-            .when(F.json_array_length("body") == 0, F.lit("empty_array")))
+            .when(~F.col("body").rlike(ARRAY_START) | _items().isNull(), F.lit("not_quote_array"))
+            .when(F.size(_items()) == 0, F.lit("empty_array")))
 
 
 def quote_response_errors(responses: DataFrame) -> DataFrame:
@@ -41,9 +52,11 @@ def flatten_quotes(responses: DataFrame) -> DataFrame:
     """One row per element of each quote-carrying reply, prices kept as sent.
 
     pos is the element's 0-based place; symbol has JSON escapes decoded and
-    nothing else changed; price_text is null when absent or JSON null.
+    nothing else changed; price_text is null when absent or JSON null. Each
+    body is parsed once: a truncated or non-array body parses to null and an
+    empty array yields no element, so both give no rows.
     """
-    carrying = responses.where(error_reason().isNull())
+    carrying = spread_input(responses).where(_may_carry_quotes())
     return (carrying.select("response_id", "watchlist_id", "fetched_at",
                             F.posexplode(_items()).alias("pos", "q"))
             .select("response_id", F.col("pos").cast("int").alias("pos"), "watchlist_id", "fetched_at",

@@ -111,6 +111,15 @@ def audit_columns(records: DataFrame, processed_at=None) -> DataFrame:
                     instant(processed_at).alias("processed_at")))
 
 
+def unique_records(records: DataFrame) -> DataFrame:
+    """One record per topic position: redelivered copies collapse before decoding.
+
+    The shuffle on (partition, offset) also spreads the records, so decoding
+    after it runs in parallel even when the input arrived in few partitions.
+    """
+    return records.dropDuplicates(["partition", "offset"])
+
+
 def unique_ticks(ticks: DataFrame) -> DataFrame:
     """One tick per id: redelivered copies of a record collapse, producer retries stay."""
     return ticks.dropDuplicates(["id"])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import analytics, bars, quotes, records
 from tidemark.plans.dashboard import dashboard_refresh
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, spread_input
 
 # The instant the catalogue's dashboard and freshness jobs report as of (UTC).
 REPORT_AS_OF = "2026-05-17 12:00:00"
@@ -172,8 +172,8 @@ def bar_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_replay_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars rebuilt from the topic that the bar table does not hold yet."""
-    valid, _ = records.split_ticks(_records(spark, data_dir))
-    rebuilt = bars.tumbling_bars(records.unique_ticks(valid))
+    valid, _ = records.split_ticks(records.unique_records(_records(spark, data_dir)))
+    rebuilt = bars.tumbling_bars(valid)
     return bars.missing_bars(rebuilt, _bars(spark, data_dir))
 
 
@@ -186,7 +186,7 @@ def topic_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's message fields with its stable id."""
-    return records.decode_ticks(_records(spark, data_dir))
+    return records.decode_ticks(spread_input(_records(spark, data_dir)))
 
 
 def tick_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ per topic partition, a window range, a date range), which the source prunes.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -108,12 +109,13 @@ def value_bounds(rows: DataFrame, column: str) -> Column | None:
 
 
 def append_new_rows(table: ParquetTable | JdbcTable, rows: DataFrame,
-                    bounds: Column | None = None, label: str = "") -> int:
+                    bounds: Column | None = None, label: str = "",
+                    layout: Callable[[DataFrame], DataFrame] | None = None) -> int:
     """Append the rows whose key the table lacks; return how many were written.
 
     Rows are first made unique by key. The batch is computed once: it is
     persisted for counting and writing, then released. Empty batches write
-    nothing.
+    nothing. ``layout`` repartitions the new rows just before the write.
     """
     spark = rows.sparkSession
     unique = rows.dropDuplicates(table.key)
@@ -125,7 +127,7 @@ def append_new_rows(table: ParquetTable | JdbcTable, rows: DataFrame,
     try:
         n = fresh.count()
         if n:
-            table.write(fresh)
+            table.write(layout(fresh) if layout else fresh)
         log.info("%s: wrote %d rows", label or getattr(table, "path", getattr(table, "table", "")), n)
         return n
     finally:

@@ -18,6 +18,9 @@ from tidemark.schemas import LAKE_COLUMNS, LAKE_SCHEMA
 from tidemark.sinks.keyed import ParquetTable, append_new_rows, value_bounds
 
 MAX_PARTITION_VALUE_BYTES = 200
+# Partition directories one writing task covers: parallelism follows the
+# number of directories a batch touches, files stay about one per directory.
+DIRECTORIES_PER_TASK = 32
 
 
 def partition_value_ok(symbol: str = "symbol"):
@@ -51,11 +54,16 @@ def write_lake(rows: DataFrame, path: str) -> int:
     Rows are range-partitioned on (dt, symbol, id): each task writes a few
     neighbouring partition directories, and a hot symbol-day is split across
     tasks by id range instead of landing in one task. The existing ids are
-    read only for the batch's dates.
+    read only for the batch's dates. The number of writing tasks follows the
+    number of directories the batch touches, capped by the shuffle partitions.
     """
     table = lake_table(path)
-    laid_out = rows.repartitionByRange("dt", "symbol", "id")
-    return append_new_rows(table, laid_out, bounds=value_bounds(rows, "dt"), label="lake")
+    spark = rows.sparkSession
+    directories = rows.select("dt", "symbol").distinct().count()
+    tasks = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                       -(-directories // DIRECTORIES_PER_TASK)))
+    return append_new_rows(table, rows, bounds=value_bounds(rows, "dt"), label="lake",
+                           layout=lambda fresh: fresh.repartitionByRange(tasks, "dt", "symbol", "id"))
 
 
 def read_lake(spark: SparkSession, path: str, first_day: str | dt.date | None = None,

@@ -26,3 +26,19 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str,
                   .option("lowerBound", str(lower)).option("upperBound", str(upper))
                   .option("numPartitions", str(num_partitions or 8)))
     return reader.load()
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input read in fewer partitions than there are cores.
+
+    A large file written as one row group is scanned by one task; before
+    per-row parsing (JSON decoding) its rows are spread round-robin over all
+    cores. Inputs of many files already have enough partitions and pass
+    unchanged, as do streaming frames.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

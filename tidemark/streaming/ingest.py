@@ -29,6 +29,7 @@ from tidemark.operators.records import checked_ticks, tick_rejects
 from tidemark.schemas import BAR_COLUMNS, BAR_KEY, TICK_COLUMNS
 from tidemark.sinks.keyed import JdbcTable, ParquetTable, append_new_rows, id_bounds, value_bounds
 from tidemark.sinks.lake import split_for_lake, write_lake
+from tidemark.sources.tables import spread_input
 
 log = logging.getLogger("tidemark.streaming")
 
@@ -80,7 +81,7 @@ def write_tick_batch(records: DataFrame, tick_table: ParquetTable | JdbcTable,
     The decoded batch is persisted once and feeds both outputs and the counts;
     an empty batch writes nothing.
     """
-    checked = checked_ticks(records).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = checked_ticks(spread_input(records)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_read = checked.count()
         if counts is not None:
@@ -170,10 +171,9 @@ def write_lake_batch(records: DataFrame, lake_path: str,
                      reject_table: ParquetTable | JdbcTable | None,
                      counts: SinkCounts | None = None, batch_id: int = 0) -> None:
     """Append one batch's valid ticks to the lake; unwritable symbols become rejects."""
-    checked = checked_ticks(records)
+    checked = checked_ticks(spread_input(records)).persist(StorageLevel.MEMORY_AND_DISK)
     valid = (checked.where(F.col("reject_reason").isNull())
-             .select(*TICK_COLUMNS, F.col("value").cast("string").alias("value_text"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
+             .select(*TICK_COLUMNS, F.col("value").cast("string").alias("value_text")))
     try:
         if valid.isEmpty():
             if counts is not None:
@@ -186,7 +186,7 @@ def write_lake_batch(records: DataFrame, lake_path: str,
         if counts is not None:
             counts.add("lake", batch_id, "lake_rows", n)
     finally:
-        valid.unpersist()
+        checked.unpersist()
 
 
 def start_lake_ingest(records: DataFrame, lake_path: str, reject_table: ParquetTable | JdbcTable | None,
