@@ -315,3 +315,12 @@ SELECT symbol, max(event_time) AS last_event_time,
        count(*) FILTER (WHERE event_time > TIMESTAMPTZ '{as_of}+00' - INTERVAL 5 MINUTE) > 0 AS is_fresh
 FROM price_ticks GROUP BY symbol
 """
+
+WATCHLIST_FRESHNESS_SQL = """
+WITH recent AS (
+  SELECT symbol, count(*) AS n FROM price_ticks
+  WHERE event_time > TIMESTAMPTZ '{as_of}+00' - INTERVAL 5 MINUTE GROUP BY symbol),
+w AS ({watchlist_parse})
+SELECT w.watchlist_id, w.symbol, coalesce(r.n, 0) AS n_recent, coalesce(r.n, 0) > 0 AS is_fresh
+FROM w LEFT JOIN recent r USING (symbol)
+"""

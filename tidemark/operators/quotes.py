@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.codecs import encode_message, symbol_key
+from tidemark.operators import analytics as _analytics
 from tidemark.functions.prices import parse_price
 from tidemark.functions.timefmt import epoch_millis, iso_text
 from tidemark.schemas import QUOTE_SCHEMA
@@ -190,3 +191,5 @@ SELECT response_id, pos, price_text,
        CASE WHEN symbol IS NULL THEN 'missing_symbol' ELSE 'bad_price' END AS reason
 FROM n WHERE symbol IS NULL OR price IS NULL
 """.replace("{normalize}", QUOTE_NORMALIZE_SQL)
+
+WATCHLIST_FRESHNESS_SQL = _analytics.WATCHLIST_FRESHNESS_SQL.replace("{watchlist_parse}", WATCHLIST_PARSE_SQL)

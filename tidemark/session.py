@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,11 +50,16 @@ def shared_folder(spark: SparkSession) -> str:
 
     It is read from ``spark.checkpoint.dir`` or the context's checkpoint
     directory. Streaming checkpoints and replay-safe tables live there, so it
-    must be on storage every executor and the driver can reach.
+    must be on storage every executor and the driver can reach. Only a
+    local-mode session without one gets a fresh local folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # A single-process session has no executors elsewhere: a local folder is shared.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
