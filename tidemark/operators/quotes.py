@@ -167,7 +167,7 @@ SELECT response_id, CAST(pos AS INTEGER) AS pos, watchlist_id, fetched_at,
 FROM e
 """
 
-QUOTE_NORMALIZE_SQL = """
+NORMALIZED_QUOTE_ROWS_SQL = """
 WITH f AS ({flatten})
 SELECT response_id, pos, watchlist_id, symbol, price_text,
        CASE WHEN regexp_full_match(price_text,
@@ -179,17 +179,21 @@ SELECT response_id, pos, watchlist_id, symbol, price_text,
 FROM f
 """.replace("{flatten}", QUOTE_FLATTEN_SQL)
 
+QUOTE_NORMALIZE_SQL = """
+SELECT response_id, pos, symbol, price, source, event_time, ingest_ts FROM ({rows})
+""".replace("{rows}", NORMALIZED_QUOTE_ROWS_SQL)
+
 WATCHLIST_FILTER_SQL = """
 WITH n AS ({normalize}), w AS ({parse})
 SELECT response_id, pos, symbol, price FROM n
 WHERE EXISTS (SELECT 1 FROM w WHERE w.watchlist_id = n.watchlist_id AND w.symbol = n.symbol)
-""".replace("{normalize}", QUOTE_NORMALIZE_SQL).replace("{parse}", WATCHLIST_PARSE_SQL)
+""".replace("{normalize}", NORMALIZED_QUOTE_ROWS_SQL).replace("{parse}", WATCHLIST_PARSE_SQL)
 
 QUOTE_REJECTS_SQL = """
 WITH n AS ({normalize})
 SELECT response_id, pos, price_text,
        CASE WHEN symbol IS NULL THEN 'missing_symbol' ELSE 'bad_price' END AS reason
 FROM n WHERE symbol IS NULL OR price IS NULL
-""".replace("{normalize}", QUOTE_NORMALIZE_SQL)
+""".replace("{normalize}", NORMALIZED_QUOTE_ROWS_SQL)
 
 WATCHLIST_FRESHNESS_SQL = _analytics.WATCHLIST_FRESHNESS_SQL.replace("{watchlist_parse}", WATCHLIST_PARSE_SQL)
