@@ -5,7 +5,7 @@ The same operators accept batch and streaming record frames.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.codecs import bytes_text, decode_message, record_id
@@ -129,12 +129,22 @@ def stored_tick_replays(ticks: DataFrame) -> DataFrame:
     """Ticks stored twice by replayed writes, each pointing at its original.
 
     Copies agree on symbol, price, source, event_time and ingest_ts (null equals
-    null, NaN equals NaN); the smallest id of a group is the original.
+    null, NaN equals NaN); the smallest id of a group is the original. Groups
+    are found with a partial aggregate, so even a tick replayed millions of
+    times is combined map-side; only groups with copies are joined back, and
+    adaptive execution splits a skewed group across tasks.
     """
     content = ["symbol", "price", "source", "event_time", "ingest_ts"]
-    original = F.min("id").over(Window.partitionBy(*content))
-    return (ticks.select("id", *content).withColumn("original_id", original)
-            .where(F.col("id") != F.col("original_id")).select("id", "original_id"))
+    groups = (ticks.groupBy(*content)
+              .agg(F.min("id").alias("original_id"), F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).drop("_n"))
+    t, g = ticks.alias("t"), groups.alias("g")
+    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"g.{c}")) for c in content]
+    condition = same[0]
+    for c in same[1:]:
+        condition = condition & c
+    return (t.join(g, condition).where(F.col("t.id") != F.col("g.original_id"))
+            .select(F.col("t.id").alias("id"), F.col("g.original_id").alias("original_id")))
 
 
 def topic_duplicate_report(records: DataFrame) -> DataFrame:

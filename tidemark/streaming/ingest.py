@@ -19,10 +19,11 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions.codecs import PARTITION_SHIFT
 from tidemark.functions.timefmt import instant
 from tidemark.operators.bars import tumbling_bars
 from tidemark.operators.records import checked_ticks, tick_rejects
@@ -73,6 +74,22 @@ def _reject_rows(checked: DataFrame) -> DataFrame:
     return tick_rejects(checked).select("id", "reason", "value_text")
 
 
+def _batch_summary(checked: DataFrame) -> tuple[int, int, Column | None]:
+    """Records, rejects and an id-range predicate of a decoded batch, in one small aggregate.
+
+    One row per topic partition comes back to the driver: the ranges bound
+    the keyed-table lookups of both the tick and the reject table.
+    """
+    rows = (checked.groupBy(F.shiftright("id", PARTITION_SHIFT).alias("_p"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count("reject_reason").alias("n_rejects"),
+                 F.min("id").alias("lo"), F.max("id").alias("hi")).collect())
+    predicate = None
+    for r in rows:
+        part = F.col("id").between(int(r["lo"]), int(r["hi"]))
+        predicate = part if predicate is None else predicate | part
+    return sum(r["n"] for r in rows), sum(r["n_rejects"] for r in rows), predicate
+
+
 def write_tick_batch(records: DataFrame, tick_table: ParquetTable | JdbcTable,
                      reject_table: ParquetTable | JdbcTable | None, processed_at,
                      counts: SinkCounts | None = None, batch_id: int = 0) -> None:
@@ -83,17 +100,15 @@ def write_tick_batch(records: DataFrame, tick_table: ParquetTable | JdbcTable,
     """
     checked = checked_ticks(spread_input(records)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_read = checked.count()
+        n_read, n_rejects, bounds = _batch_summary(checked)
         if counts is not None:
             counts.add("ticks", batch_id, "records_read", n_read)
         if n_read == 0:
             return
         ticks = _stored_ticks(checked, processed_at)
-        n_ticks = append_new_rows(tick_table, ticks, bounds=id_bounds(checked), label="tick table")
-        rejects = _reject_rows(checked)
-        n_rejects = rejects.count()
+        n_ticks = append_new_rows(tick_table, ticks, bounds=bounds, label="tick table")
         if reject_table is not None and n_rejects:
-            append_new_rows(reject_table, rejects, bounds=id_bounds(rejects), label="reject table")
+            append_new_rows(reject_table, _reject_rows(checked), bounds=bounds, label="reject table")
         if counts is not None:
             counts.add("ticks", batch_id, "ticks_written", n_ticks)
             counts.add("ticks", batch_id, "rejects", n_rejects)
