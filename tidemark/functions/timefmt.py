@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,3 +56,21 @@ def instant(value: str | dt.datetime | None) -> Column:
 def minutes_before(as_of: Column, minutes: int) -> Column:
     """``as_of`` minus a whole number of minutes."""
     return as_of - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(minutes)))
+
+
+# A tick's place in time order, (event_time, id), packed into one DECIMAL(38,0):
+# microseconds since the epoch times 10^20, plus the id moved to be non-negative.
+ORDER_ID_SPAN = 10 ** 20
+ORDER_ID_OFFSET = 2 ** 63
+
+
+def tick_order(event_time: Column | str = "event_time", tick_id: Column | str = "id") -> Column:
+    """A single sort key equal in order to the pair ``(event_time, id)``; null when either is.
+
+    Aggregates such as ``max_by(price, tick_order())`` then keep fixed-width
+    buffers, so Spark runs them as hash aggregates instead of sorting every
+    partition by symbol.
+    """
+    micros = F.unix_micros(as_col(event_time)).cast("decimal(18,0)")
+    shifted = as_col(tick_id).cast("decimal(20,0)") + F.lit(Decimal(ORDER_ID_OFFSET)).cast("decimal(20,0)")
+    return (micros * F.lit(Decimal(ORDER_ID_SPAN)).cast("decimal(21,0)") + shifted).cast("decimal(38,0)")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.prices import change_text, padded_bounds, percent_change, price_text
-from tidemark.functions.timefmt import instant, minutes_before
+from tidemark.functions.timefmt import instant, minutes_before, tick_order
 
 DEFAULT_LOOKBACK_MINUTES = 10
 FRESHNESS_MINUTES = 5
@@ -58,22 +58,24 @@ def price_history(ticks: DataFrame, symbol: str, as_of: Instant = None,
 
 
 def _order_key() -> Column:
-    return F.struct(F.col("event_time"), F.col("id"))
+    """Order of ticks within a symbol: event_time, then id (one fixed-width key)."""
+    return tick_order("event_time", "id")
 
 
 def latest_price(ticks: DataFrame) -> DataFrame:
     """The newest tick of every symbol over all history (greatest event_time, then id)."""
-    newest = F.max_by(F.struct("price", "event_time", "id"), _order_key())
-    return (ticks.groupBy("symbol").agg(newest.alias("t"))
-            .select("symbol", "t.price", "t.event_time", "t.id"))
+    key = F.col("_order")
+    return (ticks.withColumn("_order", _order_key()).groupBy("symbol")
+            .agg(F.max_by("price", key).alias("price"), F.max_by("event_time", key).alias("event_time"),
+                 F.max_by("id", key).alias("id")))
 
 
 def reference_price(ticks: DataFrame, as_of: Instant = None,
                     minutes: int = DEFAULT_LOOKBACK_MINUTES) -> DataFrame:
     """Each symbol's first tick inside the look-back (not the last one before it)."""
-    first = F.min_by(F.struct("price", "event_time"), _order_key())
-    return (lookback_filter(ticks, as_of, minutes).groupBy("symbol").agg(first.alias("t"))
-            .select("symbol", F.col("t.price").alias("ref_price"), F.col("t.event_time").alias("ref_time")))
+    key = F.col("_order")
+    return (lookback_filter(ticks, as_of, minutes).withColumn("_order", _order_key()).groupBy("symbol")
+            .agg(F.min_by("price", key).alias("ref_price"), F.min_by("event_time", key).alias("ref_time")))
 
 
 def symbol_window_stats(ticks: DataFrame, as_of: Instant = None,
@@ -85,19 +87,22 @@ def symbol_window_stats(ticks: DataFrame, as_of: Instant = None,
     null for a symbol without ticks in the look-back. One aggregation, so one
     shuffle of partial aggregates, replaces a join of two per-symbol results.
     """
-    inside = in_lookback(as_of, check_minutes(minutes))
-    key = _order_key()
+    inside = F.col("_inside")
+    key = F.col("_order")
     window_key = F.when(inside, key)
     window_price = F.when(inside, F.col("price"))
-    return (ticks.groupBy("symbol").agg(
-        F.max_by(F.struct("price", "event_time", "id"), key).alias("latest"),
+    keyed = ticks.withColumn("_order", _order_key()).withColumn(
+        "_inside", in_lookback(as_of, check_minutes(minutes)))
+    return (keyed.groupBy("symbol").agg(
+        F.max_by("price", key).alias("price"), F.max_by("event_time", key).alias("event_time"),
+        F.max_by("id", key).alias("id"),
         F.min_by(F.col("price"), window_key).alias("first_price"),
         F.max_by(F.col("price"), window_key).alias("last_price"),
         F.min(window_price).alias("lo"),
         F.coalesce(F.max(F.when(inside & ~F.isnan("price"), F.col("price"))),
                    F.max(window_price)).alias("hi"),
         F.count(window_price).alias("n_window"))
-        .select("symbol", "latest.price", "latest.event_time", "latest.id",
+        .select("symbol", "price", "event_time", "id",
                 F.col("first_price").alias("ref_price"), "first_price", "last_price",
                 "lo", "hi", "n_window"))
 
@@ -141,8 +146,8 @@ def rising_flag(first: Column | str, last: Column | str) -> Column:
 def price_trend(ticks: DataFrame, as_of: Instant = None,
                 minutes: int = DEFAULT_LOOKBACK_MINUTES) -> DataFrame:
     """Whether each symbol's price rose over the look-back (last tick at least the first)."""
-    key = _order_key()
-    return (lookback_filter(ticks, as_of, minutes).groupBy("symbol")
+    key = F.col("_order")
+    return (lookback_filter(ticks, as_of, minutes).withColumn("_order", _order_key()).groupBy("symbol")
             .agg(F.min_by("price", key).alias("first_price"), F.max_by("price", key).alias("last_price"))
             .withColumn("rising", rising_flag("first_price", "last_price")))
 

@@ -15,9 +15,8 @@ def dashboard_refresh(ticks: DataFrame, labels: DataFrame, as_of: Instant = None
                       minutes: int = DEFAULT_LOOKBACK_MINUTES) -> DataFrame:
     """Ticker, trend and range for every symbol at one instant over one snapshot.
 
-    All per-symbol figures come from a single aggregation of the tick table;
-    ``last_update`` is the maximum of the per-symbol latest event times, so the
-    shuffle of per-symbol partial aggregates is shared by both. Trend and range are null for a symbol without a
+    All per-symbol figures come from a single hash aggregation of the tick
+    table; ``last_update`` is a scalar subquery reading only ``event_time``. Trend and range are null for a symbol without a
     tick in the look-back.
     """
     stats = symbol_window_stats(ticks, as_of, minutes)
@@ -28,7 +27,7 @@ def dashboard_refresh(ticks: DataFrame, labels: DataFrame, as_of: Instant = None
         change_text(percent_change("price", "ref_price"), minutes).alias("change_text"),
         F.when(F.col("n_window") > 0, rising_flag("first_price", "last_price")).alias("rising"),
         lower.alias("lower_bound"), upper.alias("upper_bound"),
-        stats.agg(F.max("event_time")).scalar().alias("last_update"))
+        ticks.agg(F.max("event_time")).scalar().alias("last_update"))
     return label_or_symbol(labels, rows).select(
         "symbol", "label", "price_text", "change_text", "rising", "lower_bound", "upper_bound",
         "last_update")
