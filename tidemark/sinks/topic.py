@@ -31,11 +31,13 @@ def publish_kafka(records: DataFrame, bootstrap_servers: str, topic: str,
                   options: dict[str, str] | None = None) -> None:
     """Publish ``key``/``value`` records to a Kafka topic (needs the Kafka connector on the classpath).
 
-    Records are clustered by key and ordered by ``order_cols`` inside each
-    task, so one producer sends a key's records in order.
+    When ``fetched_at`` is present, records are clustered by key and ordered by
+    (fetched_at, response_id, pos) inside each task, so one producer sends a
+    key's records in order; idempotent sends keep that order across retries.
     """
-    ordered = records.repartition("key").sortWithinPartitions("key", "fetched_at", "response_id", "pos") \
-        if "fetched_at" in records.columns else records
+    ordered = records
+    if "fetched_at" in records.columns:
+        ordered = records.repartition("key").sortWithinPartitions("key", "fetched_at", "response_id", "pos")
     writer = (ordered.select("key", "value").write.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic))
     for k, v in {**KAFKA_PRODUCER_OPTIONS, **(options or {})}.items():
