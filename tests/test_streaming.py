@@ -55,6 +55,10 @@ def test_tick_table_and_counts(spark, sf0001, drained):
     assert totals["rejects"] == rejects.count()
     assert totals["ticks_written"] == table.count()
     assert totals["bars_written"] == drained.bar_table.read(spark).count()
+    batch = ops.unique_ticks(valid).withColumn("processed_at", F.lit(None).cast("timestamp"))
+    stored = table.withColumn("processed_at", F.lit(None).cast("timestamp"))
+    assert sorted(tuple(norm(v) for v in r) for r in stored.collect()) == \
+        sorted(tuple(norm(v) for v in r) for r in batch.select(*stored.columns).collect())
 
 
 def test_replay_adds_nothing(spark, sf0001, drained):

@@ -119,6 +119,16 @@ def price_change(ticks: DataFrame, as_of: Instant = None,
                         percent_change("price", "ref_price").alias("change_pct"))
 
 
+def attach_reference(latest: DataFrame, reference: DataFrame) -> DataFrame:
+    """Latest prices left-joined to reference prices, with the percent change.
+
+    For callers that already hold both per-symbol frames; :func:`price_change`
+    computes the same rows from the ticks in one aggregation.
+    """
+    joined = latest.select("symbol", "price").join(reference.select("symbol", "ref_price"), "symbol", "left")
+    return joined.select("symbol", "price", "ref_price", percent_change("price", "ref_price").alias("change_pct"))
+
+
 def label_or_symbol(labels: DataFrame, rows: DataFrame) -> DataFrame:
     """Attach the display label of the exact symbol, falling back to the symbol itself."""
     named = labels.select(F.col("symbol").alias("_label_symbol"), F.col("label").alias("_label"))
