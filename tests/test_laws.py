@@ -41,3 +41,21 @@ def test_freshness_per_symbol_sums_to_total(spark, sf001):
     total = analytics.freshness(ticks, REPORT_AS_OF).first()["n_recent"]
     per_symbol = analytics.symbol_freshness(ticks, REPORT_AS_OF).agg(F.sum("n_recent")).first()[0]
     assert total == per_symbol
+
+
+def test_store_delays_against_exact_figures(spark, sf001):
+    from tests.compare import duckdb_result
+    got = {r["symbol"]: r for r in analytics.store_delays(read_table(spark, sf001, "price_ticks")).collect()}
+    exact = duckdb_result(sf001, """
+        SELECT symbol, count(*) AS n, count(processed_at) AS stored,
+               max(epoch_us(processed_at) - epoch_us(event_time)) / 1e6 AS mx,
+               count(*) FILTER (WHERE (epoch_us(processed_at) - epoch_us(event_time)) / 1e6 > 60) AS late,
+               quantile_disc((epoch_us(processed_at) - epoch_us(event_time)) / 1e6, 0.5) AS p50
+        FROM price_ticks GROUP BY symbol""")
+    assert len(got) == len(exact.rows)
+    for symbol, n, stored, mx, late, p50 in exact.rows:
+        r = got[symbol]
+        assert (r["n_ticks"], r["n_stored"], r["n_stored_late"]) == (n, stored, late)
+        assert (r["max_delay_s"] is None and mx is None) or abs(r["max_delay_s"] - mx) < 1e-6
+        if p50 is not None and stored > 20:
+            assert abs(r["p50_delay_s"] - p50) <= max(0.05 * abs(p50), 0.5)

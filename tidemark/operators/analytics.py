@@ -339,3 +339,29 @@ w AS ({watchlist_parse})
 SELECT w.watchlist_id, w.symbol, coalesce(r.n, 0) AS n_recent, coalesce(r.n, 0) > 0 AS is_fresh
 FROM w LEFT JOIN recent r USING (symbol)
 """
+
+
+# A tick stored more than this long after its event time counts as stored late.
+LATE_STORE_SECONDS = 60
+
+
+def store_delays(ticks: DataFrame, late_seconds: int = LATE_STORE_SECONDS) -> DataFrame:
+    """Per symbol, how long ticks took from their event time to the tick table.
+
+    delay = processed_at - event_time in seconds, over ticks with a load time.
+    Quantiles are approximate (a fixed-size sketch per symbol, merged map-side),
+    so a symbol with a large share of the ticks costs no more memory than any
+    other. Columns: symbol, n_ticks, n_stored, p50_delay_s, p99_delay_s,
+    max_delay_s, n_stored_late (delay above ``late_seconds``) and n_future
+    (event time after the load time).
+    """
+    delay = (F.unix_micros("processed_at") - F.unix_micros("event_time")) / F.lit(1e6)
+    with_delay = ticks.withColumn("_delay", delay)
+    quantiles = F.percentile_approx("_delay", [0.5, 0.99], 10000)
+    return (with_delay.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_ticks"), F.count("_delay").alias("n_stored"),
+        quantiles.alias("_q"), F.max("_delay").alias("max_delay_s"),
+        F.count(F.when(F.col("_delay") > late_seconds, F.lit(1))).alias("n_stored_late"),
+        F.count(F.when(F.col("_delay") < 0, F.lit(1))).alias("n_future"))
+        .select("symbol", "n_ticks", "n_stored", F.col("_q")[0].alias("p50_delay_s"),
+                F.col("_q")[1].alias("p99_delay_s"), "max_delay_s", "n_stored_late", "n_future"))

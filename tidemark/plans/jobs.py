@@ -405,3 +405,8 @@ def stream_bar_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lake_bars = bars.tumbling_bars(read_lake(spark, pipeline.lake_path))
     append_new_rows(pipeline.bar_table, lake_bars, label="bar table")
     return pipeline.bar_table.read(spark)
+
+
+def store_delay_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, how long ticks took to reach the tick table."""
+    return analytics.store_delays(_ticks(spark, data_dir))
