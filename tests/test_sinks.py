@@ -80,3 +80,15 @@ def test_topic_folder_keeps_key_order(spark):
         order = [(r["fetched_at"], r["response_id"], r["pos"]) for r in got]
         assert order == sorted(order)
     assert back.select("partition", "offset").distinct().count() == 200
+
+
+def test_tick_lookups_read_only_their_dates(spark):
+    table = tick_table_at(run_folder(spark, "dated"))
+    ticks = _ticks(spark).withColumn("processed_at", F.current_timestamp()).select(*TICK_COLUMNS,
+                                                                                  "processed_at")
+    append_new_rows(table, ticks)
+    keys = table.read_keys(spark, F.col("id").between(0, 3), (dt.date(2026, 5, 5), dt.date(2026, 5, 5)))
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan
+    assert sorted(r["id"] for r in keys.collect()) == [1, 2, 3]
+    assert table.read(spark).columns == TICK_COLUMNS + ["processed_at"]

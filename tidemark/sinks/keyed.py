@@ -22,33 +22,67 @@ from pyspark.sql import types as T
 log = logging.getLogger("tidemark.sinks")
 
 
+# Hidden partition column of date-partitioned keyed tables.
+DATE_PARTITION = "dt"
+
+
 @dataclass
 class ParquetTable:
-    """A keyed table stored as Parquet files under ``path``."""
+    """A keyed table stored as Parquet files under ``path``.
+
+    With ``date_of`` set (a timestamp column such as ``event_time``), files are
+    partitioned by that column's UTC date, so the key lookups of a batch read
+    only the dates the batch touches instead of every file of the table.
+    """
 
     path: str
     schema: T.StructType
     key: list[str]
     partition_by: list[str] = field(default_factory=list)
     sort_by: list[str] = field(default_factory=list)
+    date_of: str | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows; an absent table reads as empty."""
+    def _stored_schema(self) -> T.StructType:
+        if not self.date_of:
+            return self.schema
+        return T.StructType(self.schema.fields + [T.StructField(DATE_PARTITION, T.DateType())])
+
+    def stored(self, spark: SparkSession) -> DataFrame:
+        """The files' rows, with the hidden date column when there is one."""
+        schema = self._stored_schema()
         try:
-            return spark.read.schema(self.schema).parquet(self.path)
+            return spark.read.schema(schema).parquet(self.path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return spark.createDataFrame([], self.schema)
+                return spark.createDataFrame([], schema)
             raise
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table's rows; an absent table reads as empty."""
+        return self.stored(spark).select(*[f.name for f in self.schema.fields])
+
+    def read_keys(self, spark: SparkSession, bounds: Column | None = None,
+                  dates: tuple | None = None) -> DataFrame:
+        """Keys of the stored rows inside ``bounds``, reading only ``dates`` (first, last) when given."""
+        rows = self.stored(spark)
+        if dates is not None and self.date_of:
+            rows = rows.where(F.col(DATE_PARTITION).between(F.lit(dates[0]), F.lit(dates[1])))
+        if bounds is not None:
+            rows = rows.where(bounds)
+        return rows.select(*self.key)
+
     def write(self, rows: DataFrame) -> None:
         """Append rows; files are sorted by ``sort_by`` so min/max statistics prune reads."""
         out = rows.select(*[f.name for f in self.schema.fields])
-        if self.sort_by:
-            out = out.sortWithinPartitions(*self.sort_by)
+        partitions = list(self.partition_by)
+        if self.date_of:
+            out = out.withColumn(DATE_PARTITION, F.to_date(self.date_of))
+            partitions = [DATE_PARTITION] + partitions
+        if self.sort_by or partitions:
+            out = out.sortWithinPartitions(*partitions, *[c for c in self.sort_by if c not in partitions])
         writer = out.write.mode("append")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
+        if partitions:
+            writer = writer.partitionBy(*partitions)
         writer.parquet(self.path)
 
 
@@ -75,6 +109,14 @@ class JdbcTable:
             reader = reader.option(k, v)
         return reader.load()
 
+    def read_keys(self, spark: SparkSession, bounds: Column | None = None,
+                  dates: tuple | None = None) -> DataFrame:
+        """Keys inside ``bounds``; the predicate is pushed into the database's WHERE clause."""
+        rows = self.read(spark)
+        if bounds is not None:
+            rows = rows.where(bounds)
+        return rows.select(*self.key)
+
     def write(self, rows: DataFrame) -> None:
         writer = (rows.select(*[f.name for f in self.schema.fields]).coalesce(self.num_partitions)
                   .write.format("jdbc").mode("append").option("url", self.url)
@@ -108,21 +150,28 @@ def value_bounds(rows: DataFrame, column: str) -> Column | None:
     return F.col(column).between(F.lit(r["lo"]), F.lit(r["hi"]))
 
 
+def date_range(rows: DataFrame, column: str) -> tuple | None:
+    """(first, last) UTC date of a timestamp column over ``rows``; None when empty."""
+    r = rows.agg(F.min(F.to_date(column)).alias("lo"), F.max(F.to_date(column)).alias("hi")).first()
+    return None if r is None or r["lo"] is None else (r["lo"], r["hi"])
+
+
 def append_new_rows(table: ParquetTable | JdbcTable, rows: DataFrame,
                     bounds: Column | None = None, label: str = "",
-                    layout: Callable[[DataFrame], DataFrame] | None = None) -> int:
+                    layout: Callable[[DataFrame], DataFrame] | None = None,
+                    dates: tuple | None = None) -> int:
     """Append the rows whose key the table lacks; return how many were written.
 
     Rows are first made unique by key. The batch is computed once: it is
     persisted for counting and writing, then released. Empty batches write
-    nothing. ``layout`` repartitions the new rows just before the write.
+    nothing. ``layout`` repartitions the new rows just before the write;
+    ``dates`` (first, last) limits the lookup to those dates of a
+    date-partitioned table.
     """
     spark = rows.sparkSession
     unique = rows.dropDuplicates(table.key)
-    stored = table.read(spark)
-    if bounds is not None:
-        stored = stored.where(bounds)
-    fresh = unique.join(stored.select(*table.key), table.key, "left_anti")
+    stored = table.read_keys(spark, bounds, dates)
+    fresh = unique.join(stored, table.key, "left_anti")
     fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = fresh.count()

@@ -28,7 +28,8 @@ from tidemark.functions.timefmt import instant
 from tidemark.operators.bars import tumbling_bars
 from tidemark.operators.records import checked_ticks, tick_rejects
 from tidemark.schemas import BAR_COLUMNS, BAR_KEY, TICK_COLUMNS
-from tidemark.sinks.keyed import JdbcTable, ParquetTable, append_new_rows, id_bounds, value_bounds
+from tidemark.sinks.keyed import (JdbcTable, ParquetTable, append_new_rows, date_range, id_bounds,
+                                  value_bounds)
 from tidemark.sinks.lake import split_for_lake, write_lake
 from tidemark.sources.tables import spread_input
 
@@ -74,20 +75,26 @@ def _reject_rows(checked: DataFrame) -> DataFrame:
     return tick_rejects(checked).select("id", "reason", "value_text")
 
 
-def _batch_summary(checked: DataFrame) -> tuple[int, int, Column | None]:
-    """Records, rejects and an id-range predicate of a decoded batch, in one small aggregate.
+def _batch_summary(checked: DataFrame) -> tuple[int, int, Column | None, tuple | None]:
+    """Records, rejects, an id-range predicate and the valid ticks' dates of a decoded batch.
 
-    One row per topic partition comes back to the driver: the ranges bound
-    the keyed-table lookups of both the tick and the reject table.
+    One small aggregate, one row per topic partition back to the driver: the
+    id ranges bound the keyed-table lookups of both the tick and the reject
+    table, the dates pick the tick table's date directories.
     """
+    valid_date = F.when(F.col("reject_reason").isNull(), F.to_date("event_time"))
     rows = (checked.groupBy(F.shiftright("id", PARTITION_SHIFT).alias("_p"))
             .agg(F.count(F.lit(1)).alias("n"), F.count("reject_reason").alias("n_rejects"),
-                 F.min("id").alias("lo"), F.max("id").alias("hi")).collect())
+                 F.min("id").alias("lo"), F.max("id").alias("hi"),
+                 F.min(valid_date).alias("d_lo"), F.max(valid_date).alias("d_hi")).collect())
     predicate = None
     for r in rows:
         part = F.col("id").between(int(r["lo"]), int(r["hi"]))
         predicate = part if predicate is None else predicate | part
-    return sum(r["n"] for r in rows), sum(r["n_rejects"] for r in rows), predicate
+    firsts = [r["d_lo"] for r in rows if r["d_lo"] is not None]
+    lasts = [r["d_hi"] for r in rows if r["d_hi"] is not None]
+    dates = (min(firsts), max(lasts)) if firsts else None
+    return sum(r["n"] for r in rows), sum(r["n_rejects"] for r in rows), predicate, dates
 
 
 def write_tick_batch(records: DataFrame, tick_table: ParquetTable | JdbcTable,
@@ -100,13 +107,13 @@ def write_tick_batch(records: DataFrame, tick_table: ParquetTable | JdbcTable,
     """
     checked = checked_ticks(spread_input(records)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_read, n_rejects, bounds = _batch_summary(checked)
+        n_read, n_rejects, bounds, dates = _batch_summary(checked)
         if counts is not None:
             counts.add("ticks", batch_id, "records_read", n_read)
         if n_read == 0:
             return
         ticks = _stored_ticks(checked, processed_at)
-        n_ticks = append_new_rows(tick_table, ticks, bounds=bounds, label="tick table")
+        n_ticks = append_new_rows(tick_table, ticks, bounds=bounds, label="tick table", dates=dates)
         if reject_table is not None and n_rejects:
             append_new_rows(reject_table, _reject_rows(checked), bounds=bounds, label="reject table")
         if counts is not None:
@@ -159,7 +166,8 @@ def write_bar_batch(bars: DataFrame, bar_table: ParquetTable | JdbcTable,
             if counts is not None:
                 counts.add("bars", batch_id, "bars_written", 0)
             return
-        n = append_new_rows(bar_table, ready, bounds=value_bounds(ready, "window_start"), label="bar table")
+        n = append_new_rows(bar_table, ready, bounds=value_bounds(ready, "window_start"), label="bar table",
+                            dates=date_range(ready, "window_start"))
         if counts is not None:
             counts.add("bars", batch_id, "bars_written", n)
     finally:

@@ -21,13 +21,17 @@ from tidemark.streaming.ingest import (BAR_TRIGGER, DRAIN, LAKE_TRIGGER, TICK_TR
 
 
 def tick_table_at(path: str) -> ParquetTable:
-    """Tick table keyed by id; files sorted by id so key lookups prune row groups."""
-    return ParquetTable(path=path, schema=TICK_SCHEMA, key=["id"], sort_by=["id"])
+    """Tick table keyed by id, in date directories of event_time, files sorted by id.
+
+    A batch's id lookups read only its own dates, and id ranges skip row groups.
+    """
+    return ParquetTable(path=path, schema=TICK_SCHEMA, key=["id"], sort_by=["id"], date_of="event_time")
 
 
 def bar_table_at(path: str) -> ParquetTable:
-    """Bar table keyed by (symbol, window_start)."""
-    return ParquetTable(path=path, schema=BAR_SCHEMA, key=list(BAR_KEY), sort_by=["window_start", "symbol"])
+    """Bar table keyed by (symbol, window_start), in date directories of window_start."""
+    return ParquetTable(path=path, schema=BAR_SCHEMA, key=list(BAR_KEY), sort_by=["window_start", "symbol"],
+                        date_of="window_start")
 
 
 def reject_table_at(path: str) -> ParquetTable:
