@@ -70,3 +70,23 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def object_store_settings(endpoint: str, access_key: str, secret_key: str, path_style: bool = True,
+                          ssl: bool = True) -> dict[str, str]:
+    """Hadoop S3A settings for an S3-compatible store (the lake, checkpoints).
+
+    Pass the result as ``extra`` to :func:`build_session`. ``path_style`` suits
+    stores addressed as ``http://host/bucket``; credentials come from the
+    caller, never from the library.
+    """
+    return {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.access.key": access_key,
+        "spark.hadoop.fs.s3a.secret.key": secret_key,
+        "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
+        "spark.hadoop.fs.s3a.connection.ssl.enabled": str(ssl).lower(),
+        "spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
+        "spark.hadoop.fs.s3a.aws.credentials.provider":
+            "org.apache.hadoop.fs.s3a.SimpleAWSCredentialsProvider",
+    }
