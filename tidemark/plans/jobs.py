@@ -13,9 +13,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.functions.timefmt import instant
 from tidemark.operators import analytics, bars, quotes, records
 from tidemark.plans.dashboard import dashboard_refresh
+from tidemark.session import run_folder
+from tidemark.sinks.keyed import append_new_rows
+from tidemark.sinks.lake import read_lake
+from tidemark.sinks.topic import publish_to_folder, topic_folder
 from tidemark.sources.tables import read_table, spread_input
+from tidemark.sources.topic import folder_records, folder_responses
+from tidemark.streaming.ingest import write_lake_batch, write_tick_batch
+from tidemark.streaming.pipeline import IngestPipeline
+from tidemark.streaming.quotes import start_quote_ingest
 
 # The instant the catalogue's dashboard and freshness jobs report as of (UTC).
 REPORT_AS_OF = "2026-05-17 12:00:00"
@@ -97,7 +106,6 @@ def symbol_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_named_params_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's history query as SQL text with values bound by name."""
-    from tidemark.functions.timefmt import instant
     as_of = spark.range(1).select(instant(REPORT_AS_OF).alias("t")).first()["t"]
     return analytics.run_named_query(_ticks(spark, data_dir), _bars(spark, data_dir),
                                      analytics.HISTORY_QUERY,
@@ -279,13 +287,10 @@ TOPIC_PARTITIONS = 12
 
 
 def _record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tidemark.sources.topic import folder_records
     return folder_records(spark, data_dir, "price_records.parquet")
 
 
 def _pipeline(spark: SparkSession, name: str):
-    from tidemark.session import run_folder
-    from tidemark.streaming.pipeline import IngestPipeline
     return IngestPipeline.under(run_folder(spark, name), processed_at=LOAD_INSTANT)
 
 
@@ -310,7 +315,6 @@ def stream_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the lake; returns the lake read back with its schema."""
-    from tidemark.sinks.lake import read_lake
     pipeline = _pipeline(spark, "lake-stream-ingest")
     pipeline.drain(_record_stream(spark, data_dir), sinks=("lake",))
     return read_lake(spark, pipeline.lake_path)
@@ -331,7 +335,6 @@ def jdbc_tick_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The table here is Parquet-backed; :class:`tidemark.sinks.keyed.JdbcTable`
     takes its place for a relational database with the same append.
     """
-    from tidemark.streaming.ingest import write_tick_batch
     pipeline = _pipeline(spark, "tick-table")
     write_tick_batch(_records(spark, data_dir), pipeline.tick_table, None, LOAD_INSTANT)
     return pipeline.tick_table.read(spark)
@@ -346,7 +349,6 @@ def jdbc_bar_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_lake_batch(spark: SparkSession, data_dir: str, name: str):
-    from tidemark.streaming.ingest import write_lake_batch
     pipeline = _pipeline(spark, name)
     write_lake_batch(_records(spark, data_dir), pipeline.lake_path, pipeline.reject_table)
     return pipeline
@@ -354,20 +356,17 @@ def _write_lake_batch(spark: SparkSession, data_dir: str, name: str):
 
 def lake_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ticks written to the lake in batch; returns the lake read back."""
-    from tidemark.sinks.lake import read_lake
     return read_lake(spark, _write_lake_batch(spark, data_dir, "lake").lake_path)
 
 
 def lake_read_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A date range and a few symbols read from a lake written from the topic."""
-    from tidemark.sinks.lake import read_lake
     lake = _write_lake_batch(spark, data_dir, "lake").lake_path
     return read_lake(spark, lake, LAKE_READ_FIRST_DAY, LAKE_READ_LAST_DAY, LAKE_READ_SYMBOLS)
 
 
 def rejected_tick_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected records (invalid ticks, unwritable lake symbols) stored once per id."""
-    from tidemark.sinks.keyed import append_new_rows
     table = _pipeline(spark, "reject-table").reject_table
     append_new_rows(table, records.all_rejects(_records(spark, data_dir)), label="reject table")
     return table.read(spark)
@@ -375,8 +374,6 @@ def rejected_tick_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kafka_tick_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poller records published to a topic folder and read back with partition and offset."""
-    from tidemark.session import run_folder
-    from tidemark.sinks.topic import publish_to_folder, topic_folder
     path = run_folder(spark, "topic")
     polled = quotes.poll_records(_responses(spark, data_dir), read_table(spark, data_dir, "watchlists"),
                                  keep_order_columns=True)
@@ -386,9 +383,6 @@ def kafka_tick_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quote_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed replies streamed into keyed tick records; returns the published records."""
-    from tidemark.session import run_folder
-    from tidemark.sources.topic import folder_responses
-    from tidemark.streaming.quotes import start_quote_ingest
     root = run_folder(spark, "quote-stream")
     replies = folder_responses(spark, data_dir, "quote_responses.parquet")
     query, outbox = start_quote_ingest(replies, read_table(spark, data_dir, "watchlists"), root)
@@ -398,8 +392,6 @@ def stream_quote_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bar_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed bars completed with batch bars over the lake for windows the stream never closed."""
-    from tidemark.sinks.keyed import append_new_rows
-    from tidemark.sinks.lake import read_lake
     pipeline = _pipeline(spark, "bar-backfill")
     pipeline.drain(_record_stream(spark, data_dir), sinks=("bars", "lake"))
     lake_bars = bars.tumbling_bars(read_lake(spark, pipeline.lake_path))
