@@ -126,3 +126,25 @@ def test_job_folder_comes_from_session(spark):
     folder = run_folder(spark, "x")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert folder.startswith(root.rstrip("/")) and not os.path.exists(folder)
+
+
+def test_quote_stream_restart_and_replay(spark, sf0001):
+    from tidemark.operators.quotes import poll_records
+    from tidemark.sources.topic import folder_responses
+    from tidemark.streaming.quotes import start_quote_ingest
+    root = run_folder(spark, "quotes")
+    watch = read_table(spark, sf0001, "watchlists")
+    replies = folder_responses(spark, sf0001, "quote_responses.parquet")
+    query, outbox = start_quote_ingest(replies, watch, root)
+    query.awaitTermination()
+    expected = poll_records(read_table(spark, sf0001, "quote_responses"), watch)
+    assert sorted(tuple(norm(v) for v in r) for r in outbox.read(spark).collect()) == \
+        sorted(tuple(norm(v) for v in r) for r in expected.collect())
+    again, _ = start_quote_ingest(replies, watch, root)
+    again.awaitTermination()
+    assert all(p["numInputRows"] == 0 for p in again.recentProgress)
+    replay_root = run_folder(spark, "quotes-replay")
+    replay, replay_box = start_quote_ingest(replies, watch, replay_root)
+    replay.awaitTermination()
+    from tidemark.sinks.keyed import append_new_rows
+    assert append_new_rows(outbox, replay_box.read(spark)) == 0
