@@ -144,3 +144,27 @@ def test_stored_replays_point_at_smallest_id(spark):
                           (3, "a", 1, at(1, 0)), (4, "B", nan, at(1, 0)), (7, "B", nan, at(1, 0))])
     got = {(r["id"], r["original_id"]) for r in ops.stored_tick_replays(frame).collect()}
     assert got == {(5, 2), (9, 2), (7, 4)}
+
+
+def test_bar_replay_dedup_against_python(spark, sf001):
+    """Rebuilt bars computed in plain Python from every record, minus the stored keys."""
+    import datetime as dt
+    from tidemark.plans.jobs import bar_replay_dedup_job
+    recs = read_table(spark, sf001, "price_records").select("partition", "offset", "value").collect()
+    ticks = {}
+    for r in recs:
+        symbol, price, _, _, ts = python_decode(r["value"])
+        if symbol is None or price is None or ts is None or not (-62135596800000 <= ts <= 253402300799999):
+            continue
+        ticks[(r["partition"] << 48) + r["offset"]] = (symbol, price, ts)
+    groups = {}
+    for symbol, price, ts in ticks.values():
+        start = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ts - ts % 60000)
+        groups.setdefault((symbol, start), []).append(price)
+    stored = {(r["symbol"], r["window_start"]) for r in read_table(spark, sf001, "minute_bars").collect()}
+    want = {k: (len(v), min(v, key=lambda p: (math.isnan(p), p)))
+            for k, v in groups.items() if k not in stored}
+    got = {(r["symbol"], r["window_start"]): (r["n_ticks"], r["min_price"])
+           for r in bar_replay_dedup_job(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == want[k][0] and _same(got[k][1], want[k][1]) for k in want)

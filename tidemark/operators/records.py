@@ -114,10 +114,12 @@ def audit_columns(records: DataFrame, processed_at=None) -> DataFrame:
 def unique_records(records: DataFrame) -> DataFrame:
     """One record per topic position: redelivered copies collapse before decoding.
 
-    The shuffle on (partition, offset) also spreads the records, so decoding
-    after it runs in parallel even when the input arrived in few partitions.
+    A topic position holds one record, so a redelivery is a copy of the whole
+    row and a plain ``distinct`` (a hash aggregate, combined map-side) collapses
+    it. The shuffle also spreads the records, so decoding after it runs in
+    parallel even when the input arrived in few partitions.
     """
-    return records.dropDuplicates(["partition", "offset"])
+    return records.distinct()
 
 
 def unique_ticks(ticks: DataFrame) -> DataFrame:
