@@ -90,6 +90,10 @@ def test_dirty_messages(spark):
     for (value, (symbol, price, ts), reason), r in zip(cases, checked):
         assert (r["symbol"], r["price"], r["ingest_ts"]) == (symbol, price, ts), value
         assert r["reject_reason"] == reason, value
+    odd = [(0, b'{"symbol":true,"price":1,"ingest_ts":1}', None), (1, b'{"symbol":{"a":1},"price":1}', None),
+           (2, b'{"symbol":"true","price":1}', None), (3, b'{"symbol":["x"],"price":1}', None)]
+    got = [r["symbol"] for r in ops.decode_ticks(records(spark, odd)).orderBy("id").collect()]
+    assert got == [None, None, "true", None]
     nan = ops.checked_ticks(records(spark, [(0, b'{"symbol":"A","price":NaN,"ingest_ts":1}', None)])).first()
     assert math.isnan(nan["price"]) and nan["reject_reason"] is None
 

@@ -30,8 +30,26 @@ def decode_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Bad input gives nulls, never an error. ``keep`` names record columns to
     carry along (such as ``partition``, ``offset``, ``value``).
     """
-    return (records.select(record_id().alias("id"), decode_message("value").alias("_m"), *keep)
-            .select("id", "_m.symbol", "_m.price", "_m.source", "_m.event_time", "_m.ingest_ts", *keep))
+    decoded = records.select(record_id().alias("id"), decode_message("value").alias("_m"),
+                             F.col("value").alias("_raw"), *keep)
+    return decoded.select("id", _symbol_text().alias("symbol"), "_m.price", "_m.source", "_m.event_time",
+                          "_m.ingest_ts", *keep)
+
+
+# The symbol given as a JSON string at the top of the message.
+QUOTED_SYMBOL = r'"symbol"\s*:\s*"'
+
+
+def _symbol_text() -> Column:
+    """The message's symbol: a JSON string, or the text of a JSON number.
+
+    Spark's JSON reader also turns booleans, objects and arrays into text; such
+    a value is kept only when the message really carries the symbol as a
+    string (checked on the raw text, and only for those few values).
+    """
+    symbol = F.col("_m.symbol")
+    suspicious = symbol.isin("true", "false") | symbol.startswith("{") | symbol.startswith("[")
+    return F.when(~suspicious, symbol).when(bytes_text("_raw").rlike(QUOTED_SYMBOL), symbol)
 
 
 def with_event_time(decoded: DataFrame) -> DataFrame:
