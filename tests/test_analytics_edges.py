@@ -126,3 +126,21 @@ def test_named_parameters_are_bound(spark, edge_ticks):
     args["s"] = "UP"
     assert [r["id"] for r in analytics.run_named_query(edge_ticks, bars, analytics.HISTORY_QUERY,
                                                        args).collect()] == [2, 3]
+
+
+def test_texts_match_python_formatting(spark):
+    import random
+    from tidemark.functions.prices import change_text, price_text, round_half_even
+    rng = random.Random(7)
+    values = [rng.uniform(-1, 1) * 10 ** rng.randint(-4, 9) for _ in range(3000)]
+    values += [round(rng.uniform(0, 100), 3) for _ in range(1000)] + [x + 0.005 for x in range(200)]
+    frame = spark.createDataFrame([(v,) for v in values], "x double")
+    got = frame.select("x", price_text("x").alias("p"), change_text("x", 10).alias("c"),
+                       round_half_even("x").alias("r")).collect()
+    for row in got:
+        x = row["x"]
+        assert row["p"] == f"{x:,.2f}", x
+        assert row["c"] == f"{x:+.2f}% (10m)", x
+    frame_r = [(row["x"], row["r"]) for row in got]
+    import numpy as np
+    assert all(r == float(np.round(x * 100) / 100) for x, r in frame_r)

@@ -148,3 +148,15 @@ def test_quote_stream_restart_and_replay(spark, sf0001):
     replay.awaitTermination()
     from tidemark.sinks.keyed import append_new_rows
     assert append_new_rows(outbox, replay_box.read(spark)) == 0
+
+
+def test_drops_are_counted(spark):
+    root = run_folder(spark, "drop-counts")
+    pipeline = IngestPipeline.under(root)
+    stream = folder_records(spark, f"{root}/landing/*", "*.parquet")
+    trace_records(spark, [(0, 1), (120000, 2)], 0).coalesce(1).write.parquet(f"{root}/landing/a")
+    pipeline.drain(stream, sinks=("ticks", "bars"))
+    trace_records(spark, [(1000, 3), (2000, 4)], 10).coalesce(1).write.parquet(f"{root}/landing/b")
+    pipeline.drain(stream, sinks=("ticks", "bars"))
+    totals = pipeline.counts.totals()
+    assert totals["rows_dropped_by_watermark"] == 2 and totals["ticks_written"] == 4

@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.schemas import BAR_SCHEMA, BAR_KEY, REJECT_SCHEMA, TICK_SCHEMA
 from tidemark.sinks.keyed import JdbcTable, ParquetTable
 from tidemark.streaming.ingest import (BAR_TRIGGER, DRAIN, LAKE_TRIGGER, TICK_TRIGGER, SinkCounts,
-                                       start_bar_ingest, start_lake_ingest, start_tick_ingest)
+                                       start_bar_ingest, start_lake_ingest, start_tick_ingest,
+                                       watermark_drops)
 
 
 def tick_table_at(path: str) -> ParquetTable:
@@ -77,13 +78,20 @@ class IngestPipeline:
 
     def drain(self, records: DataFrame, sinks: tuple[str, ...] = ("ticks", "bars", "lake")
               ) -> list[StreamingQuery]:
-        """Consume everything available in every chosen query, then stop them."""
+        """Consume everything available in every chosen query, then stop them.
+
+        The bar query's rows dropped behind the watermark are added to the
+        counts as ``rows_dropped_by_watermark``.
+        """
         queries = self.start(records, drain=True, sinks=sinks)
         for q in queries:
             q.awaitTermination()
         for q in queries:
             if q.exception() is not None:
                 raise RuntimeError(f"ingest query failed: {q.exception()}")
+        if "bars" in sinks:
+            bar_query = queries[list(s for s in ("ticks", "bars", "lake") if s in sinks).index("bars")]
+            self.counts.add("bars", -1, "rows_dropped_by_watermark", watermark_drops(bar_query))
         return queries
 
 
