@@ -87,8 +87,12 @@ def test_tick_lookups_read_only_their_dates(spark):
     ticks = _ticks(spark).withColumn("processed_at", F.current_timestamp()).select(*TICK_COLUMNS,
                                                                                   "processed_at")
     append_new_rows(table, ticks)
-    keys = table.read_keys(spark, F.col("id").between(0, 3), (dt.date(2026, 5, 5), dt.date(2026, 5, 5)))
-    plan = keys._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(dt" in plan
+    keys = table.read_keys(spark, F.col("id").between(0, 3), [dt.date(2026, 5, 5)])
+    files = keys.inputFiles()
+    assert files and all("/dt=2026-05-05/" in f for f in files)
     assert sorted(r["id"] for r in keys.collect()) == [1, 2, 3]
+    many = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(200)]
+    assert sorted(r["id"] for r in table.read_keys(spark, None, many).collect()) == list(range(11))
+    assert table.read_keys(spark, None, [dt.date(2030, 1, 1)]).count() == 0
+    assert table.read_keys(spark, None, []).count() == 0
     assert table.read(spark).columns == TICK_COLUMNS + ["processed_at"]

@@ -22,8 +22,11 @@ from pyspark.sql import types as T
 log = logging.getLogger("tidemark.sinks")
 
 
-# Hidden partition column of date-partitioned keyed tables.
+# Date partition column of keyed tables (hidden for tick and bar tables).
 DATE_PARTITION = "dt"
+# Up to this many dates, a lookup lists only those date directories; beyond it,
+# the whole table is listed and pruned by a filter on the date column.
+MAX_LISTED_DATES = 64
 
 
 @dataclass
@@ -31,8 +34,9 @@ class ParquetTable:
     """A keyed table stored as Parquet files under ``path``.
 
     With ``date_of`` set (a timestamp column such as ``event_time``), files are
-    partitioned by that column's UTC date, so the key lookups of a batch read
-    only the dates the batch touches instead of every file of the table.
+    partitioned by that column's UTC date; a table already partitioned by a
+    ``dt`` column (the lake) is dated too. Key lookups of a batch then list and
+    read only the date directories the batch touches, not the whole table.
     """
 
     path: str
@@ -47,11 +51,21 @@ class ParquetTable:
             return self.schema
         return T.StructType(self.schema.fields + [T.StructField(DATE_PARTITION, T.DateType())])
 
-    def stored(self, spark: SparkSession) -> DataFrame:
-        """The files' rows, with the hidden date column when there is one."""
+    @property
+    def dated(self) -> bool:
+        return bool(self.date_of) or DATE_PARTITION in self.partition_by
+
+    def stored(self, spark: SparkSession, dates: list | None = None) -> DataFrame:
+        """The files' rows (with the hidden date column when there is one), optionally of some dates."""
         schema = self._stored_schema()
+        reader = spark.read.schema(schema)
+        path = self.path
+        if dates is not None:
+            listed = ",".join(sorted({str(d) for d in dates}))
+            reader = reader.option("basePath", self.path)
+            path = f"{self.path}/{DATE_PARTITION}={{{listed}}}"
         try:
-            return spark.read.schema(schema).parquet(self.path)
+            return reader.parquet(path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return spark.createDataFrame([], schema)
@@ -62,11 +76,16 @@ class ParquetTable:
         return self.stored(spark).select(*[f.name for f in self.schema.fields])
 
     def read_keys(self, spark: SparkSession, bounds: Column | None = None,
-                  dates: tuple | None = None) -> DataFrame:
-        """Keys of the stored rows inside ``bounds``, reading only ``dates`` (first, last) when given."""
-        rows = self.stored(spark)
-        if dates is not None and self.date_of:
-            rows = rows.where(F.col(DATE_PARTITION).between(F.lit(dates[0]), F.lit(dates[1])))
+                  dates: list | None = None) -> DataFrame:
+        """Keys of the stored rows inside ``bounds``, reading only the given dates of a dated table."""
+        if dates is not None and not dates:
+            return spark.createDataFrame([], self._stored_schema()).select(*self.key)
+        if dates is not None and self.dated and len(dates) <= MAX_LISTED_DATES:
+            rows = self.stored(spark, dates)
+        else:
+            rows = self.stored(spark)
+            if dates is not None and self.dated:
+                rows = rows.where(F.col(DATE_PARTITION).isin([F.lit(d) for d in dates]))
         if bounds is not None:
             rows = rows.where(bounds)
         return rows.select(*self.key)
@@ -110,7 +129,7 @@ class JdbcTable:
         return reader.load()
 
     def read_keys(self, spark: SparkSession, bounds: Column | None = None,
-                  dates: tuple | None = None) -> DataFrame:
+                  dates: list | None = None) -> DataFrame:
         """Keys inside ``bounds``; the predicate is pushed into the database's WHERE clause."""
         rows = self.read(spark)
         if bounds is not None:
@@ -150,23 +169,21 @@ def value_bounds(rows: DataFrame, column: str) -> Column | None:
     return F.col(column).between(F.lit(r["lo"]), F.lit(r["hi"]))
 
 
-def date_range(rows: DataFrame, column: str) -> tuple | None:
-    """(first, last) UTC date of a timestamp column over ``rows``; None when empty."""
-    r = rows.agg(F.min(F.to_date(column)).alias("lo"), F.max(F.to_date(column)).alias("hi")).first()
-    return None if r is None or r["lo"] is None else (r["lo"], r["hi"])
+def distinct_dates(rows: DataFrame, column: str) -> list:
+    """The UTC dates of a timestamp or date column over ``rows`` (one small row per day)."""
+    return [r[0] for r in rows.select(F.to_date(column)).where(F.col(column).isNotNull()).distinct().collect()]
 
 
 def append_new_rows(table: ParquetTable | JdbcTable, rows: DataFrame,
                     bounds: Column | None = None, label: str = "",
                     layout: Callable[[DataFrame], DataFrame] | None = None,
-                    dates: tuple | None = None) -> int:
+                    dates: list | None = None) -> int:
     """Append the rows whose key the table lacks; return how many were written.
 
     Rows are first made unique by key. The batch is computed once: it is
     persisted for counting and writing, then released. Empty batches write
     nothing. ``layout`` repartitions the new rows just before the write;
-    ``dates`` (first, last) limits the lookup to those dates of a
-    date-partitioned table.
+    ``dates`` limits the lookup to those dates of a dated table.
     """
     spark = rows.sparkSession
     unique = rows.dropDuplicates(table.key)

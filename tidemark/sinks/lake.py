@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.schemas import LAKE_COLUMNS, LAKE_SCHEMA
-from tidemark.sinks.keyed import ParquetTable, append_new_rows, value_bounds
+from tidemark.sinks.keyed import ParquetTable, append_new_rows, distinct_dates
 
 MAX_PARTITION_VALUE_BYTES = 200
 # Partition directories one writing task covers: parallelism follows the
@@ -62,7 +62,7 @@ def write_lake(rows: DataFrame, path: str) -> int:
     directories = rows.select("dt", "symbol").distinct().count()
     tasks = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
                        -(-directories // DIRECTORIES_PER_TASK)))
-    return append_new_rows(table, rows, bounds=value_bounds(rows, "dt"), label="lake",
+    return append_new_rows(table, rows, dates=distinct_dates(rows, "dt"), label="lake",
                            layout=lambda fresh: fresh.repartitionByRange(tasks, "dt", "symbol", "id"))
 
 

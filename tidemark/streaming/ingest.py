@@ -28,7 +28,7 @@ from tidemark.functions.timefmt import instant
 from tidemark.operators.bars import tumbling_bars
 from tidemark.operators.records import checked_ticks, tick_rejects
 from tidemark.schemas import BAR_COLUMNS, BAR_KEY, TICK_COLUMNS
-from tidemark.sinks.keyed import (JdbcTable, ParquetTable, append_new_rows, date_range, id_bounds,
+from tidemark.sinks.keyed import (JdbcTable, ParquetTable, append_new_rows, distinct_dates, id_bounds,
                                   value_bounds)
 from tidemark.sinks.lake import split_for_lake, write_lake
 from tidemark.sources.tables import spread_input
@@ -75,7 +75,7 @@ def _reject_rows(checked: DataFrame) -> DataFrame:
     return tick_rejects(checked).select("id", "reason", "value_text")
 
 
-def _batch_summary(checked: DataFrame) -> tuple[int, int, Column | None, tuple | None]:
+def _batch_summary(checked: DataFrame) -> tuple[int, int, Column | None, list]:
     """Records, rejects, an id-range predicate and the valid ticks' dates of a decoded batch.
 
     One small aggregate, one row per topic partition back to the driver: the
@@ -86,14 +86,12 @@ def _batch_summary(checked: DataFrame) -> tuple[int, int, Column | None, tuple |
     rows = (checked.groupBy(F.shiftright("id", PARTITION_SHIFT).alias("_p"))
             .agg(F.count(F.lit(1)).alias("n"), F.count("reject_reason").alias("n_rejects"),
                  F.min("id").alias("lo"), F.max("id").alias("hi"),
-                 F.min(valid_date).alias("d_lo"), F.max(valid_date).alias("d_hi")).collect())
+                 F.collect_set(valid_date).alias("days")).collect())
     predicate = None
     for r in rows:
         part = F.col("id").between(int(r["lo"]), int(r["hi"]))
         predicate = part if predicate is None else predicate | part
-    firsts = [r["d_lo"] for r in rows if r["d_lo"] is not None]
-    lasts = [r["d_hi"] for r in rows if r["d_hi"] is not None]
-    dates = (min(firsts), max(lasts)) if firsts else None
+    dates = sorted({d for r in rows for d in r["days"]})
     return sum(r["n"] for r in rows), sum(r["n_rejects"] for r in rows), predicate, dates
 
 
@@ -167,7 +165,7 @@ def write_bar_batch(bars: DataFrame, bar_table: ParquetTable | JdbcTable,
                 counts.add("bars", batch_id, "bars_written", 0)
             return
         n = append_new_rows(bar_table, ready, bounds=value_bounds(ready, "window_start"), label="bar table",
-                            dates=date_range(ready, "window_start"))
+                            dates=distinct_dates(ready, "window_start"))
         if counts is not None:
             counts.add("bars", batch_id, "bars_written", n)
     finally:
