@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.schemas import LAKE_COLUMNS, LAKE_SCHEMA
-from tidemark.sinks.keyed import ParquetTable, append_new_rows, distinct_dates
+from tidemark.sinks.keyed import ParquetTable, append_new_rows
 
 MAX_PARTITION_VALUE_BYTES = 200
 # Partition directories one writing task covers: parallelism follows the
@@ -48,21 +48,35 @@ def split_for_lake(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
+def lake_layout(rows: DataFrame) -> tuple[list, int]:
+    """The dates a batch of lake rows touches and its number of partition directories.
+
+    One small aggregate: the dates (one value per day) and an approximate count
+    of (dt, symbol) directories, which only sizes the write.
+    """
+    r = rows.agg(F.collect_set("dt").alias("days"),
+                 F.approx_count_distinct(F.struct("dt", "symbol")).alias("dirs")).first()
+    return sorted(r["days"]), int(r["dirs"])
+
+
 def write_lake(rows: DataFrame, path: str) -> int:
     """Append lake rows whose id the lake lacks, few files per partition.
 
     Rows are range-partitioned on (dt, symbol, id): each task writes a few
     neighbouring partition directories, and a hot symbol-day is split across
     tasks by id range instead of landing in one task. The existing ids are
-    read only for the batch's dates. The number of writing tasks follows the
-    number of directories the batch touches, capped by the shuffle partitions.
+    read only from the batch's date directories. The number of writing tasks
+    follows the number of directories the batch touches, capped by the
+    shuffle partitions.
     """
     table = lake_table(path)
     spark = rows.sparkSession
-    directories = rows.select("dt", "symbol").distinct().count()
+    dates, directories = lake_layout(rows)
+    if not dates:
+        return 0
     tasks = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
                        -(-directories // DIRECTORIES_PER_TASK)))
-    return append_new_rows(table, rows, dates=distinct_dates(rows, "dt"), label="lake",
+    return append_new_rows(table, rows, dates=dates, label="lake",
                            layout=lambda fresh: fresh.repartitionByRange(tasks, "dt", "symbol", "id"))
 
 

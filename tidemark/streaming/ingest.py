@@ -191,19 +191,19 @@ def start_bar_ingest(records: DataFrame, bar_table: ParquetTable | JdbcTable, ch
 def write_lake_batch(records: DataFrame, lake_path: str,
                      reject_table: ParquetTable | JdbcTable | None,
                      counts: SinkCounts | None = None, batch_id: int = 0) -> None:
-    """Append one batch's valid ticks to the lake; unwritable symbols become rejects."""
+    """Append one batch's valid ticks to the lake; unwritable symbols become rejects.
+
+    An empty batch writes nothing; rejects are looked up inside their id ranges.
+    """
     checked = checked_ticks(spread_input(records)).persist(StorageLevel.MEMORY_AND_DISK)
     valid = (checked.where(F.col("reject_reason").isNull())
              .select(*TICK_COLUMNS, F.col("value").cast("string").alias("value_text")))
     try:
-        if valid.isEmpty():
-            if counts is not None:
-                counts.add("lake", batch_id, "lake_rows", 0)
-            return
         rows, rejects = split_for_lake(valid)
         n = write_lake(rows, lake_path)
-        if reject_table is not None and not rejects.isEmpty():
-            append_new_rows(reject_table, rejects, bounds=id_bounds(rejects), label="reject table")
+        reject_bounds = id_bounds(rejects) if reject_table is not None else None
+        if reject_bounds is not None:
+            append_new_rows(reject_table, rejects, bounds=reject_bounds, label="reject table")
         if counts is not None:
             counts.add("lake", batch_id, "lake_rows", n)
     finally:
