@@ -160,3 +160,16 @@ def test_drops_are_counted(spark):
     pipeline.drain(stream, sinks=("ticks", "bars"))
     totals = pipeline.counts.totals()
     assert totals["rows_dropped_by_watermark"] == 2 and totals["ticks_written"] == 4
+
+
+def test_job_ends_when_any_query_ends(spark, sf0001):
+    from tidemark.streaming.pipeline import run_until_any_ends
+    pipeline = IngestPipeline.under(run_folder(spark, "continuous"))
+    queries = pipeline.start(folder_records(spark, sf0001, "price_records.parquet"))
+    for q in queries:
+        q.processAllAvailable()
+    spark.streams.resetTerminated()
+    queries[2].stop()
+    run_until_any_ends(spark, queries)
+    assert not any(q.isActive for q in queries)
+    assert pipeline.tick_table.read(spark).count() > 0

@@ -28,8 +28,7 @@ from tidemark.functions.timefmt import instant
 from tidemark.operators.bars import tumbling_bars
 from tidemark.operators.records import checked_ticks, tick_rejects
 from tidemark.schemas import BAR_COLUMNS, BAR_KEY, TICK_COLUMNS
-from tidemark.sinks.keyed import (JdbcTable, ParquetTable, append_new_rows, distinct_dates, id_bounds,
-                                  value_bounds)
+from tidemark.sinks.keyed import JdbcTable, ParquetTable, append_new_rows, id_bounds
 from tidemark.sinks.lake import split_for_lake, write_lake
 from tidemark.sources.tables import spread_input
 
@@ -157,15 +156,20 @@ def bars_ready(bars: DataFrame) -> DataFrame:
 
 def write_bar_batch(bars: DataFrame, bar_table: ParquetTable | JdbcTable,
                     counts: SinkCounts | None = None, batch_id: int = 0) -> None:
-    """Append one batch of closed bars, skipping keys the table already holds."""
+    """Append one batch of closed bars, skipping keys the table already holds.
+
+    One small aggregate gives the batch's window range and dates, which bound
+    the lookup of stored keys; an empty batch writes nothing.
+    """
     ready = bars_ready(bars).select(*BAR_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if ready.isEmpty():
-            if counts is not None:
-                counts.add("bars", batch_id, "bars_written", 0)
-            return
-        n = append_new_rows(bar_table, ready, bounds=value_bounds(ready, "window_start"), label="bar table",
-                            dates=distinct_dates(ready, "window_start"))
+        summary = ready.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"),
+                            F.collect_set(F.to_date("window_start")).alias("days")).first()
+        n = 0
+        if summary["lo"] is not None:
+            bounds = F.col("window_start").between(F.lit(summary["lo"]), F.lit(summary["hi"]))
+            n = append_new_rows(bar_table, ready, bounds=bounds, label="bar table",
+                                dates=sorted(summary["days"]))
         if counts is not None:
             counts.add("bars", batch_id, "bars_written", n)
     finally:
