@@ -172,11 +172,12 @@ def topic_duplicate_report(records: DataFrame) -> DataFrame:
 
     A retry is a distinct offset whose key and value bytes (null equal to null)
     equal those of a smaller offset of the same partition; null values are not
-    retries. Positions are collapsed first, so later steps see one row per offset.
+    retries. Positions are collapsed first, so later steps see one row per offset;
+    a redelivered record is a copy of the whole row, so grouping by its key and
+    value bytes as well keeps one group per position and lets Spark hash it.
     """
-    positions = (records.groupBy("partition", "offset")
-                 .agg(F.count(F.lit(1)).alias("copies"), F.max("key").alias("key"),
-                      F.max("value").alias("value")))
+    positions = (records.groupBy("partition", "offset", "key", "value")
+                 .agg(F.count(F.lit(1)).alias("copies")))
     retries = (positions.where(F.col("value").isNotNull())
                .groupBy("partition", "key", "value").agg((F.count(F.lit(1)) - 1).alias("_retries"))
                .groupBy("partition").agg(F.sum("_retries").alias("n_retried")))
