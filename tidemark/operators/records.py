@@ -109,17 +109,15 @@ def all_rejects(records: DataFrame) -> DataFrame:
     """Every rejected record once per id: invalid ticks, then valid ticks the lake cannot file.
 
     A symbol that cannot name a lake partition (empty, or over 200 UTF-8
-    bytes) gives reason ``bad_partition_value``; an id rejected both ways keeps
-    its tick reason. Columns: id, reason, value_text.
+    bytes) gives reason ``bad_partition_value``; an invalid tick keeps its tick
+    reason. Redelivered copies are collapsed first, so each id is decided once.
+    Columns: id, reason, value_text.
     """
-    checked = checked_ticks(records)
+    checked = checked_ticks(unique_records(records))
     reason = F.coalesce(F.col("reject_reason"),
                         F.when(~partition_value_ok(), F.lit("bad_partition_value")))
-    rank = F.when(F.col("reject_reason").isNotNull(), F.lit(0)).otherwise(F.lit(1))
-    flagged = (checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
-               .select("id", "reason", bytes_text("value").alias("value_text"), rank.alias("_rank")))
-    first = F.min_by(F.struct("reason", "value_text"), F.col("_rank"))
-    return flagged.groupBy("id").agg(first.alias("r")).select("id", "r.reason", "r.value_text")
+    return (checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("id", "reason", bytes_text("value").alias("value_text")))
 
 
 def audit_columns(records: DataFrame, processed_at=None) -> DataFrame:
@@ -141,8 +139,12 @@ def unique_records(records: DataFrame) -> DataFrame:
 
 
 def unique_ticks(ticks: DataFrame) -> DataFrame:
-    """One tick per id: redelivered copies of a record collapse, producer retries stay."""
-    return ticks.dropDuplicates(["id"])
+    """One tick per id: redelivered copies of a record collapse, producer retries stay.
+
+    Ticks decoded from one topic position are identical rows, so a hash
+    ``distinct`` collapses them.
+    """
+    return ticks.distinct()
 
 
 def stored_tick_replays(ticks: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.records import split_ticks
+from tidemark.operators.records import split_ticks, unique_ticks
 from tidemark.streaming.ingest import BAR_WIDTH, WATERMARK_DELAY, watermark_drops
 
 
@@ -29,7 +29,7 @@ def late_ticks(first: DataFrame, second: DataFrame, delay: str = WATERMARK_DELAY
     first_valid, _ = split_ticks(first)
     second_valid, _ = split_ticks(second)
     watermark = first_valid.agg(F.max("event_time") - F.expr(f"INTERVAL {delay}")).scalar()
-    fresh = second_valid.dropDuplicates(["id"]).join(first_valid.select("id").distinct(), "id", "left_anti")
+    fresh = unique_ticks(second_valid).join(first_valid.select("id").distinct(), "id", "left_anti")
     return (fresh.where(F.col("event_time") < watermark)
             .select("id", "symbol", "event_time", F.window("event_time", width).start.alias("window_start")))
 
