@@ -144,3 +144,10 @@ def test_texts_match_python_formatting(spark):
     frame_r = [(row["x"], row["r"]) for row in got]
     import numpy as np
     assert all(r == float(np.round(x * 100) / 100) for x, r in frame_r)
+
+
+def test_history_of_all_symbols_is_ordered(edge_ticks):
+    rows = [(r["symbol"], r["event_time"], r["id"])
+            for r in analytics.price_history_all(edge_ticks, AS_OF, 10).collect()]
+    assert rows == sorted(rows)
+    assert {r[2] for r in rows} == {2, 3, 4, 5, 6, 7, 8, 10}

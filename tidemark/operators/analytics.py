@@ -58,6 +58,19 @@ def price_history(ticks: DataFrame, symbol: str, as_of: Instant = None,
             .orderBy("event_time", "id"))
 
 
+def price_history_all(ticks: DataFrame, as_of: Instant = None,
+                      minutes: int = DEFAULT_LOOKBACK_MINUTES) -> DataFrame:
+    """Every symbol's ticks in the look-back, for a grid of charts, in one pass.
+
+    Ordered by symbol, then event_time, then id; the global sort is
+    range-partitioned, so a symbol with a large share of the ticks is spread
+    over several tasks.
+    """
+    return (lookback_filter(ticks, as_of, minutes)
+            .select("symbol", "id", "event_time", "price")
+            .orderBy("symbol", "event_time", "id"))
+
+
 def _order_key() -> Column:
     """Order of ticks within a symbol: event_time, then id (one fixed-width key)."""
     return tick_order("event_time", "id")
@@ -262,6 +275,12 @@ WHERE symbol = '{symbol}' AND event_time > TIMESTAMPTZ '{as_of}+00' - INTERVAL (
 ORDER BY event_time, id
 """
 
+PRICE_HISTORY_ALL_SQL = """
+SELECT symbol, id, event_time, price FROM price_ticks
+WHERE event_time > TIMESTAMPTZ '{as_of}+00' - INTERVAL ({minutes}) MINUTE
+ORDER BY symbol, event_time, id
+"""
+
 LATEST_PRICE_SQL = """
 SELECT DISTINCT ON (symbol) symbol, price, event_time, id
 FROM price_ticks ORDER BY symbol, event_time DESC, id DESC

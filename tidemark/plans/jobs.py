@@ -63,6 +63,11 @@ def price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.price_history(_ticks(spark, data_dir), REPORT_SYMBOL, REPORT_AS_OF, REPORT_MINUTES)
 
 
+def price_history_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's ticks in the look-back, ordered for a chart grid."""
+    return analytics.price_history_all(_ticks(spark, data_dir), REPORT_AS_OF, REPORT_MINUTES)
+
+
 def latest_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest tick of every symbol."""
     return analytics.latest_price(_ticks(spark, data_dir))
