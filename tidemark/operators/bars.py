@@ -85,19 +85,20 @@ def bar_detail(bars: DataFrame, n: int = RECENT_BARS) -> DataFrame:
         round_half_even("max_price").alias("max_price"), "n_ticks")
 
 
-def missing_bars(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+def missing_bars(candidates: DataFrame, stored: DataFrame, candidates_unique: bool = False) -> DataFrame:
     """Candidate bars whose ``(symbol, window_start)`` is not stored yet (one per key).
 
     Appending the result keeps the key unique; running again after the append
-    gives nothing.
+    gives nothing. ``candidates_unique`` skips collapsing candidates by key,
+    for bars fresh from :func:`tumbling_bars`, which has one row per key.
     """
-    fresh = candidates.dropDuplicates(BAR_KEY)
+    fresh = candidates if candidates_unique else candidates.dropDuplicates(BAR_KEY)
     return fresh.join(stored.select(*BAR_KEY), BAR_KEY, "left_anti").select(*BAR_COLUMNS)
 
 
-def backfill_bars(stored: DataFrame, computed: DataFrame) -> DataFrame:
+def backfill_bars(stored: DataFrame, computed: DataFrame, computed_unique: bool = False) -> DataFrame:
     """The bar table after adding computed bars for keys it lacks; stored rows always win."""
-    return stored.select(*BAR_COLUMNS).unionByName(missing_bars(computed, stored))
+    return stored.select(*BAR_COLUMNS).unionByName(missing_bars(computed, stored, computed_unique))
 
 
 def _same(a: Column, b: Column) -> Column:

@@ -175,7 +175,8 @@ def bar_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table completed with bars recomputed from stored ticks."""
-    return bars.backfill_bars(_bars(spark, data_dir), bars.tumbling_bars(_ticks(spark, data_dir)))
+    return bars.backfill_bars(_bars(spark, data_dir), bars.tumbling_bars(_ticks(spark, data_dir)),
+                              computed_unique=True)
 
 
 def bar_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +188,7 @@ def bar_replay_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars rebuilt from the topic that the bar table does not hold yet."""
     valid, _ = records.split_ticks(records.unique_records(_records(spark, data_dir)))
     rebuilt = bars.tumbling_bars(valid)
-    return bars.missing_bars(rebuilt, _bars(spark, data_dir))
+    return bars.missing_bars(rebuilt, _bars(spark, data_dir), candidates_unique=True)
 
 
 # --- topic records and stored ticks ----------------------------------------
