@@ -59,3 +59,13 @@ def test_store_delays_against_exact_figures(spark, sf001):
         assert (r["max_delay_s"] is None and mx is None) or abs(r["max_delay_s"] - mx) < 1e-6
         if p50 is not None and stored > 20:
             assert abs(r["p50_delay_s"] - p50) <= max(0.05 * abs(p50), 0.5)
+
+
+def test_jobs_without_reference_sql_run_on_odd_rows(spark, odd_dir):
+    """Repeated rows, nulls and repeated keys: every batch job without reference SQL still runs."""
+    from tidemark.plans import jobs
+    for job in (jobs.tick_decode_job, jobs.tick_clean_job, jobs.tick_rejects_job, jobs.tick_encode_job,
+                jobs.quote_poll_ingest_job, jobs.bar_replay_dedup_job, jobs.store_delay_report_job):
+        assert job(spark, odd_dir).count() >= 0
+    valid, rejects = jobs.records.split_ticks(read_table(spark, odd_dir, "price_records"))
+    assert valid.count() + rejects.count() == read_table(spark, odd_dir, "price_records").count()
