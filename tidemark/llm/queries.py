@@ -6,9 +6,15 @@ operators behind them return the texts, spans and files themselves.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.language_id import identify_languages, train_filter
+from tidemark.llm.packing import pack_sequences, token_pieces
+from tidemark.llm.secret_scan import KINDS, scan_secrets
+from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.llm.substring_dedup import remove_repeated_passages
 
 
@@ -21,3 +27,37 @@ def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = remove_repeated_passages(_documents(spark, data_dir), window=35, single_spaces=True)
     return kept.select("doc_id", "n_words", "n_removed",
                        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"), "removed_spans")
+
+
+def language_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language; a quarter of the documents is held out from learning."""
+    docs = _documents(spark, data_dir, "lang").withColumn("part", F.crc32(F.col("doc_id").cast("string")) % 4)
+    model = train_filter(docs.where("part <> 2"))
+    return (identify_languages(docs.select("doc_id", "text", "part"), model)
+            .select("doc_id", (F.col("part") == 2).alias("held_out"), "lang_pred", "score", "evidence"))
+
+
+def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups by SimHash of 3-word shingles, linked within 2 bits."""
+    return near_duplicate_groups(_documents(spark, data_dir), shingle=3, distance=2)
+
+
+def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of credentials in every document, with counts of the fixed patterns."""
+    found = scan_secrets(_documents(spark, data_dir)).select("doc_id", "findings")
+
+    def listed(findings):
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end)), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("findings", lambda f: f.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base = F.filter("findings", lambda f: f.kind != "literal")
+    return found.select("doc_id", *map(count, KINDS[:3]), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("findings")).alias("spans"))
+
+
+def packing_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens."""
+    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    return pack_sequences(token_pieces(_documents(spark, data_dir), path), 1024)

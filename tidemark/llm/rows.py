@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import run_folder
+
 
 def quoted(name: str):
     """A column reference that survives dots and other odd characters in a name."""
@@ -45,3 +47,10 @@ def restored(frame: DataFrame, docs: DataFrame, text_col: str, added: list[str],
         elif name not in added:
             columns.append(F.col("row").getField(name).alias(name))
     return frame.select(*columns, *[F.col(c) for c in added])
+
+
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """Write a frame to the shared folder and read it back, which ends its lineage."""
+    path = run_folder(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
