@@ -61,7 +61,8 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", window: in
     all copies of a passage go. A null text stays null and has no words; texts shorter
     than a window keep all their words.
 
-    Text is shuffled once; keys travel packed (see :mod:`keyed_groups`). The comparison
+    Text is shuffled once: all three steps group the same exchange, columns and all, so
+    Spark reuses it. Keys travel packed (see :mod:`keyed_groups`). The comparison
     is by 64-bit hashes of word sequences within a bucket of the key space.
     """
     block = (window + 1) // 2
@@ -70,7 +71,6 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", window: in
     chunks = (carried(docs, text_col)
               .withColumn("chunk", F.pmod(F.xxhash64("row", "text"), F.lit(size.chunks)))
               .repartition(partitions, "chunk"))
-    texts = chunks.select("chunk", "text")
 
     def probes(table: pa.Table) -> pa.Table:
         words = split_words(table["text"])
@@ -112,9 +112,9 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", window: in
                          "n_words": pa.array(np.diff(words.first), pa.int64()), "n_removed": pa.array(removed, pa.int64()),
                          "removed_spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))})
 
-    requests = texts.groupBy("chunk").applyInArrow(probes, kg.REQUEST)
+    requests = chunks.groupBy("chunk").applyInArrow(probes, kg.REQUEST)
     hits = kg.answers(requests, probed_blocks, np.uint32)
-    candidates = texts.groupBy("chunk").cogroup(hits.groupBy("chunk")).applyInArrow(windows, kg.REQUEST)
+    candidates = chunks.groupBy("chunk").cogroup(hits.groupBy("chunk")).applyInArrow(windows, kg.REQUEST)
     repeats = kg.answers(candidates, repeated_or_marked)
     result = (chunks.groupBy("chunk").cogroup(repeats.groupBy("chunk"))
               .applyInArrow(cleaned, with_results(chunks.schema, RESULTS)))
