@@ -24,7 +24,7 @@ def whole(path, text):
 
 def test_word_by_word_ids_equal_whole_text_ids(tokenizer):
     rng = random.Random(4)
-    bits = ["a", "Word", " ", "  ", "\n", " \n ", " ", "　", "é", "'s", "12", "!?", "<|endoftext|>", "\t", "漢字", "\x1c", "​"]
+    bits = ["a", "Word", " ", "  ", "\n", " \n ", " ", "　", "é", "'s", "12", "!?", "<|endoftext|>", "\t", "漢字", "\x1c", "​", " naïve,", " Straße.", " the", " ÷x", " ªº"]
     texts = ["".join(rng.choices(bits, k=rng.randrange(25))) for _ in range(3000)]
     got = [np.frombuffer(b, "<u4").tolist() for b in WordEncoder.of(tokenizer).encode(texts)]
     assert got == [whole(tokenizer, t) for t in texts]

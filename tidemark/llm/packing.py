@@ -8,7 +8,9 @@ round, until one group is left or a round no longer saves bins.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,14 @@ GROUP_BINS = 20_000
 PIECES = "piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
+# A word of Latin letters, perhaps with a full stop or comma, is one or two units of the
+# tokenizer's splitting and can go straight to its merges.
+_LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,]?)").fullmatch
+# The tokenizer's printable stand-ins: other bytes count up from code point 256.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_STAND_IN = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
+
+
 class WordEncoder:
     """Encode texts with a byte-level BPE tokenizer file, word by word.
 
@@ -64,6 +74,19 @@ class WordEncoder:
             return joined
         return out
 
+    def _latin(self, known: dict[str, bytes], words: set[str]) -> None:
+        """Encode plain words that follow a space."""
+        merge = self.tokenizer.model.tokenize
+        marks = {m: array("I", self.tokenizer.encode(m, add_special_tokens=False).ids).tobytes() for m in ".,"} | {"": b""}
+        for text in words:
+            if found := _LATIN_WORD(text):
+                word, mark = found.groups()
+                ids = known.get(word)
+                if ids is None:
+                    shown = (" " + word).encode().decode("latin-1").translate(_STAND_IN)
+                    ids = known[word] = array("I", [t.id for t in merge(shown)]).tobytes()
+                known[text] = ids + marks[mark]
+
     def _store(self, known: dict[str, bytes], words: set[str], prefix: str) -> None:
         words = sorted(words)
         for low in range(0, len(words), 10_000):
@@ -71,6 +94,25 @@ class WordEncoder:
             encoded = self.tokenizer.encode_batch_fast([prefix + w for w in part], add_special_tokens=False)
             known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
 
+    def words(self, wanted: set[str]) -> dict[str, bytes]:
+        """Ids of words as they stand after a space."""
+        if len(self.spaced) > STORED_WORDS:
+            self.spaced.clear()
+        self._latin(self.spaced, wanted - self.spaced.keys())
+        self._store(self.spaced, wanted - self.spaced.keys(), " ")
+        return self.spaced
+
+    def boundary(self) -> int:
+        """The id that separates texts, the last of the vocabulary."""
+        return self.tokenizer.get_vocab_size() - 1
+
+    def starts(self) -> np.ndarray:
+        """Which ids can follow a complete word: those that begin with a space, and the boundary."""
+        out = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        out[[i for t, i in self.tokenizer.get_vocab().items() if t.startswith(chr(_STAND_IN[32]))]] = True
+        out[self.boundary()] = True
+        return out
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [self.parts(t) for t in texts]
@@ -80,6 +122,7 @@ class WordEncoder:
         new: set[str] = set()
         for p in split:
             new.update(p[1:])
+        self._latin(self.spaced, new - self.spaced.keys())
         self._store(self.spaced, new - self.spaced.keys(), " ")
         get = self.spaced.__getitem__
         return [self.first[p[0]] + b"".join(map(get, p[1:])) for p in split]

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.language_id import identify_languages, train_filter
+from tidemark.llm.lm_scoring import score_texts
 from tidemark.llm.packing import pack_sequences, token_pieces
 from tidemark.llm.secret_scan import KINDS, scan_secrets
 from tidemark.llm.simhash import near_duplicate_groups
+from tidemark.llm.span_hashes import compare_with_edited
 from tidemark.llm.substring_dedup import remove_repeated_passages
+from tidemark.llm.topk import top_inner_products
+from tidemark.llm.warc import archive_captures
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -61,3 +65,28 @@ def packing_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """Pack all documents into sequences of 1,024 tokens."""
     path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     return pack_sequences(token_pieces(_documents(spark, data_dir), path), 1024)
+
+
+def archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page as a WARC record and list what the archives hold."""
+    index = archive_captures(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "archive", "position")
+
+
+def fingerprints_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and a copy whose second half comes from the next document."""
+    return compare_with_edited(_documents(spark, data_dir))
+
+
+def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all others."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding")
+    return top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), k=20, scale=64)
+
+
+def language_model_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Score every document; a seventh of the documents is held out from learning."""
+    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    docs = _documents(spark, data_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+    return (score_texts(docs, docs.where("not held_out"), path)
+            .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
