@@ -24,11 +24,16 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class AttentionModel:
-    """Weights by name; ``components`` holds log weights of each component's ids."""
+    """Weights by name; ``components`` holds log weights of each component's ids.
+
+    A ``smoothing`` share of every component follows ``common``, how often the whole corpus
+    uses each id, so ids that training saw rarely keep a fair probability.
+    """
 
     weights: dict[str, np.ndarray]
     starts: np.ndarray
-    floor: float = 1e-3
+    common: np.ndarray
+    smoothing: float = 0.1
 
     @classmethod
     def fresh(cls, starts: np.ndarray, counts: np.ndarray, width: int = 16, components: int = 24, seed: int = 1) -> AttentionModel:
@@ -36,14 +41,14 @@ class AttentionModel:
         rng = np.random.default_rng(seed)
         size = len(starts)
         draw = lambda *shape: (rng.standard_normal(shape) / np.sqrt(width)).astype(np.float32)
-        common = np.log(counts + 0.1).astype(np.float32)
+        common = ((counts + 0.5) / (counts + 0.5).sum()).astype(np.float32)
         return cls({"embed": draw(size, width), "place": draw(WINDOW, width), "query": draw(width, width), "key": draw(width, width),
                     "value": draw(width, width), "out": draw(width, components),
-                    "components": common + 0.5 * rng.standard_normal((components, size)).astype(np.float32)}, starts)
+                    "components": np.log(common) + 0.5 * rng.standard_normal((components, size)).astype(np.float32)}, starts, common)
 
     def mixtures(self) -> np.ndarray:
         """Each component's probability of every id, one row per id."""
-        return np.ascontiguousarray(((1 - self.floor) * softmax(self.weights["components"]) + self.floor / len(self.starts)).T)
+        return np.ascontiguousarray(((1 - self.smoothing) * softmax(self.weights["components"]) + self.smoothing * self.common).T)
 
     def forward(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """Component shares after each id of a batch of windows; each place attends to itself and those before."""
