@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.byte_bpe import decode, encode
 from tidemark.llm.language_id import identify_languages, train_filter
 from tidemark.llm.lm_scoring import score_texts
 from tidemark.llm.packing import pack_sequences, token_pieces
@@ -90,3 +91,11 @@ def language_model_job(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     docs = _documents(spark, data_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
     return (score_texts(docs, docs.where("not held_out"), path)
             .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def byte_bpe_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with a multilingual byte-level vocabulary and decode it again."""
+    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
+    return encode(_documents(spark, data_dir), path).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decode(F.col("ids"), path), 256).alias("decoded_sha256"))
