@@ -108,7 +108,7 @@ def test_watermark_trace(spark):
     assert bars["2024-01-01 00:00:00"] == (20.0, 10.0, 30.0, 3)
     assert bars["2024-01-01 00:01:00"][1:] == (40.0, 70.0, 3)
     assert "2024-01-01 00:02:00" not in bars
-    assert watermark_drops(query) >= 0
+    assert watermark_drops(query) == 0
 
 
 def test_drop_count_is_reported(spark):
@@ -168,8 +168,28 @@ def test_job_ends_when_any_query_ends(spark, sf0001):
     queries = pipeline.start(folder_records(spark, sf0001, "price_records.parquet"))
     for q in queries:
         q.processAllAvailable()
-    spark.streams.resetTerminated()
     queries[2].stop()
     run_until_any_ends(spark, queries)
     assert not any(q.isActive for q in queries)
     assert pipeline.tick_table.read(spark).count() > 0
+
+
+def test_streams_read_a_folder_of_part_files(spark, sf0001):
+    root = run_folder(spark, "part-files")
+    read_table(spark, sf0001, "price_records").repartition(3).write.parquet(f"{root}/price_records.parquet")
+    pipeline = IngestPipeline.under(f"{root}/sinks", processed_at="2026-05-18 00:00:00")
+    pipeline.drain(folder_records(spark, root, "price_records.parquet"), sinks=("ticks",))
+    valid, rejects = ops.split_ticks(read_table(spark, sf0001, "price_records"))
+    assert pipeline.tick_table.read(spark).count() == valid.select("id").distinct().count() > 0
+    assert pipeline.stored_rejects(spark).count() == rejects.select("id").distinct().count() > 0
+
+
+def test_tick_on_the_watermark_counts(spark):
+    root = run_folder(spark, "boundary")
+    pipeline = IngestPipeline.under(root)
+    stream = folder_records(spark, f"{root}/landing/*", "*.parquet")
+    for i, points in enumerate([[(0, 1), (60000, 2)], [(30000, 5)], [(200000, 9)]]):
+        trace_records(spark, points, 10 * i).write.parquet(f"{root}/landing/file-{i}")
+        pipeline.drain(stream, sinks=("bars",))
+    bars = {str(r["window_start"]): r["n_ticks"] for r in pipeline.bar_table.read(spark).collect()}
+    assert bars["2024-01-01 00:00:00"] == 2

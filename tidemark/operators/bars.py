@@ -122,7 +122,8 @@ def reconcile_bars(stored: DataFrame, computed: DataFrame, rel_tol: float = 1e-9
                         F.lit(True).alias("_in_computed"))
     joined = s.join(c, BAR_KEY, "full_outer")
     sa, ca = F.col("s_avg_price"), F.col("c_avg_price")
-    avg_close = _same(sa, ca) | (F.abs(sa - ca) <= F.lit(rel_tol) * F.greatest(F.abs(sa), F.abs(ca)))
+    finite = (F.abs(sa) < float("inf")) & (F.abs(ca) < float("inf"))  # NaN counts as larger
+    avg_close = _same(sa, ca) | (finite & (F.abs(sa - ca) <= F.lit(rel_tol) * F.greatest(F.abs(sa), F.abs(ca))))
     differs = ~(_same(F.col("s_n_ticks"), F.col("c_n_ticks"))
                 & _same(F.col("s_min_price"), F.col("c_min_price"))
                 & _same(F.col("s_max_price"), F.col("c_max_price"))
@@ -189,7 +190,7 @@ j AS (
          s.n_ticks IS NOT DISTINCT FROM c.n_ticks AND s.min_price IS NOT DISTINCT FROM c.min_price
          AND s.max_price IS NOT DISTINCT FROM c.max_price
          AND coalesce(s.avg_price IS NOT DISTINCT FROM c.avg_price
-                      OR abs(s.avg_price - c.avg_price)
+                      OR isfinite(s.avg_price) AND isfinite(c.avg_price) AND abs(s.avg_price - c.avg_price)
                          <= 1e-9 * greatest(abs(s.avg_price), abs(c.avg_price)), false) AS same
   FROM minute_bars s FULL OUTER JOIN c ON s.symbol = c.symbol AND s.window_start = c.window_start)
 SELECT symbol, window_start,

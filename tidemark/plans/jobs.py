@@ -336,13 +336,14 @@ def batch_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jdbc_tick_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid ticks appended to a keyed tick table in batch; returns the table.
+    """Valid ticks appended to a keyed tick table in batch, then once more as a replay; returns the table.
 
     The table here is Parquet-backed; :class:`tidemark.sinks.keyed.JdbcTable`
     takes its place for a relational database with the same append.
     """
     pipeline = _pipeline(spark, "tick-table")
-    write_tick_batch(_records(spark, data_dir), pipeline.tick_table, None, LOAD_INSTANT)
+    for _ in range(2):
+        write_tick_batch(_records(spark, data_dir), pipeline.tick_table, None, LOAD_INSTANT)
     return pipeline.tick_table.read(spark)
 
 

@@ -142,7 +142,10 @@ def stream_bars(records: DataFrame, width: str = BAR_WIDTH, delay: str = WATERMA
     ``delay``. Redelivered copies are dropped while their id is within the
     watermark; ticks behind the watermark are left out of bars only.
     """
+    # A tick exactly on the watermark is not late, but deduplication drops it. Event times are
+    # whole milliseconds, so the added part of one moves no tick to another window.
     valid = (checked_ticks(records).where(F.col("reject_reason").isNull()).select(*TICK_COLUMNS)
+             .withColumn("event_time", F.col("event_time") + F.expr("INTERVAL 999 MICROSECONDS"))
              .withWatermark("event_time", delay)
              .dropDuplicatesWithinWatermark(["id"]))
     return tumbling_bars(valid, width)

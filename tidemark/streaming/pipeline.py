@@ -10,6 +10,7 @@ together from their checkpoints).
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -51,13 +52,23 @@ class IngestPipeline:
     checkpoint_root: str
     processed_at: object = None
     counts: SinkCounts = field(default_factory=SinkCounts)
+    # The lake query's rejects. Two queries must not append to one folder at the same time.
+    lake_reject_table: ParquetTable | JdbcTable | None = None
 
     @classmethod
     def under(cls, root: str, processed_at=None) -> "IngestPipeline":
         """A deployment whose tables, lake and checkpoints all live under ``root``."""
         return cls(tick_table=tick_table_at(f"{root}/ticks"), bar_table=bar_table_at(f"{root}/bars"),
                    lake_path=f"{root}/lake", reject_table=reject_table_at(f"{root}/rejects"),
-                   checkpoint_root=f"{root}/checkpoints", processed_at=processed_at)
+                   checkpoint_root=f"{root}/checkpoints", processed_at=processed_at,
+                   lake_reject_table=reject_table_at(f"{root}/lake-rejects"))
+
+    def stored_rejects(self, spark: SparkSession) -> DataFrame:
+        """Rejects of the tick and lake queries, each record once."""
+        tables = [t.read(spark) for t in (self.reject_table, self.lake_reject_table) if t is not None]
+        if not tables:
+            return spark.createDataFrame([], REJECT_SCHEMA)
+        return reduce(DataFrame.unionByName, tables).dropDuplicates(["id"])
 
     def start(self, records: DataFrame, drain: bool = False,
               sinks: tuple[str, ...] = ("ticks", "bars", "lake")) -> list[StreamingQuery]:
@@ -71,7 +82,7 @@ class IngestPipeline:
             queries.append(start_bar_ingest(records, self.bar_table, f"{self.checkpoint_root}/bars",
                                             DRAIN if drain else BAR_TRIGGER, self.counts))
         if "lake" in sinks:
-            queries.append(start_lake_ingest(records, self.lake_path, self.reject_table,
+            queries.append(start_lake_ingest(records, self.lake_path, self.lake_reject_table,
                                              f"{self.checkpoint_root}/lake",
                                              DRAIN if drain else LAKE_TRIGGER, self.counts))
         return queries
@@ -84,8 +95,12 @@ class IngestPipeline:
         counts as ``rows_dropped_by_watermark``.
         """
         queries = self.start(records, drain=True, sinks=sinks)
-        for q in queries:
-            q.awaitTermination()
+        try:
+            for q in queries:
+                q.awaitTermination()
+        finally:
+            for q in queries:
+                q.stop()
         for q in queries:
             if q.exception() is not None:
                 raise RuntimeError(f"ingest query failed: {q.exception()}")
@@ -96,9 +111,13 @@ class IngestPipeline:
 
 
 def run_until_any_ends(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Block until one query ends, then stop the others; re-raise a failure."""
+    """Block until one of these queries ends, then stop the others; re-raise a failure.
+
+    Only the given queries count, whatever else has ended in the session.
+    """
     try:
-        spark.streams.awaitAnyTermination()
+        while queries and all(q.isActive for q in queries):
+            queries[0].awaitTermination(1)
     finally:
         for q in queries:
             if q.isActive:
