@@ -6,18 +6,33 @@ import random
 import pytest
 import tiktoken
 
-from tidemark.llm.byte_bpe import SPLIT, decode, encode, read_ranks
+from tidemark.llm.byte_bpe import decode, encode, read_ranks
 
+#: The splitting that the vocabulary was published with.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-def test_ids_and_round_trip(spark):
+
+@pytest.fixture(scope="module")
+def path():
     folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
-    path = f"{folder}/byte_bpe_multi_50k.tiktoken"
-    library = tiktoken.Encoding("own", pat_str=SPLIT.removeprefix("(?U)"), mergeable_ranks=read_ranks(path), special_tokens={})
+    return f"{folder}/byte_bpe_multi_50k.tiktoken"
+
+
+def test_ids_and_round_trip(spark, path):
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
     rng = random.Random(1)
-    bits = ["the", "Word", " ", "  ", "\n", " ", "é", "'s", "12", "!?", "\t", "漢字", "😀", "ungen", "thtion", " ", "x" * 30]
+    bits = ["the", "Word", " ", "  ", "\n", " ", "é", "'s", "12", "!?", "\t", "漢字", "😀", "ungen", "thtion", " ", "x" * 30, "\x1c", "\u200b"]
     texts = [None, "", "aaaaaaa"] + ["".join(rng.choices(bits, k=rng.randrange(25))) for _ in range(150)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     for row in (encoded := encode(docs, path, frequent=20)).select("doc_id", "ids", decode(encoded.ids, path).alias("back")).collect():
         text = texts[row.doc_id] or ""
         assert row.ids == library.encode_ordinary(text)
         assert bytes(row.back).decode() == text
+
+
+def test_repeated_rows_clashing_columns_and_no_rows(spark, path):
+    docs = spark.createDataFrame([(None, "a b", 1), (None, "a b", 1), (2, None, None)], "known long, text string, word int")
+    rows = encode(docs, path, frequent=0).collect()
+    assert sorted((r.known is None, r.word, len(r.ids)) for r in rows if r.ids) == [(True, 1, 2)] * 2 and len(rows) == 3
+    assert encode(docs.limit(0), path).columns == ["known", "word", "ids"]
+    assert encode(docs.limit(0), path).collect() == []

@@ -1,9 +1,9 @@
-"""Byte-level BPE encoding and decoding with Spark's own functions.
+"""Byte-level BPE encoding and decoding.
 
-A word is an array of its bytes. A fold merges, step by step, the neighbouring pair with
-the lowest rank, looked up in a literal rank map, until no pair has one. Frequent distinct
-words are folded once and looked up; all others are folded where they stand. Decoding
-concatenates the binary piece of each id.
+A word is an array of its bytes. A fold in Spark's higher-order functions merges, step by
+step, the neighbouring pair with the lowest rank, looked up in a literal rank map, until no
+pair has one. Frequent distinct words are folded once and looked up in every text; the
+others are folded once per text. Decoding concatenates the binary piece of each id.
 """
 
 from __future__ import annotations
@@ -11,14 +11,21 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import written
+from tidemark.llm.rows import carried, restored, with_results, written
 
 #: The tokenizer's splitting into words; white space as Unicode has it.
-SPLIT = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -27,56 +34,135 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
-class LiteralMap:
-    """A map in the query plan, split into small maps by checksum so that a lookup reads few entries."""
-
-    def __init__(self, entries: dict[str, object], kind: str):
-        self.parts = max(len(entries), 1)
-        parts: list[dict] = [{} for _ in range(self.parts)]
-        for key, value in entries.items():
-            parts[zlib.crc32(key.encode()) % self.parts][key] = value
-        self.column = F.from_json(F.lit(json.dumps(parts, separators=(",", ":"))), f"array<map<string,{kind}>>")
-
-    def get(self, key: Column) -> Column:
-        """The value of a string key, or null."""
-        return F.try_element_at(F.get(self.column, F.crc32(key) % self.parts), key)
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def merge_ranked(word: Column, ranks: LiteralMap) -> Column:
-    """The ids of one word, as an array. Bytes are pairs of hexadecimal digits throughout."""
-    digits = F.hex(F.encode(word, "UTF-8"))
-    parts = F.transform(F.sequence(F.lit(1), F.octet_length(word)), lambda i: F.substring(digits, i * 2 - 1, F.lit(2)))
+class LiteralRanks:
+    """The rank map in the query plan, split into small maps by checksum so that a lookup reads few entries."""
 
-    def merged(state: Column, pairs: Column) -> Column:
-        least = F.array_min(pairs)
-        at = F.array_position(pairs, least).cast("int")
-        joined = F.concat(F.slice(state.parts, F.lit(1), at - 1), F.array(F.concat(F.get(state.parts, at - 1), F.get(state.parts, at))),
-                          F.slice(state.parts, at + 2, F.size(state.parts)))
-        return F.when(least.isNull(), F.struct(state.parts.alias("parts"), F.lit(True).alias("done"))).otherwise(
-            F.struct(joined.alias("parts"), (F.size(joined) < 2).alias("done")))
+    def __init__(self, path: str):
+        ranks = read_ranks(path)
+        self.parts = max(len(ranks), 1)
+        parts: list[dict[str, int]] = [{} for _ in range(self.parts)]
+        for piece, rank in ranks.items():
+            digits = piece.hex().upper()
+            parts[zlib.crc32(digits.encode()) % self.parts][digits] = rank
+        self.column = F.from_json(F.lit(json.dumps(parts, separators=(",", ":"))), "array<map<string,int>>")
 
-    def step(state: Column, _: Column) -> Column:
-        pairs = F.transform(F.slice(state.parts, F.lit(2), F.size(state.parts)), lambda right, i: ranks.get(F.concat(F.get(state.parts, i), right)))
-        return F.when(state.done, state).otherwise(F.get(F.transform(F.array(pairs), lambda p: merged(state, p)), F.lit(0)))
+    def merge(self, words: Column) -> Column:
+        """The ids of each word in an array of words."""
+        def merge_all(table: Column) -> Column:
+            def rank(piece: Column) -> Column:
+                return bound(piece, lambda p: F.try_element_at(F.get(table, F.crc32(p) % self.parts), p))
+            return F.transform(words, lambda word: merge_ranked(word, rank))
+        return bound(self.column, merge_all)
 
-    start = F.struct(parts.alias("parts"), (F.size(parts) < 2).alias("done"))
-    folded = F.aggregate(parts, start, step, lambda state: F.transform(state.parts, ranks.get))
-    whole = ranks.get(digits)
-    return F.when(whole.isNotNull(), F.array(whole)).otherwise(folded)
 
+def merge_ranked(word: Column, rank: Callable[[Column], Column]) -> Column:
+    """The ids of one word, as an array. Bytes are pairs of hexadecimal digits throughout.
 
-def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", frequent: int = 1 << 16) -> DataFrame:
-    """Add ``ids``, the token ids of every text, without special tokens; null counts as empty.
+    The state holds the parts so far and the rank of each neighbouring pair; a merge ranks
+    only the two pairs that it creates.
+    """
+    def merged(state: Column, at: Column) -> Column:
+        def replaced(joined: Column) -> Column:
+            parts = F.concat(F.slice(state.parts, F.lit(1), at - 1), F.array(joined), F.slice(state.parts, at + 2, F.size(state.parts)))
+            left = F.slice(F.array(rank(F.concat(F.get(state.parts, at - 2), joined))), F.lit(1), F.least(at - 1, F.lit(1)))
+            right = F.slice(F.array(rank(F.concat(joined, F.get(state.parts, at + 1)))), F.lit(1), F.least(F.size(state.pairs) - at, F.lit(1)))
+            pairs = F.concat(F.slice(state.pairs, F.lit(1), F.greatest(at - 2, F.lit(0))), left, right,
+                             F.slice(state.pairs, at + 2, F.size(state.parts)))
+            return F.struct(parts.alias("parts"), pairs.alias("pairs"))
+        return bound(F.concat(F.get(state.parts, at - 1), F.get(state.parts, at)), replaced)
 
-    ``frequent`` words, counted over all texts, are encoded beforehand; their number bounds
-    what the plan carries and changes no result.
+    def step(state: Column, _: Column) -> Column:
+        return bound(F.array_position(state.pairs, F.array_min(state.pairs)).cast("int"),
+                     lambda at: F.when(at.isNull(), state).otherwise(merged(state, at)))
+
+    def fold(parts: Column) -> Column:
+        pairs = F.transform(F.slice(parts, F.lit(2), F.size(parts)), lambda right, i: rank(F.concat(F.get(parts, i), right)))
+        return F.aggregate(parts, F.struct(parts.alias("parts"), pairs.alias("pairs")), step, lambda state: F.transform(state.parts, rank))
+
+    def encoded(digits: Column) -> Column:
+        split = F.transform(F.sequence(F.lit(1), F.length(digits) - 1, F.lit(2)), lambda i: F.substring(digits, i, F.lit(2)))
+        return bound(rank(digits), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(bound(split, fold)))
+
+    return bound(F.hex(F.encode(word, "UTF-8")), encoded)
+
+
+def frequent_words(texts: DataFrame, most: int) -> DataFrame:
+    """Distinct words of all texts from the lowest frequency on that leaves at most ``most`` of them."""
+    def count(batches):
+        find = regex.compile(SPLIT).findall
+        for batch in batches:
+            for low in range(0, len(batch), 1000):
+                words = pa.array(chain.from_iterable(map(find, batch["text"].slice(low, 1000).drop_null().to_pylist())), pa.string())
+                seen = words.value_counts()
+                yield pa.RecordBatch.from_arrays([seen.field("values"), seen.field("counts")], ["word", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = written(counted.withColumn("level", F.floor(F.log2("n") * 8)), "words")
+    total, lowest = 0, None
+    for level, words in counted.groupBy("level").count().orderBy(F.desc("level")).collect():
+        total += words
+        if total > most:
+            break
+        lowest = level
+    return counted.where(F.col("level") >= F.lit(lowest)).select("word")
+
+
+@dataclass
+class EncodedWords:
+    """A table of ``word`` and ``ids``; a Python worker indexes it once for all its tasks."""
+
+    table: pa.Table
+
+    @cached_property
+    def ids(self) -> dict[str, bytes]:
+        """Little-endian 32-bit ids by word."""
+        out: dict[str, bytes] = {}
+        for batch in self.table.to_batches():
+            ids = batch["ids"]
+            ends = 4 * (np.asarray(ids.offsets) - ids.offsets[0].as_py())
+            flat = np.asarray(ids.flatten(), "<i4").tobytes()
+            out.update((w, flat[a:b]) for w, a, b in zip(batch["word"].to_pylist(), ends[:-1].tolist(), ends[1:].tolist()))
+        return out
+
+
+def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", frequent: int = 1 << 20) -> DataFrame:
+    """Replace the text column by ``ids``, the token ids of every text, without special tokens.
+
+    Null counts as empty. At most ``frequent`` words, counted over all texts, are encoded
+    beforehand and sent to every task; their number bounds memory and changes no result.
     """
-    ranks = LiteralMap({piece.hex().upper(): rank for piece, rank in read_ranks(ranks_path).items()}, "int")
-    words = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(SPLIT), F.lit(0))
-    common = docs.select(F.explode(words).alias("word")).groupBy("word").count().orderBy(F.desc("count"), "word").limit(frequent)
-    known = written(written(common, "frequent-words").select("word", merge_ranked(F.col("word"), ranks).alias("ids")), "encoded-words")
-    encoded = LiteralMap({r.word: list(r.ids) for r in known.collect()}, "array<int>")
-    return docs.withColumn("ids", F.flatten(F.transform(words, lambda w: F.coalesce(encoded.get(w), merge_ranked(w, ranks)))))
+    ranks = LiteralRanks(ranks_path)
+    rows = carried(docs, text_col)
+    common = frequent_words(rows, frequent).select("word", F.get(ranks.merge(F.array("word")), F.lit(0)).alias("ids"))
+    sent = docs.sparkSession.sparkContext.broadcast(EncodedWords(written(common, "encoded-words").toArrow()))
+
+    def look_up(batches):
+        """Known words become their ids; the k-th distinct other word of a text becomes -k."""
+        stored, find = sent.value.ids, regex.compile(SPLIT).findall
+        for batch in batches:
+            for low in range(0, len(batch), 200):
+                part = batch.slice(low, 200)
+                found, others = [], []
+                for text in part["text"].to_pylist():
+                    words = find(text or "")
+                    new = [w for w in dict.fromkeys(words) if w not in stored]
+                    own = {w: np.array(-k, "<i4").tobytes() for k, w in enumerate(new, 1)}
+                    found.append(b"".join([stored.get(w) or own[w] for w in words]))
+                    others.append(new)
+                ends = np.cumsum([0, *(len(f) // 4 for f in found)])
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+                yield pa.RecordBatch.from_arrays([part["row"], ids, pa.array(others, pa.list_(pa.string()))], ["row", "known", "others"])
+
+    result = rows.mapInArrow(look_up, with_results(rows.schema, "known array<int>, others array<string>"))
+    filled = bound(ranks.merge(F.col("others")), lambda folded: F.flatten(F.transform(
+        "known", lambda i: F.when(i < 0, F.get(folded, -i - 1)).otherwise(F.array(i)))))
+    ids = F.when(F.size("others") == 0, F.col("known")).otherwise(filled)
+    return restored(result.select("row", ids.alias("ids")), docs, text_col, ["ids"])
 
 
 def decode(ids: Column, ranks_path: str) -> Column:
