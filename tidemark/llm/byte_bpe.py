@@ -138,7 +138,8 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", frequent: i
     """
     ranks = LiteralRanks(ranks_path)
     rows = carried(docs, text_col)
-    common = frequent_words(rows, frequent).select("word", F.get(ranks.merge(F.array("word")), F.lit(0)).alias("ids"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    common = frequent_words(rows, frequent).repartition(partitions, "word").select("word", F.get(ranks.merge(F.array("word")), F.lit(0)).alias("ids"))
     sent = docs.sparkSession.sparkContext.broadcast(EncodedWords(written(common, "encoded-words").toArrow()))
 
     def look_up(batches):
