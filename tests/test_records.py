@@ -94,6 +94,11 @@ def test_dirty_messages(spark):
            (2, b'{"symbol":"true","price":1}', None), (3, b'{"symbol":["x"],"price":1}', None)]
     got = [r["symbol"] for r in ops.decode_ticks(records(spark, odd)).orderBy("id").collect()]
     assert got == [None, None, "true", None]
+    typed = [b'{"symbol":"A","price":"NaN","source":5}', b'{"symbol":{"symbol":"x"},"price":2,"event_time":[1]}',
+             b'{"symbol":"A","price":1}xyz', b'{"symbol":"A","price":1},{"symbol":"B"}', b'{"symbol":"A","price":1}  ']
+    got = ops.decode_ticks(records(spark, [(i, v, None) for i, v in enumerate(typed)])).orderBy("id").collect()
+    assert [(r["symbol"], r["price"], r["source"], r["event_time"]) for r in got] == [
+        ("A", None, None, None), (None, 2.0, None, None), (None,) * 4, (None,) * 4, ("A", 1.0, None, None)]
     nan = ops.checked_ticks(records(spark, [(0, b'{"symbol":"A","price":NaN,"ingest_ts":1}', None)])).first()
     assert math.isnan(nan["price"]) and nan["reject_reason"] is None
 
@@ -172,3 +177,17 @@ def test_bar_replay_dedup_against_python(spark, sf001):
            for r in bar_replay_dedup_job(spark, sf001).collect()}
     assert got.keys() == want.keys()
     assert all(got[k][0] == want[k][0] and _same(got[k][1], want[k][1]) for k in want)
+
+
+def test_rejects_are_decided_once_per_record(spark):
+    # Made-up records: a redelivered reject, a valid tick, symbols no directory can be named after.
+    values = [b'{"price":1}', b'{"price":1}', b'{"symbol":"A","price":1,"ingest_ts":1}']
+    values += [message_of(s) for s in ("/" * 90, "__HIVE_DEFAULT_PARTITION__", "", "a" * 201, "/" * 20, "00731")]
+    rows = [(max(i, 1), v, None) for i, v in enumerate(values)]
+    got = {r["id"]: r["reason"] for r in ops.all_rejects(records(spark, rows)).collect()}
+    assert got == {1: "missing_symbol"} | dict.fromkeys((3, 4, 5, 6), "bad_partition_value")
+    assert ops.all_rejects(records(spark, rows)).count() == 5
+
+
+def message_of(symbol: str) -> bytes:
+    return json.dumps({"symbol": symbol, "price": 1, "ingest_ts": 1}).encode()

@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidemark.functions import as_col
-from tidemark.schemas import MESSAGE_SCHEMA
 
 # Record ids put the topic partition above bit 48 and the offset below it.
 PARTITION_SHIFT = 48
@@ -26,25 +25,56 @@ def bytes_text(col: Column | str) -> Column:
     return as_col(col).cast("string")
 
 
-def decode_message(value: Column | str = "value") -> Column:
-    """Parse a record value into the five message fields.
+def only_json_value(text: Column, element_type: str) -> Column:
+    """Parse text that must be one JSON value: an array of that value and an end mark, else null.
 
-    Field names match case-sensitively, extra fields are ignored and a field of
-    the wrong JSON type is null on its own. A null, empty, truncated or
-    non-object value gives an all-null struct; parsing never fails the job.
+    Spark's JSON reader stops after the first value, so the text is put into an array before
+    an end mark: anything after the value then breaks the parse or changes the array's size.
+    Read the value with :func:`json_value` from the resulting column.
     """
-    return F.from_json(bytes_text(value), MESSAGE_SCHEMA,
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{element_type}>",
                        {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
 
 
+def json_value(parsed: Column | str) -> Column:
+    """The value that :func:`only_json_value` parsed, or null if the text was not exactly one."""
+    return F.when(F.size(parsed) == 2, F.get(as_col(parsed), F.lit(0)))
+
+
+def _is_number(kind: Column) -> Column:
+    return kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+
+
+def json_string(value: Column, numbers: bool = False) -> Column:
+    """A variant's text if it is a JSON string (or, with ``numbers``, a JSON number), else null."""
+    kind = F.schema_of_variant(value)
+    wanted = (kind == "STRING") | _is_number(kind) if numbers else kind == "STRING"
+    return F.when(wanted, value.cast("string"))
+
+
+def json_double(value: Column) -> Column:
+    """A variant's value if it is a JSON number, NaN included, else null."""
+    return F.when(_is_number(F.schema_of_variant(value)), value.cast("double"))
+
+
+def json_long(value: Column) -> Column:
+    """A variant's value if it is a JSON integer within 64 bits, else null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
+
+
 def encode_message(symbol: Column | str = "symbol", price: Column | str = "price",
                    source: Column | str = "source", event_time: Column | str = "event_time",
                    ingest_ts: Column | str = "ingest_ts") -> Column:
-    """A tick message as UTF-8 JSON bytes; decoding it gives the same values back."""
+    """A tick message as UTF-8 JSON bytes; decoding it gives the same values back.
+
+    Spark writes NaN and infinite numbers in quotes, which would read as text; they are
+    unquoted here. Quotes inside a symbol are escaped, so only the price field can match.
+    """
     body = F.struct(as_col(symbol).alias("symbol"), as_col(price).alias("price"),
                     as_col(source).alias("source"), as_col(event_time).alias("event_time"),
                     as_col(ingest_ts).alias("ingest_ts"))
-    return F.encode(F.to_json(body), "UTF-8")
+    text = F.regexp_replace(F.to_json(body), r'"price":"(NaN|-?Infinity)"', r'"price":$1')
+    return F.encode(text, "UTF-8")
 
 
 def symbol_key(symbol: Column | str = "symbol") -> Column:

@@ -11,57 +11,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.codecs import encode_message, symbol_key
+from tidemark.functions.codecs import encode_message, json_string, json_value, only_json_value, symbol_key
 from tidemark.operators import analytics as _analytics
 from tidemark.functions.prices import parse_price
 from tidemark.functions.timefmt import epoch_millis, iso_text
-from tidemark.schemas import QUOTE_SCHEMA
 from tidemark.sources.tables import spread_input
 
 FEED_SOURCE = "tickerfeed"
 
 
-# A body that opens a JSON array; objects and HTML pages do not.
-ARRAY_START = r"^\s*\["
-
-
-def _items() -> Column:
-    """The body parsed as quotes; null for text that is not one complete JSON array."""
-    return F.from_json(F.col("body"), QUOTE_SCHEMA)
-
-
-def _may_carry_quotes() -> Column:
-    """Cheap gate before parsing: status 200 and a body that opens an array."""
-    return (F.col("status") == 200) & F.col("body").rlike(ARRAY_START)
+def _with_items(responses: DataFrame, *columns: str) -> DataFrame:
+    """Replies with ``items``: the elements of the body, null if it is not one complete JSON array.
 
+    The parse sits in a generator, so later filters on the items do not repeat it.
+    """
+    body = F.when(F.col("status") == 200, F.col("body"))
+    parsed = spread_input(responses).select(*columns, F.explode(F.array(only_json_value(body, "variant"))).alias("_b"))
+    return parsed.select(*columns, F.try_variant_get(json_value("_b"), "$", "array<variant>").alias("items"))
 
-def error_reason() -> Column:
-    """Why a reply carries no quotes (first that applies), or null when it carries some."""
-    return (F.when(F.col("status") != 200, F.lit("http_status"))
-            .when(F.col("body").isNull() | (F.col("body") == ""), F.lit("no_body"))
-            .when(~F.col("body").rlike(ARRAY_START) | _items().isNull(), F.lit("not_quote_array"))
-            .when(F.size(_items()) == 0, F.lit("empty_array")))
 
+def quote_response_errors(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Replies that yield no quote, with the first reason that applies.
 
-def quote_response_errors(responses: DataFrame) -> DataFrame:
-    """Replies that yield no quote, with the reason; every reply is either here or flattened."""
-    return (responses.withColumn("reason", error_reason()).where(F.col("reason").isNotNull())
-            .select("response_id", "status", "reason"))
+    Every reply is either here or flattened. ``keep`` names reply columns to carry along.
+    """
+    reason = (F.when(F.col("status") != 200, F.lit("http_status"))
+              .when(F.coalesce("body", F.lit("")) == "", F.lit("no_body"))
+              .when(F.col("items").isNull(), F.lit("not_quote_array"))
+              .when(F.size("items") == 0, F.lit("empty_array")))
+    return (_with_items(responses, "response_id", "status", "body", *keep).withColumn("reason", reason)
+            .where(F.col("reason").isNotNull()).select("response_id", "status", "reason", *keep))
 
 
 def flatten_quotes(responses: DataFrame) -> DataFrame:
     """One row per element of each quote-carrying reply, prices kept as sent.
 
-    pos is the element's 0-based place; symbol has JSON escapes decoded and
-    nothing else changed; price_text is null when absent or JSON null. Each
-    body is parsed once: a truncated or non-array body parses to null and an
-    empty array yields no element, so both give no rows.
+    pos is the element's 0-based place; symbol has JSON escapes decoded and nothing else
+    changed, and is null when absent or not a string; price_text is null when absent or JSON
+    null. An element that is no object has neither. A truncated, followed-up or non-array
+    body and an empty array give no rows.
     """
-    carrying = spread_input(responses).where(_may_carry_quotes())
-    return (carrying.select("response_id", "watchlist_id", "fetched_at",
-                            F.posexplode(_items()).alias("pos", "q"))
+    def field(name: str) -> Column:
+        return F.try_variant_get("q", f"$.{name}", "variant")
+
+    columns = ["response_id", "watchlist_id", "fetched_at"]
+    return (_with_items(responses, *columns).select(*columns, F.posexplode("items").alias("pos", "q"))
             .select("response_id", F.col("pos").cast("int").alias("pos"), "watchlist_id", "fetched_at",
-                    F.col("q.symbol").alias("symbol"), F.col("q.price").alias("price_text")))
+                    json_string(field("symbol")).alias("symbol"),
+                    json_string(field("price"), numbers=True).alias("price_text")))
 
 
 def normalize_quotes(flat: DataFrame) -> DataFrame:
@@ -163,7 +160,7 @@ e AS (
          unnest(from_json(body, '["json"]')) AS el, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS pos
   FROM r)
 SELECT response_id, CAST(pos AS INTEGER) AS pos, watchlist_id, fetched_at,
-       el ->> 'symbol' AS symbol, el ->> 'price' AS price_text
+       CASE WHEN json_type(el, '$.symbol') = 'VARCHAR' THEN el ->> 'symbol' END AS symbol, el ->> 'price' AS price_text
 FROM e
 """
 

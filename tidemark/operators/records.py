@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.codecs import bytes_text, decode_message, record_id
+from tidemark.functions.codecs import (bytes_text, json_double, json_long, json_string, json_value,
+                                       only_json_value, record_id)
 from tidemark.functions.timefmt import instant, millis_to_timestamp
-from tidemark.schemas import TICK_COLUMNS
+from tidemark.schemas import MESSAGE_FIELDS, TICK_COLUMNS
 from tidemark.sinks.lake import partition_value_ok
+from tidemark.sources.tables import spread_input
 
 
 def topic_records(records: DataFrame) -> DataFrame:
@@ -27,29 +29,19 @@ def topic_records(records: DataFrame) -> DataFrame:
 def decode_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode each record's JSON value into the five message fields plus its stable id.
 
-    Bad input gives nulls, never an error. ``keep`` names record columns to
-    carry along (such as ``partition``, ``offset``, ``value``).
+    Field names match case-sensitively, extra fields are ignored, and a field of the wrong
+    JSON type is null on its own. A value that is not exactly one JSON object gives nulls,
+    never an error. ``keep`` names record columns to carry along (such as ``partition``,
+    ``offset``, ``value``). The parse sits in a generator, so later filters on its fields
+    do not repeat it.
     """
-    decoded = records.select(record_id().alias("id"), decode_message("value").alias("_m"),
-                             F.col("value").alias("_raw"), *keep)
-    return decoded.select("id", _symbol_text().alias("symbol"), "_m.price", "_m.source", "_m.event_time",
-                          "_m.ingest_ts", *keep)
-
-
-# The symbol given as a JSON string at the top of the message.
-QUOTED_SYMBOL = r'"symbol"\s*:\s*"'
-
-
-def _symbol_text() -> Column:
-    """The message's symbol: a JSON string, or the text of a JSON number.
-
-    Spark's JSON reader also turns booleans, objects and arrays into text; such
-    a value is kept only when the message really carries the symbol as a
-    string (checked on the raw text, and only for those few values).
-    """
-    symbol = F.col("_m.symbol")
-    suspicious = symbol.isin("true", "false") | symbol.startswith("{") | symbol.startswith("[")
-    return F.when(~suspicious, symbol).when(bytes_text("_raw").rlike(QUOTED_SYMBOL), symbol)
+    parsed = records.select(record_id().alias("id"), *keep,
+                            F.explode(F.array(only_json_value(bytes_text("value"), MESSAGE_FIELDS))).alias("_m"))
+    message = json_value("_m")
+    return parsed.select("id", json_string(message.symbol, numbers=True).alias("symbol"),
+                         json_double(message.price).alias("price"), json_string(message.source).alias("source"),
+                         json_string(message.event_time).alias("event_time"),
+                         json_long(message.ingest_ts).alias("ingest_ts"), *keep)
 
 
 def with_event_time(decoded: DataFrame) -> DataFrame:
@@ -108,16 +100,15 @@ def split_ticks(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def all_rejects(records: DataFrame) -> DataFrame:
     """Every rejected record once per id: invalid ticks, then valid ticks the lake cannot file.
 
-    A symbol that cannot name a lake partition (empty, or over 200 UTF-8
-    bytes) gives reason ``bad_partition_value``; an invalid tick keeps its tick
-    reason. Redelivered copies are collapsed first, so each id is decided once.
-    Columns: id, reason, value_text.
+    A symbol that cannot name a lake partition gives reason ``bad_partition_value``; an
+    invalid tick keeps its tick reason. Redelivered copies are collapsed after the decision,
+    so only rejects are shuffled. Columns: id, reason, value_text.
     """
-    checked = checked_ticks(unique_records(records))
+    checked = checked_ticks(spread_input(records))
     reason = F.coalesce(F.col("reject_reason"),
                         F.when(~partition_value_ok(), F.lit("bad_partition_value")))
     return (checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("id", "reason", bytes_text("value").alias("value_text")))
+            .select("id", "reason", bytes_text("value").alias("value_text")).distinct())
 
 
 def audit_columns(records: DataFrame, processed_at=None) -> DataFrame:
@@ -127,17 +118,6 @@ def audit_columns(records: DataFrame, processed_at=None) -> DataFrame:
                     instant(processed_at).alias("processed_at")))
 
 
-def unique_records(records: DataFrame) -> DataFrame:
-    """One record per topic position: redelivered copies collapse before decoding.
-
-    A topic position holds one record, so a redelivery is a copy of the whole
-    row and a plain ``distinct`` (a hash aggregate, combined map-side) collapses
-    it. The shuffle also spreads the records, so decoding after it runs in
-    parallel even when the input arrived in few partitions.
-    """
-    return records.distinct()
-
-
 def unique_ticks(ticks: DataFrame) -> DataFrame:
     """One tick per id: redelivered copies of a record collapse, producer retries stay.
 

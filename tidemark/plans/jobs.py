@@ -24,7 +24,7 @@ from tidemark.sources.tables import read_table, spread_input
 from tidemark.sources.topic import folder_records, folder_responses
 from tidemark.streaming.ingest import write_lake_batch, write_tick_batch
 from tidemark.streaming.pipeline import IngestPipeline
-from tidemark.streaming.quotes import start_quote_ingest
+from tidemark.streaming.quotes import ingest_replies, quote_tables, start_quote_ingest
 
 # The instant the catalogue's dashboard and freshness jobs report as of (UTC).
 REPORT_AS_OF = "2026-05-17 12:00:00"
@@ -186,8 +186,8 @@ def bar_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_replay_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars rebuilt from the topic that the bar table does not hold yet."""
-    valid, _ = records.split_ticks(records.unique_records(_records(spark, data_dir)))
-    rebuilt = bars.tumbling_bars(valid)
+    valid, _ = records.split_ticks(spread_input(_records(spark, data_dir)))
+    rebuilt = bars.tumbling_bars(records.unique_ticks(valid))
     return bars.missing_bars(rebuilt, _bars(spark, data_dir), candidates_unique=True)
 
 
@@ -270,8 +270,16 @@ def tick_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_poll_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed replies as keyed tick records for the watchlists' own symbols."""
-    return quotes.poll_records(_responses(spark, data_dir), read_table(spark, data_dir, "watchlists"))
+    """Landed replies published as keyed tick records for the watchlists' own symbols.
+
+    Error replies are quarantined and the number of records sent is logged; the topic is a
+    folder here. Returns the records sent.
+    """
+    root = run_folder(spark, "quote-poll")
+    outbox, errors = quote_tables(root)
+    ingest_replies(_responses(spark, data_dir), read_table(spark, data_dir, "watchlists"), outbox, errors,
+                   publish=lambda rows: publish_to_folder(rows, f"{root}/topic", TOPIC_NAME, TOPIC_PARTITIONS))
+    return outbox.read(spark).select("response_id", "pos", "key", "value")
 
 
 def render_sql(template: str, seconds: int = 60) -> str:
@@ -348,10 +356,13 @@ def jdbc_tick_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jdbc_bar_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed bars appended to a bar table that starts as the stored bars; returns the table."""
+    """Streamed bars appended to a table that starts as the stored bars, then again as a replay; returns the table."""
     pipeline = _pipeline(spark, "bar-table")
     pipeline.bar_table.write(_bars(spark, data_dir))
     pipeline.drain(_record_stream(spark, data_dir), sinks=("bars",))
+    replay = _pipeline(spark, "bar-table-replay")
+    replay.bar_table = pipeline.bar_table
+    replay.drain(_record_stream(spark, data_dir), sinks=("bars",))
     return pipeline.bar_table.read(spark)
 
 

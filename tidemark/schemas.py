@@ -13,20 +13,8 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
-# The JSON tick message carried in a record's value.
-MESSAGE_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("event_time", T.StringType()),
-    T.StructField("ingest_ts", T.LongType()),
-])
-
-# One element of an exchange price reply: prices travel as text.
-QUOTE_SCHEMA = T.ArrayType(T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("price", T.StringType()),
-]))
+# The JSON tick message carried in a record's value; each field keeps its JSON type until checked.
+MESSAGE_FIELDS = "struct<symbol variant, price variant, source variant, event_time variant, ingest_ts variant>"
 
 # A landed reply of the price endpoint.
 RESPONSE_SCHEMA = T.StructType([
@@ -90,4 +78,5 @@ TOPIC_RECORD_SCHEMA = T.StructType([
     T.StructField("pos", T.IntegerType()),
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
+    T.StructField("fetched_at", T.TimestampType()),
 ])

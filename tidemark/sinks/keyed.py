@@ -161,29 +161,18 @@ def id_bounds(rows: DataFrame, id_col: str = "id", shift: int = 48) -> Column |
     return predicate
 
 
-def value_bounds(rows: DataFrame, column: str) -> Column | None:
-    """A predicate ``column BETWEEN min AND max`` over the values of ``rows``."""
-    r = rows.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if r is None or r["lo"] is None:
-        return None
-    return F.col(column).between(F.lit(r["lo"]), F.lit(r["hi"]))
-
-
-def distinct_dates(rows: DataFrame, column: str) -> list:
-    """The UTC dates of a timestamp or date column over ``rows`` (one small row per day)."""
-    return [r[0] for r in rows.select(F.to_date(column)).where(F.col(column).isNotNull()).distinct().collect()]
-
-
 def append_new_rows(table: ParquetTable | JdbcTable, rows: DataFrame,
                     bounds: Column | None = None, label: str = "",
                     layout: Callable[[DataFrame], DataFrame] | None = None,
-                    dates: list | None = None) -> int:
+                    dates: list | None = None,
+                    publish: Callable[[DataFrame], object] | None = None) -> int:
     """Append the rows whose key the table lacks; return how many were written.
 
     Rows are first made unique by key. The batch is computed once: it is
     persisted for counting and writing, then released. Empty batches write
     nothing. ``layout`` repartitions the new rows just before the write;
-    ``dates`` limits the lookup to those dates of a dated table.
+    ``dates`` limits the lookup to those dates of a dated table. ``publish`` gets the new
+    rows, with all their columns, before they are written.
     """
     spark = rows.sparkSession
     unique = rows.dropDuplicates(table.key)
@@ -192,6 +181,8 @@ def append_new_rows(table: ParquetTable | JdbcTable, rows: DataFrame,
     fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = fresh.count()
+        if n and publish:
+            publish(fresh)
         if n:
             table.write(layout(fresh) if layout else fresh)
         log.info("%s: wrote %d rows", label or getattr(table, "path", getattr(table, "table", "")), n)

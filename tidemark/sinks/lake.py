@@ -1,7 +1,8 @@
 """The tick lake: Parquet partitioned by UTC date, then symbol.
 
-A symbol that cannot name a partition directory (empty, or longer than 200
-UTF-8 bytes) is kept out and reported as a ``bad_partition_value`` reject.
+A symbol that cannot name a partition directory (empty, longer than 200 UTF-8 bytes, too
+long once escaped, or the name that stands for null) is kept out and reported as a
+``bad_partition_value`` reject.
 Reads declare the schema, so an all-digit symbol such as ``00731`` stays text,
 and filters on ``dt`` and ``symbol`` prune directories.
 """
@@ -18,14 +19,22 @@ from tidemark.schemas import LAKE_COLUMNS, LAKE_SCHEMA
 from tidemark.sinks.keyed import ParquetTable, append_new_rows
 
 MAX_PARTITION_VALUE_BYTES = 200
-# Partition directories one writing task covers: parallelism follows the
-# number of directories a batch touches, files stay about one per directory.
+# Spark writes each of these characters as three in a directory's name.
+ESCAPED = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
+# The longest name a directory may have, less "symbol=".
+MAX_NAME_BYTES = 255 - len("symbol=")
+NULL_NAME = "__HIVE_DEFAULT_PARTITION__"
+# A writing task covers at most this many partition directories and about this many rows, so
+# parallelism follows a batch's data while files stay about one per directory.
 DIRECTORIES_PER_TASK = 32
+ROWS_PER_TASK = 4_000_000
 
 
 def partition_value_ok(symbol: str = "symbol"):
     """Whether a symbol can name a partition directory."""
-    return (F.col(symbol) != "") & (F.octet_length(F.col(symbol)) <= MAX_PARTITION_VALUE_BYTES)
+    name, size = F.col(symbol), F.octet_length(F.col(symbol))
+    return ((name != "") & (name != NULL_NAME) & ~name.contains("\0") & (size <= MAX_PARTITION_VALUE_BYTES)
+            & (size + 2 * F.regexp_count(name, F.lit(ESCAPED)) <= MAX_NAME_BYTES))
 
 
 def lake_table(path: str) -> ParquetTable:
@@ -49,14 +58,15 @@ def split_for_lake(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def lake_layout(rows: DataFrame) -> tuple[list, int]:
-    """The dates a batch of lake rows touches and its number of partition directories.
+    """The dates a batch of lake rows touches and the number of tasks to write it with.
 
     One small aggregate: the dates (one value per day) and an approximate count
     of (dt, symbol) directories, which only sizes the write.
     """
     r = rows.agg(F.collect_set("dt").alias("days"),
-                 F.approx_count_distinct(F.struct("dt", "symbol")).alias("dirs")).first()
-    return sorted(r["days"]), int(r["dirs"])
+                 F.approx_count_distinct(F.struct("dt", "symbol")).alias("dirs"),
+                 F.count(F.lit(1)).alias("n")).first()
+    return sorted(r["days"]), max(-(-r["dirs"] // DIRECTORIES_PER_TASK), -(-r["n"] // ROWS_PER_TASK))
 
 
 def write_lake(rows: DataFrame, path: str) -> int:
@@ -66,16 +76,12 @@ def write_lake(rows: DataFrame, path: str) -> int:
     neighbouring partition directories, and a hot symbol-day is split across
     tasks by id range instead of landing in one task. The existing ids are
     read only from the batch's date directories. The number of writing tasks
-    follows the number of directories the batch touches, capped by the
-    shuffle partitions.
+    follows the rows and directories of the batch.
     """
     table = lake_table(path)
-    spark = rows.sparkSession
-    dates, directories = lake_layout(rows)
+    dates, tasks = lake_layout(rows)
     if not dates:
         return 0
-    tasks = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                       -(-directories // DIRECTORIES_PER_TASK)))
     return append_new_rows(table, rows, dates=dates, label="lake",
                            layout=lambda fresh: fresh.repartitionByRange(tasks, "dt", "symbol", "id"))
 

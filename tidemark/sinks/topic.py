@@ -12,6 +12,8 @@ grow with (fetched_at, response_id, pos) inside a partition.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +55,9 @@ def publish_to_folder(records: DataFrame, path: str, topic: str, partitions: int
     """Append records to a topic folder; returns how many were published.
 
     ``records`` has key, value, fetched_at, response_id and pos. The global
-    sort is range-partitioned, so a hot key is spread over many tasks, and the
-    increasing row ids it yields become offsets that follow the order inside
-    every partition. Offsets continue after the folder's current maximum.
+    sort is range-partitioned, so a hot key is spread over many tasks. A record's offset is
+    its place in that order, after the folder's current maximum, so offsets follow the
+    order inside every partition and grow by no more than the records published.
     """
     spark: SparkSession = records.sparkSession
     folder = topic_folder(path)
@@ -64,14 +66,17 @@ def publish_to_folder(records: DataFrame, path: str, topic: str, partitions: int
         .otherwise(F.pmod(F.hash("key"), F.lit(partitions)))
     laid = (records.withColumn("partition", partition.cast("int"))
             .orderBy("partition", "fetched_at", "response_id", "pos")
-            .withColumn("offset", F.monotonically_increasing_id() + F.lit(int(base)))
-            .select("key", "value", F.lit(topic).alias("topic"), "partition", "offset",
-                    F.col("fetched_at").alias("timestamp"), F.lit(0).alias("timestampType")))
+            .withColumn("_task", F.spark_partition_id())
+            .withColumn("_place", F.monotonically_increasing_id() - F.shiftleft(F.col("_task").cast("long"), 33)))
     laid = laid.persist()
     try:
-        n = laid.count()
-        if n:
-            folder.write(laid)
-        return n
+        sizes = dict(laid.groupBy("_task").count().collect())
+        if not sizes:
+            return 0
+        before = list(accumulate((sizes.get(task, 0) for task in range(max(sizes))), initial=int(base)))
+        folder.write(laid.withColumn("offset", F.get(F.lit(before).cast("array<bigint>"), F.col("_task")) + F.col("_place"))
+                     .select("key", "value", F.lit(topic).alias("topic"), "partition", "offset",
+                             F.col("fetched_at").alias("timestamp"), F.lit(0).alias("timestampType")))
+        return sum(sizes.values())
     finally:
         laid.unpersist()
