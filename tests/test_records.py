@@ -191,3 +191,12 @@ def test_rejects_are_decided_once_per_record(spark):
 
 def message_of(symbol: str) -> bytes:
     return json.dumps({"symbol": symbol, "price": 1, "ingest_ts": 1}).encode()
+
+
+def test_inspection_shows_every_position_once(spark, sf001):
+    recs = read_table(spark, sf001, "price_records")
+    shown = ops.inspect_topic(recs)
+    assert shown.count() == recs.select("topic", "partition", "offset").distinct().count()
+    rejects = ops.tick_rejects(ops.checked_ticks(recs)).select("partition", "offset", "reason").distinct()
+    assert shown.where("status <> 'valid'").select("partition", "offset", "status").exceptAll(rejects).isEmpty()
+    assert shown.where("status <> 'valid'").count() == rejects.count()

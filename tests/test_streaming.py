@@ -137,7 +137,7 @@ def test_quote_stream_restart_and_replay(spark, sf0001):
     replies = folder_responses(spark, sf0001, "quote_responses.parquet")
     query, outbox = start_quote_ingest(replies, watch, root)
     query.awaitTermination()
-    expected = poll_records(read_table(spark, sf0001, "quote_responses"), watch)
+    expected = poll_records(read_table(spark, sf0001, "quote_responses"), watch, keep_order_columns=True)
     assert sorted(tuple(norm(v) for v in r) for r in outbox.read(spark).collect()) == \
         sorted(tuple(norm(v) for v in r) for r in expected.collect())
     again, _ = start_quote_ingest(replies, watch, root)

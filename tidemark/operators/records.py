@@ -111,6 +111,26 @@ def all_rejects(records: DataFrame) -> DataFrame:
             .select("id", "reason", bytes_text("value").alias("value_text")).distinct())
 
 
+def inspect_topic(records: DataFrame, start=None, end=None) -> DataFrame:
+    """Records that arrived from ``start`` until before ``end``, each with its message and its fate.
+
+    Redelivered copies show once; records that cannot be decoded are shown too. ``status`` is
+    ``valid`` or the reject reason. The number of records read, copies included, is reported
+    as the observed metric ``records_read``.
+    """
+    arrived = F.lit(True)
+    if start is not None:
+        arrived &= F.col("timestamp") >= instant(start)
+    if end is not None:
+        arrived &= F.col("timestamp") < instant(end)
+    read = records.where(arrived).observe("topic_inspection", F.count(F.lit(1)).alias("records_read"))
+    kept = ("topic", "partition", "offset", "timestamp", "key", "value")
+    decoded = with_event_time(decode_ticks(read.select(*kept).distinct(), keep=kept))
+    return decoded.select("topic", "partition", "offset", "timestamp", F.nullif(bytes_text("key"), F.lit("")).alias("key_text"),
+                          bytes_text("value").alias("value_text"), "symbol", "price", "source", "event_time",
+                          F.coalesce(reject_reason(), F.lit("valid")).alias("status"))
+
+
 def audit_columns(records: DataFrame, processed_at=None) -> DataFrame:
     """One row per distinct record position with its stable id and the load instant."""
     return (records.select("partition", "offset").dropDuplicates(["partition", "offset"])

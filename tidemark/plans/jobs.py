@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.timefmt import instant
-from tidemark.operators import analytics, bars, quotes, records
+from tidemark.operators import analytics, bars, market, quotes, records
 from tidemark.plans.dashboard import dashboard_refresh
 from tidemark.session import run_folder
 from tidemark.sinks.keyed import append_new_rows
@@ -228,6 +228,21 @@ def topic_duplicate_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.topic_duplicate_report(_records(spark, data_dir))
 
 
+def topic_inspect_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every topic record with its decoded message and its fate at ingestion."""
+    return records.inspect_topic(_records(spark, data_dir))
+
+
+def ohlc_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily open, high, low and close per symbol."""
+    return market.daily_ohlc(_ticks(spark, data_dir))
+
+
+def feed_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past feed outages per symbol."""
+    return market.feed_gaps(_ticks(spark, data_dir))
+
+
 # --- quote polling ----------------------------------------------------------
 
 def quote_flatten_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,19 @@ def kafka_records(spark: SparkSession, bootstrap_servers: str, topic: str,
     return reader.load()
 
 
+def kafka_stretch(spark: SparkSession, bootstrap_servers: str, topic: str, start_ms: int | None = None,
+                  end_ms: int | None = None) -> DataFrame:
+    """Read a Kafka topic in one batch, between two arrival times in epoch milliseconds."""
+    use_utc(spark)
+    reader = (spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic))
+    if start_ms is not None:
+        reader = reader.option("startingTimestamp", str(start_ms)).option("startingOffsetsByTimestampStrategy", "latest")
+    if end_ms is not None:
+        reader = reader.option("endingTimestamp", str(end_ms))
+    return reader.load()
+
+
 def folder_records(spark: SparkSession, folder: str, file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream record files (Parquet with the topic source's columns) as they land in ``folder``.
