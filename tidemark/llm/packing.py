@@ -21,15 +21,17 @@ from pyspark.sql import types as T
 from tidemark.llm.rows import carried, quoted, restored, with_results, written
 
 #: Encoded words kept by a Python worker; encoding is the same with an empty store.
-STORED_WORDS = 500_000
+STORED_WORDS = 700_000
 #: Bins that one task packs at a time.
 GROUP_BINS = 20_000
 PIECES = "piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
-# A word of Latin letters, perhaps with a full stop or comma, is one or two units of the
-# tokenizer's splitting and can go straight to its merges.
-_LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,]?)").fullmatch
+# A word of Latin letters, perhaps with ASCII punctuation (but no apostrophe) after it, is one
+# or two units of the tokenizer's splitting and can go straight to its merges.
+_LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
+# A space that white space or the end of the text follows.
+_LOOSE_SPACE = re.compile(r" (?:\s|\Z)").search
 # The tokenizer's printable stand-ins: other bytes count up from code point 256.
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _STAND_IN = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
@@ -52,6 +54,7 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.first: dict[str, bytes] = {}
         self.spaced: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, path: str) -> WordEncoder:
@@ -64,7 +67,7 @@ class WordEncoder:
     def parts(text: str) -> list[str]:
         """Cut a text at each space that a non-space follows; the space is left out."""
         out = text.split(" ")
-        if "" in out or any(p[0].isspace() for p in out):
+        if _LOOSE_SPACE(text):
             joined = [out[0]]
             for part in out[1:]:
                 if part and not part[0].isspace():
@@ -74,18 +77,37 @@ class WordEncoder:
             return joined
         return out
 
-    def _latin(self, known: dict[str, bytes], words: set[str]) -> None:
-        """Encode plain words that follow a space."""
-        merge = self.tokenizer.model.tokenize
-        marks = {m: array("I", self.tokenizer.encode(m, add_special_tokens=False).ids).tobytes() for m in ".,"} | {"": b""}
+    def _plain(self, known: dict[str, bytes], text: str, space: str) -> bytes | None:
+        """The ids of a Latin word with its punctuation, or None for other texts."""
+        found = _LATIN_WORD(text)
+        if not found:
+            return None
+        word, mark = found.groups()
+        ids = known.get(word)
+        if ids is None:
+            shown = word if word.isascii() else word.encode().decode("latin-1").translate(_STAND_IN)
+            ids = known[word] = array("I", [t.id for t in self.tokenizer.model.tokenize(space + shown)]).tobytes()
+        return ids + self._mark(mark) if mark else ids
+
+    def _mark(self, mark: str) -> bytes:
+        if mark not in self.marks:
+            if len(self.marks) > STORED_WORDS:
+                self.marks.clear()
+            self.marks[mark] = array("I", self.tokenizer.encode(mark, add_special_tokens=False).ids).tobytes()
+        return self.marks[mark]
+
+    def _latin(self, words: set[str]) -> None:
+        """Encode Latin words that follow a space, also two with a line break between them."""
+        space = chr(_STAND_IN[32])
         for text in words:
-            if found := _LATIN_WORD(text):
-                word, mark = found.groups()
-                ids = known.get(word)
-                if ids is None:
-                    shown = (" " + word).encode().decode("latin-1").translate(_STAND_IN)
-                    ids = known[word] = array("I", [t.id for t in merge(shown)]).tobytes()
-                known[text] = ids + marks[mark]
+            ids = self._plain(self.spaced, text, space)
+            if ids is None and text.count("\n") == 1:
+                above, below = text.split("\n")
+                left, right = self._plain(self.spaced, above, space), self._plain(self.first, below, "")
+                if left and right:
+                    ids = left + self._mark("\n") + right
+            if ids is not None:
+                self.spaced[text] = ids
 
     def _store(self, known: dict[str, bytes], words: set[str], prefix: str) -> None:
         words = sorted(words)
@@ -94,12 +116,18 @@ class WordEncoder:
             encoded = self.tokenizer.encode_batch_fast([prefix + w for w in part], add_special_tokens=False)
             known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
 
+    def _make_room(self) -> None:
+        """Forget the newest half of a full store; frequent words are met early and stay."""
+        for known in (self.first, self.spaced):
+            if len(known) > STORED_WORDS:
+                while len(known) > STORED_WORDS // 2:
+                    known.popitem()
+
     def words(self, wanted: set[str]) -> dict[str, bytes]:
         """Ids of words as they stand after a space."""
-        if len(self.spaced) > STORED_WORDS:
-            self.spaced.clear()
-        self._latin(self.spaced, wanted - self.spaced.keys())
-        self._store(self.spaced, wanted - self.spaced.keys(), " ")
+        self._make_room()
+        self._latin(wanted.difference(self.spaced))
+        self._store(self.spaced, wanted.difference(self.spaced), " ")
         return self.spaced
 
     def boundary(self) -> int:
@@ -116,14 +144,13 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [self.parts(t) for t in texts]
-        if len(self.spaced) + len(self.first) > STORED_WORDS:
-            self.spaced.clear(), self.first.clear()
-        self._store(self.first, {p[0] for p in split} - self.first.keys(), "")
+        self._make_room()
+        self._store(self.first, {p[0] for p in split}.difference(self.first), "")
         new: set[str] = set()
         for p in split:
             new.update(p[1:])
-        self._latin(self.spaced, new - self.spaced.keys())
-        self._store(self.spaced, new - self.spaced.keys(), " ")
+        self._latin(new.difference(self.spaced))
+        self._store(self.spaced, new.difference(self.spaced), " ")
         get = self.spaced.__getitem__
         return [self.first[p[0]] + b"".join(map(get, p[1:])) for p in split]
 
