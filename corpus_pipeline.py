@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it
 kept. Between stages the documents are written as Parquet to the shared folder, so a lost
 executor costs one stage's work at most. All but the last keep the columns of the
-documents; the last returns the pieces of every document with their sequence and offset.
+documents; the last returns the pieces of every document with their token ids, sequence
+and offset.
 """
 
 from __future__ import annotations
@@ -49,8 +50,15 @@ def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 1,024 tokens, with the tokenizer in TOKENIZER_DIR."""
-    return pack_sequences(token_pieces(docs.select("doc_id", "text"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"), 1024)
+    """Pack all documents into sequences of 1,024 tokens, with the tokenizer in TOKENIZER_DIR.
+
+    The token ids are written once and join their pieces after packing, whose rounds move
+    only lengths.
+    """
+    pieces = token_pieces(docs.select("doc_id", "text"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", with_ids=True)
+    pieces = written(pieces.withColumn("item", F.monotonically_increasing_id()), "token-pieces")
+    places = pack_sequences(pieces.select("item", "length"), 1024)
+    return pieces.join(places.drop("length"), "item").drop("item")
 
 
 STAGES = [

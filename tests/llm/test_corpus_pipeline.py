@@ -3,9 +3,12 @@
 Texts are random words and credentials are made up for the test.
 """
 
+import os
 import random
+from collections import defaultdict
 
 import corpus_pipeline
+from tidemark.llm.packing import WordEncoder
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
@@ -31,3 +34,11 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert all(r.n_chars == len(r.text) for r in left.values())
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == set(left)
+    sequences, by_doc = defaultdict(list), defaultdict(list)
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == len(sequences[r.sequence_id]) and r.length == len(r.ids)
+        sequences[r.sequence_id] += r.ids
+    for r in sorted(packed, key=lambda r: (r.doc_id, r.piece)):
+        by_doc[r.doc_id] += r.ids
+    tokenizer = WordEncoder.of(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json").tokenizer
+    assert all(tokenizer.decode(ids[:-1]) == left[i].text for i, ids in by_doc.items())
