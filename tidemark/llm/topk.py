@@ -3,12 +3,14 @@
 Queries and candidates are packed into blocks. For each pair of blocks, a tree over the
 queries is searched together with a tree over the candidates: a pair of nodes is skipped
 when the largest inner product that their centres and covering radii allow is below the
-worst k-th score among the node's queries.
+worst k-th score among the node's queries. Vectors too large for exact products in double
+precision are compared on their own, in whole numbers.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,9 @@ CANDIDATE_BLOCK, QUERY_BLOCK, LEAF = 8192, 1024, 64
 #: Larger components could make a score inexact in double precision.
 MAX_COMPONENT = 2**21
 NO_SCORE = -(2.0**62)
+#: Large components are held divided by this, so that none overflows.
+SHRINK = 2.0**64
+FOUND = "query_id bigint, vec_id bigint, score bigint"
 
 
 @dataclass
@@ -93,11 +98,50 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     return best, names
 
 
-def quantised(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
-    """``id`` and ``vector`` with each component as floor(scale * x); unusable vectors go."""
-    parts = F.transform(F.col(vector_col).cast("array<double>"), lambda x: F.floor(x * scale).cast("double"))
-    usable = F.forall(F.col(vector_col).cast("array<double>"), lambda x: x.isNotNull() & (F.abs(x * scale) < MAX_COMPONENT))
-    return vectors.where(F.col(id_col).isNotNull() & F.coalesce(usable, F.lit(False))).select(F.col(id_col).cast("bigint").alias("id"), parts.alias("vector"))
+def exact_search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int, int]]:
+    """(query id, vector id, score) of each query's best ``k`` vectors, for components of any size.
+
+    Components are whole numbers divided by ``SHRINK``. Scores in double precision and their
+    largest errors tell which vectors can be among the best; those are scored exactly.
+    """
+    def whole(vector: np.ndarray) -> list[int]:
+        return [n * int(SHRINK) // d for n, d in map(float.as_integer_ratio, vector.tolist())]
+
+    known: dict[int, list[int]] = {}
+    error = np.abs(vectors).sum(axis=1) * (vectors.shape[1] + 8) * 2.0**-52
+    found = []
+    for query, own in zip(queries, query_ids.tolist()):
+        others = np.flatnonzero(ids != own)
+        if not len(others):
+            continue
+        rough = vectors[others] @ np.ldexp(query, -np.frexp(np.abs(query).max())[1])
+        least = np.sort(rough - error[others])[-min(k, len(others))]
+        numbers, scored = whole(query), []
+        for i in others[rough + error[others] >= least].tolist():
+            if i not in known:
+                known[i] = whole(vectors[i])
+            scored.append((-sum(map(mul, numbers, known[i])), int(ids[i])))
+        found += [(own, name, -score) for score, name in sorted(scored)[:k]]
+    return found
+
+
+def usable(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
+    """``id``, ``vector`` and whether it is ``large``, of rows with an id and only finite components."""
+    parts = F.col(vector_col).cast("array<double>")
+    finite = F.forall(parts, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    return (vectors.where(F.col(id_col).isNotNull() & F.coalesce(finite, F.lit(False)))
+            .select(F.col(id_col).cast("bigint").alias("id"), parts.alias("vector"), F.exists(parts, lambda x: F.abs(x * scale) >= MAX_COMPONENT).alias("large")))
+
+
+def quantised(rows: DataFrame, scale: int) -> DataFrame:
+    """Vectors that are not large, with each component as floor(scale * x)."""
+    return rows.where(~F.col("large")).select("id", F.transform("vector", lambda x: F.floor(x * scale).cast("double")).alias("vector"))
+
+
+def shrunk(rows: DataFrame, scale: int) -> DataFrame:
+    """Vectors of any size with each component as floor(scale * x) / ``SHRINK``; from 2^53 on, doubles are whole."""
+    part = lambda x: F.when(F.abs(x * scale) < 2.0**53, F.floor(x * scale).cast("double") / SHRINK).otherwise(x / SHRINK * scale)
+    return rows.select("id", F.transform("vector", part).alias("vector"))
 
 
 def _packed(rows: DataFrame, size: int, count: int, prefix: str) -> DataFrame:
@@ -112,22 +156,36 @@ def _packed(rows: DataFrame, size: int, count: int, prefix: str) -> DataFrame:
             .groupBy("block", "size").applyInArrow(pack, f"{prefix}_block bigint, {prefix}_size bigint, {prefix}_ids binary, {prefix}_vectors binary"))
 
 
+def _pairs(index: DataFrame, count: int, asked: DataFrame, asked_count: int) -> DataFrame:
+    """Every block of queries with every block of candidates of the same vector length."""
+    candidates = _packed(index, CANDIDATE_BLOCK, count, "index")
+    blocks = -(-count // CANDIDATE_BLOCK) or 1
+    asked = (_packed(asked, QUERY_BLOCK, asked_count, "query").withColumn("index_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))))
+    return asked.join(candidates.withColumnRenamed("index_size", "query_size"), ["index_block", "query_size"])
+
+
+def sortable(number: int) -> bytes:
+    """Bytes that sort as whole numbers of one sign do."""
+    size = (abs(number).bit_length() + 7) // 8
+    digits = size.to_bytes(4, "big") + abs(number).to_bytes(size, "big")
+    return digits if number >= 0 else bytes(255 - b for b in digits)
+
+
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64, id_col: str = "vec_id",
                        vector_col: str = "embedding") -> DataFrame:
     """The ``k`` vectors with the largest integer inner product for each query.
 
     Components count as floor(``scale`` * x). Returns ``query_id``, ``rank`` (from 1),
     ``vec_id`` and ``score``; ties go to the smaller id, and rows with the query's own id
-    are no candidates. Vectors that are null or empty, have no id, or hold a null,
-    non-finite or huge component take no part, and only vectors of one length compare. Repeated
-    rows are candidates of their own.
+    are no candidates. Vectors that are null or empty, have no id, or hold a null or
+    non-finite component take no part, and only vectors of one length compare. Repeated
+    rows are candidates of their own. A score beyond 64 bits counts for the rank but is
+    returned as null.
     """
-    index, asked = quantised(vectors, id_col, vector_col, scale), quantised(queries, id_col, vector_col, scale).distinct()
-    count = index.count()
-    candidates = _packed(index, CANDIDATE_BLOCK, count, "index")
-    blocks = -(-count // CANDIDATE_BLOCK) or 1
-    asked = (_packed(asked, QUERY_BLOCK, asked.count(), "query").withColumn("index_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))))
-    pairs = asked.join(candidates.withColumnRenamed("index_size", "query_size"), ["index_block", "query_size"])
+    rows, wanted = usable(vectors, id_col, vector_col, scale), usable(queries, id_col, vector_col, scale)
+    index, asked = quantised(rows, scale), quantised(wanted, scale).distinct()
+    count, large = rows.agg(F.count_if(~F.col("large")), F.count_if("large")).first()
+    pairs = _pairs(index, count, asked, asked.count())
 
     def run(batches):
         last, tree = None, None
@@ -142,6 +200,27 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scal
                 found = scores != NO_SCORE
                 yield pa.RecordBatch.from_pydict({"query_id": np.repeat(own, found.sum(axis=1)), "vec_id": names[found], "score": scores[found].astype(np.int64)})
 
-    found = pairs.mapInArrow(run, "query_id bigint, vec_id bigint, score bigint")
-    best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    def run_exact(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids, own = np.frombuffer(row["index_ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
+                data, ask = (np.frombuffer(row[c], np.float64).reshape(-1, row["query_size"]) for c in ("index_vectors", "query_vectors"))
+                found = exact_search(ask, own, data, ids, k)
+                beyond = [(s >= 2**63) - (s < -2**63) for _, _, s in found]
+                yield pa.RecordBatch.from_pydict({
+                    "query_id": pa.array([q for q, _, _ in found], pa.int64()), "vec_id": pa.array([v for _, v, _ in found], pa.int64()),
+                    "score": pa.array([None if b else s for (_, _, s), b in zip(found, beyond)], pa.int64()), "beyond": pa.array(beyond, pa.int32()),
+                    "digits": pa.array([sortable(s) if b else None for (_, _, s), b in zip(found, beyond)], pa.binary())})
+
+    found, order = pairs.mapInArrow(run, FOUND), [F.desc("score"), "vec_id"]
+    large_asked = wanted.where("large").distinct().count()
+    if large or large_asked:
+        found = found.withColumns({"beyond": F.lit(0), "digits": F.lit(None).cast("binary")})
+        order = [F.desc("beyond"), F.desc("score"), F.desc("digits"), "vec_id"]
+        every = shrunk(wanted, scale).distinct()
+        for some, size, asking, n in ((rows.where("large"), large, every, every.count() if large else 0),
+                                      (rows.where(~F.col("large")), count, shrunk(wanted.where("large"), scale).distinct(), large_asked)):
+            if size and n:
+                found = found.unionByName(_pairs(shrunk(some, scale), size, asking, n).mapInArrow(run_exact, f"{FOUND}, beyond int, digits binary"))
+    best = F.row_number().over(Window.partitionBy("query_id").orderBy(*order))
     return found.withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
