@@ -5,8 +5,9 @@ All credentials here are made up for the tests.
 
 import random
 import re
+from collections import Counter
 
-from tidemark.llm.secret_scan import base_findings, literal_findings, scan_secrets
+from tidemark.llm.secret_scan import base_findings, literal_findings, literal_strength, outline, scan_secrets
 
 
 def plain(text):
@@ -36,6 +37,22 @@ def test_literals_follow_constants():
     assert found == {"q8Zr41Lk", "77xWq2"}
 
 
+def test_constants_of_any_number_of_literals():
+    parts = [f"k{i}Zq" for i in range(3000)]
+    text = 'token = ""\n' + "".join(f'token = token + "{p}"\n' for p in parts)
+    assert {text[a:b] for _, a, b in literal_findings(text)} == set(parts)
+    assert len(literal_findings(text)) == len(parts)
+    doubled = 'a = "x7Qp"\n' + "a = a + a\n" * 3000 + "password = a\n"
+    assert [doubled[a:b] for _, a, b in literal_findings(doubled)] == ["x7Qp"]
+    plain = 'a = "x"\n' + "a = a + a\n" * 3000 + "password = a\n"
+    assert literal_findings(plain) == []
+
+
+def test_outlines_keep_what_strength_depends_on():
+    for value in ("x" * 90, "<" + "a1" * 40 + ">", "example" + "9Z" * 40, "P" + "a" * 70, "a1" * 30 + " " + "b" * 30, "q8Zr41Lk" * 9, "${" + "k" * 50 + "}"):
+        assert literal_strength(outline(value), Counter(value)) == literal_strength(value)
+
+
 def test_clean_texts_are_left_alone(spark):
     texts = ["The token: a sign of thanks.", "key = value", 'password = "changeme"', "monkey: 1234567890abcdef", "see http://a.b/c?token"]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")

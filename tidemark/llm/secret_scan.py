@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,10 @@ _TERMS = re.compile(_TERM)
 _SENSITIVE = re.compile(r"(?i)(?:^|[_.$-]|(?<=[a-z])(?=[A-Z]))(password|passwd|passphrase|pwd|secret|token|credentials?|api_?key|access_?key|private_?key|auth_?key)s?(?:$|[_.$-]|(?<=[a-z])(?=[A-Z]))")
 _PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|<.*>|\$?\{.*\}|%.*%|changeme|example.*|your.*|none|null|true|false|todo)$")
 
+#: Characters that an outline keeps at both ends, more than any placeholder's fixed part; counts
+#: stop where they would no longer fit a double.
+_EDGE, _MOST = 16, 2**1000
+
 
 def base_findings(text: str) -> list[tuple[str, int, int]]:
     """Matches of the three fixed patterns, as (kind, start, end)."""
@@ -49,38 +54,75 @@ def base_findings(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", m.start(), m.end()) for m in _HEX.finditer(text) if len(m[0]) >= MIN_HEX]
 
 
-def literal_strength(value: str) -> float:
-    """Bits of a literal by its own letter frequencies; placeholders and plain words have none."""
+def literal_strength(value: str, counts: dict[str, int] | None = None) -> float:
+    """Bits of a literal by its own letter frequencies; placeholders and plain words have none.
+
+    ``counts`` gives the frequencies where ``value`` is only an ``outline``.
+    """
     if _PLACEHOLDER.match(value) or re.fullmatch(r"[A-Za-z][a-z]*", value) or re.search(r"\s", value):
         return 0.0
-    counts = Counter(value).values()
-    return -sum(c * math.log2(c / len(value)) for c in counts)
+    counts = (Counter(value) if counts is None else counts).values()
+    length = sum(counts)
+    return -sum(c * math.log2(c / length) for c in counts)
+
+
+def outline(value: str) -> str:
+    """A short text that is a placeholder, a plain word or spaced exactly if ``value`` is."""
+    if len(value) <= 2 * _EDGE:
+        return value
+    return value[:_EDGE] + "".join(sorted(set(value[_EDGE:-_EDGE]))) + value[-_EDGE:]
+
+
+@dataclass
+class Constant:
+    """A named value: its outline and letter counts, its own literals, and the constants it uses."""
+
+    value: str = ""
+    counts: dict[str, int] = field(default_factory=dict)
+    places: list[tuple[int, int]] = field(default_factory=list)
+    uses: list[Constant] = field(default_factory=list)
+    reported: bool = False
+
+    def add(self, value: str, counts: dict[str, int]) -> None:
+        self.value += value
+        for letter, count in counts.items():
+            self.counts[letter] = min(self.counts.get(letter, 0) + count, _MOST)
 
 
 def literal_findings(text: str, min_bits: float = 20.0) -> list[tuple[str, int, int]]:
     """Literals that reach a sensitive name, directly or through named constants.
 
-    A constant keeps the places of the literals it was built from, so
-    ``a = "..."; b = "..."; password = a + b`` reports both literals.
+    ``a = "..."; b = "..."; password = a + b`` reports both literals. Each constant is
+    walked once, however many others are built from it.
     """
-    constants: dict[str, tuple[str, tuple]] = {}
+    constants: dict[str, Constant] = {}
     found = set()
     for pair in _PAIR.finditer(text):
-        value, places = "", ()
+        new = Constant()
         at = pair.start("value")
         for term in _TERMS.finditer(pair["value"]):
             word = term[0]
             if word[0] in "\"'":
-                value, places = value + word[1:-1], (*places, (at + term.start() + 1, at + term.end() - 1))
+                new.add(word[1:-1], Counter(word[1:-1]))
+                new.places.append((at + term.start() + 1, at + term.end() - 1))
             elif word in constants:
-                value, places = value + constants[word][0], places + constants[word][1]
+                new.add(constants[word].value, constants[word].counts)
+                new.uses.append(constants[word])
             elif any(c.isdigit() for c in word):
-                value, places = value + word, (*places, (at + term.start(), at + term.end()))
-        if not places or len(places) > 100:
+                new.add(word, Counter(word))
+                new.places.append((at + term.start(), at + term.end()))
+        if not new.places and not new.uses:
             continue
-        constants[pair["name"]] = value, places
-        if _SENSITIVE.search(pair["name"]) and literal_strength(value) >= min_bits:
-            found.update(places)
+        new.value = outline(new.value)
+        constants[pair["name"]] = new
+        if _SENSITIVE.search(pair["name"]) and literal_strength(new.value, new.counts) >= min_bits:
+            reached = [new]
+            while reached:
+                constant = reached.pop()
+                if not constant.reported:
+                    constant.reported = True
+                    found.update(constant.places)
+                    reached += constant.uses
     return [("literal", a, b) for a, b in found if b > a]
 
 
