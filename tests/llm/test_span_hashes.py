@@ -18,6 +18,17 @@ def test_spans_and_extensions():
         assert own.common_extension(i, other, j) == same
 
 
+def test_short_texts_resemble_their_edited_copies():
+    rng = random.Random(3)
+    mark = lambda text: PrefixHashes(code_points(text)).fingerprint()
+    for size in range(2, 70):
+        letters = rng.sample([chr(c) for c in range(0x4E00, 0x5E00)], 2 * size)
+        text, other = "".join(letters[:size]), "".join(letters[size:])
+        assert likeness(mark(text), mark(text[:size - size // 2] + other[:size // 2])) > 0.2
+        assert likeness(mark(text), mark(text[:size - size // 2])) > 0.2
+        assert likeness(mark(text), mark(other)) == 0
+
+
 def test_every_document_and_its_edited_copy(spark, monkeypatch):
     monkeypatch.setattr(keyed_groups, "MIN_CHUNK_CHARS", 2000)
     monkeypatch.setattr(keyed_groups, "MAX_CHUNK_CHARS", 2000)

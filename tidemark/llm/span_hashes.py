@@ -20,6 +20,8 @@ from tidemark.llm.keyed_groups import layout
 PRIME = np.uint64(2**31 - 1)
 BASES = (1_103_515_245, 69_069_069)
 SPAN, SKETCH = 16, 64
+#: Span sizes; the smaller ones are for short texts.
+SIZES = (1, 2, 4, 8, SPAN)
 _INVERSES = tuple(pow(b, -1, int(PRIME)) for b in BASES)
 RESULTS = ("id {id}, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
            "near_edited double, near_next double, same_start bigint")
@@ -72,30 +74,48 @@ class PrefixHashes:
                 high = middle - 1
         return low
 
-    def sketch(self) -> np.ndarray:
-        """The smallest distinct hashes of the text's spans, scattered; up to ``SKETCH``."""
-        if not self.length:
-            return np.zeros(0, np.uint64)
-        hashes = self.spans(min(SPAN, self.length)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-        size = 2 * SKETCH
-        while len(hashes) > size:
-            least = np.unique(np.partition(hashes, size)[:size])
+    def sketch(self, size: int) -> np.ndarray:
+        """The smallest distinct hashes of the spans of ``size`` code points, scattered; up to ``SKETCH``."""
+        hashes = self.spans(size) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+        count = 2 * SKETCH
+        while len(hashes) > count:
+            least = np.unique(np.partition(hashes, count)[:count])
             if len(least) >= SKETCH:
                 return least[:SKETCH]
-            size *= 4
+            count *= 4
         return np.unique(hashes)[:SKETCH]
 
     def fingerprint(self) -> str:
-        """Length, whole-text hash and sketch in hexadecimal; equal texts have equal ones."""
+        """Length, whole-text hash and sketches in hexadecimal; equal texts have equal ones.
+
+        There is a sketch for each span size from the text's own up to ``SPAN``, as far as
+        the text is long enough, so that it also compares with longer texts.
+        """
         whole = "".join(f"{h:08x}" for h in self.span(0, self.length))
-        return f"{self.length:x}-{whole}-{self.sketch().astype('>u4').tobytes().hex()}"
+        sizes = [s for s in SIZES if span_size(self.length) <= s <= self.length]
+        return f"{self.length:x}-{whole}-{'.'.join(self.sketch(s).astype('>u4').tobytes().hex() for s in sizes)}"
+
+
+def span_size(length: int) -> int:
+    """Code points in the spans by which a text compares: at most a quarter of a short text."""
+    return max(s for s in SIZES if s == 1 or 4 * s <= length)
 
 
 def likeness(a: str, b: str) -> float:
-    """Share of spans that two fingerprinted texts have in common, 0 to 1, as their sketches tell."""
+    """Share of spans that two fingerprinted texts have in common, 0 to 1, as their sketches tell.
+
+    The longer text sets the size of the spans for both.
+    """
     if a == b:
         return 1.0
-    own, other = ({s[i:i + 8] for i in range(0, len(s), 8)} for s in (a.rpartition("-")[2], b.rpartition("-")[2]))
+    lengths = [int(s.partition("-")[0], 16) for s in (a, b)]
+    size, hashes = span_size(max(lengths)), []
+    for text, length in zip((a, b), lengths):
+        sketches = text.rpartition("-")[2].split(".")
+        place = SIZES.index(size) - SIZES.index(span_size(length))
+        s = sketches[place] if place < len(sketches) else ""
+        hashes.append({s[i:i + 8] for i in range(0, len(s), 8)})
+    own, other = hashes
     least = sorted(own | other)[:SKETCH]
     shared = sum(h in own and h in other for h in least) / max(len(least), 1)
     return 2 * shared / (1 + shared)
