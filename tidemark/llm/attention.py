@@ -7,13 +7,15 @@ one product per component instead of a sum over the vocabulary.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 #: Ids in a window, and how many of them repeat the end of the window before as context.
 WINDOW, OVERLAP = 64, 16
 BATCH = 256
+#: Windows in a training step.
+STEP = 128
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -22,6 +24,13 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def summed(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and the sum of each one's rows."""
+    order = np.argsort(keys, kind="stable")
+    begin = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return keys[order][begin], np.add.reduceat(rows[order], begin)
+
+
 @dataclass
 class AttentionModel:
     """Weights by name; ``components`` holds log weights of each component's ids.
@@ -62,38 +71,60 @@ class AttentionModel:
         y = x + attention @ v
         return softmax(y @ w["out"]), y, attention, x, q, k, v
 
-    def train(self, windows: np.ndarray, steps: int = 400, rate: float = 0.01, seed: int = 1) -> AttentionModel:
-        """Fit to windows of ``WINDOW`` + 1 ids with Adam, at a rate that falls to zero."""
+    def flat(self) -> np.ndarray:
+        """All weights in one array."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def holding(self, flat: np.ndarray) -> AttentionModel:
+        """A model like this one with its own copy of other weights."""
+        cuts = np.cumsum([w.size for w in self.weights.values()])[:-1]
+        parts = zip(self.weights.items(), np.split(flat, cuts))
+        return replace(self, weights={n: part.reshape(w.shape).astype(np.float32) for (n, w), part in parts})
+
+    def train(self, windows: np.ndarray, begin: float = 0.0, end: float = 1.0, least: int = 400, rate: float = 0.01, seed: int = 1) -> AttentionModel:
+        """Fit to windows of ``WINDOW`` + 1 ids with Adam; -1 fills a window after its text.
+
+        Every window is used, and again until ``least`` steps are done. The rate falls to
+        zero over the whole training, of which this call is the part from ``begin`` to ``end``.
+        """
         rng, w = np.random.default_rng(seed), self.weights
+        steps = max(least, -(-len(windows) // STEP))
+        order = np.concatenate([rng.permutation(len(windows)) for _ in range(-(-steps * STEP // len(windows)))])
         first, second = ({n: np.zeros_like(a) for n, a in w.items()} for _ in range(2))
         for step in range(1, steps + 1):
-            batch = windows[rng.integers(0, len(windows), 128)]
-            pace = np.float32(rate * (1 - (step - 1) / steps) / (1 - 0.9**step))
+            batch = windows[order[(step - 1) * STEP:step * STEP]]
+            pace = np.float32(rate * (1 - begin - (end - begin) * (step - 1) / steps) / (1 - 0.9**step))
             for name, slope in self._slopes(batch[:, :-1], batch[:, 1:]).items():
-                first[name] += np.float32(0.1) * (slope - first[name])
-                second[name] += np.float32(0.01) * (slope * slope - second[name])
-                w[name] -= pace * first[name] / (np.sqrt(second[name] / np.float32(1 - 0.99**step)) + np.float32(1e-6))
+                whole = [a.reshape(-1) for a in (slope, first[name], second[name], w[name])]
+                for low in range(0, slope.size, 2**15):  # blocks that stay in the processor's cache
+                    g, m, v, own = (a[low:low + 2**15] for a in whole)
+                    m += np.float32(0.1) * (g - m)
+                    v += np.float32(0.01) * (g * g + np.float32(1e-20) - v)  # far below the 1e-6 next to its root; subnormal numbers are slow
+                    own -= pace * m / (np.sqrt(v / np.float32(1 - 0.99**step)) + np.float32(1e-6))
         return self
 
     def _slopes(self, ids: np.ndarray, following: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradient of the mean negative log probability of the following ids."""
+        """Gradient of the mean negative log probability of the following ids, without those of -1."""
         w, width = self.weights, self.weights["query"].shape[0]
+        scale = (following >= 0)[..., None] / np.float32(max((following >= 0).sum(), 1))
+        ids, following = np.maximum(ids, 0), np.maximum(following, 0)
         shares, y, attention, x, q, k, v = self.forward(ids)
         components = softmax(w["components"])
         credit = shares * components.T[following]
         credit /= credit.sum(axis=-1, keepdims=True) + np.float32(1e-30)
-        scale = np.float32(1 / following.size)
         d_out = (shares - credit) * scale
-        flat = credit.reshape(-1, credit.shape[-1]) * scale
+        flat = (credit * scale).reshape(-1, credit.shape[-1])
         d_components = components * flat.sum(axis=0)[:, None]
-        np.subtract.at(d_components.T, following.reshape(-1), flat)
+        named, sums = summed(following.reshape(-1), flat)
+        d_components[:, named] -= sums.T
         d_y = d_out @ w["out"].T
         d_attention = d_y @ v.transpose(0, 2, 1)
         d_scores = attention * (d_attention - (d_attention * attention).sum(axis=-1, keepdims=True)) * np.float32(width**-0.5)
         d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_y
         d_x = d_y + d_q @ w["query"].T + d_k @ w["key"].T + d_v @ w["value"].T
         d_embed = np.zeros_like(w["embed"])
-        np.add.at(d_embed, ids.reshape(-1), d_x.reshape(-1, width))
+        named, sums = summed(ids.reshape(-1), d_x.reshape(-1, width))
+        d_embed[named] = sums
         d_place = np.zeros_like(w["place"])
         d_place[:ids.shape[1]] = d_x.sum(axis=0)
         over = lambda a, b: np.tensordot(a, b, ((0, 1), (0, 1)))
