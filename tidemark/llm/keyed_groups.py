@@ -39,12 +39,17 @@ def layout(docs: DataFrame, text_col: str, chars_per_key: float = 5.0) -> Layout
     return Layout(int(total // chunk) + 1, int(total / chars_per_key // BUCKET_KEYS) + 1)
 
 
+def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The part of the key space, one of ``buckets`` equal ones, that each key lies in."""
+    return ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+
+
 def packed(chunk: int, keys: np.ndarray, marks: np.ndarray, buckets: int, kind=np.uint64) -> pa.Table:
     """Request rows of one chunk: its distinct keys by bucket, with their marks.
 
     ``kind`` uint32 keeps half of each key, for questions whose answers are checked again.
     """
-    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    bucket = bucket_of(keys, buckets)
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
     keys, marks = keys[order].astype(kind), marks[order]
@@ -99,3 +104,51 @@ def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     if not len(known):
         return np.zeros(len(keys), bool)
     return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
+
+
+COUNTED = "chunk long, bucket long, keys binary, counts binary"
+
+
+def short(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """What a key is known by once it was packed in half: its bucket and its lower half."""
+    return bucket_of(keys, buckets) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
+
+
+def with_totals(requests: DataFrame, least: int) -> DataFrame:
+    """Answer every chunk with those of its keys that occur ``least`` times or more in all, and their totals.
+
+    Requests are packed in half (``kind`` uint32) and their marks are uint32 counts. Keys that
+    agree in :func:`short` share a total, so a total may be too high but never too low, and
+    every chunk gets the same one.
+    """
+    def answer(table: pa.Table) -> pa.Table:
+        blobs = table["keys"].to_pylist()
+        keys = np.frombuffer(b"".join(blobs), np.uint32)
+        order, begin, count = occurrences(keys)
+        marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint32)[order]
+        totals = np.zeros(len(keys), np.int64)
+        totals[order] = np.repeat(np.add.reduceat(marks, begin, dtype=np.int64), count)
+        picked = totals >= least
+        cuts = np.cumsum([0] + [len(b) // 4 for b in blobs])
+        parts = [(slice(a, b), picked[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+        out = pa.table({"chunk": table["chunk"], "bucket": table["bucket"],
+                        "keys": pa.array([keys[p][k].tobytes() for p, k in parts], pa.binary()),
+                        "counts": pa.array([totals[p][k].tobytes() for p, k in parts], pa.binary())})
+        return out.filter(pa.array([bool(k.any()) for _, k in parts], pa.bool_()))
+
+    return requests.groupBy("bucket").applyInArrow(answer, COUNTED)
+
+
+def totals_of(keys: np.ndarray, answered: pa.Table, buckets: int) -> np.ndarray:
+    """The total answered for each of a chunk's keys, 0 for those left out."""
+    if not len(answered) or not len(keys):
+        return np.zeros(len(keys), np.int64)
+    halves = [np.frombuffer(k, np.uint32) for k in answered["keys"].to_pylist()]
+    bucket = np.repeat(np.asarray(answered["bucket"]).astype(np.uint64), [len(h) for h in halves])
+    known = bucket << np.uint64(32) | np.concatenate(halves)
+    totals = np.frombuffer(b"".join(answered["counts"].to_pylist()), np.int64)
+    order = np.argsort(known)
+    known, totals = known[order], totals[order]
+    wanted = short(keys, buckets)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return np.where(known[at] == wanted, totals[at], 0)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.byte_bpe import decode, encode
+from tidemark.llm.jaccard_join import similar_text_groups
 from tidemark.llm.language_id import identify_languages, train_filter
 from tidemark.llm.lm_scoring import score_texts
 from tidemark.llm.packing import pack_sequences, token_pieces
@@ -99,3 +100,8 @@ def byte_bpe_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return encode(_documents(spark, data_dir), path).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(decode(F.col("ids"), path), 256).alias("decoded_sha256"))
+
+
+def similar_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of 4-word shingles have a Jaccard similarity of 0.85 or more."""
+    return similar_text_groups(_documents(spark, data_dir), shingle=4, percent=85)

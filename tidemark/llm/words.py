@@ -14,6 +14,9 @@ import pyarrow as pa
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Lower-cases A-Z and leaves every other byte alone.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 #: Bytes hashed at once; keeps temporary arrays small for any text length.
 PIECE_BYTES = 1 << 20
 
@@ -80,11 +83,13 @@ class Words:
         return out
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find the words of every text in a string array."""
+def split_words(texts: pa.Array, lower: bool = False, is_space: np.ndarray = IS_SPACE) -> Words:
+    """Find the words of every text in a string array; ``lower`` lower-cases A-Z in them."""
     data, offsets = text_buffer(texts)
+    if lower:
+        data = LOWER[data]
     solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = ~IS_SPACE[data]
+    solid[1:-1] = ~is_space[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before, after = solid[:-1], solid[1:]
