@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.byte_bpe import decode, encode
+from tidemark.llm.collocations import collocations
 from tidemark.llm.jaccard_join import similar_text_groups
 from tidemark.llm.language_id import identify_languages, train_filter
 from tidemark.llm.lm_scoring import score_texts
 from tidemark.llm.packing import pack_sequences, token_pieces
+from tidemark.llm.periodic_runs import collapse_runs
 from tidemark.llm.secret_scan import KINDS, scan_secrets
 from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.llm.span_hashes import compare_with_edited
@@ -105,3 +107,22 @@ def byte_bpe_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def similar_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of 4-word shingles have a Jaccard similarity of 0.85 or more."""
     return similar_text_groups(_documents(spark, data_dir), shingle=4, percent=85)
+
+
+def collocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of 2 to 4 words of every language."""
+    return collocations(_documents(spark, data_dir, "lang"), longest=4, least=30, top=2000)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs of repeated words it holds, the longest one, and digests.
+
+    ``runs_sha256`` covers the list of runs and ``collapsed_sha256`` the text with every run cut to one round.
+    """
+    found = collapse_runs(docs).withColumn("best", F.array_max(F.transform("runs", lambda r: F.struct(
+        r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period")))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("best.start")).alias("start"), F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"), F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"))

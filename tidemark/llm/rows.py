@@ -14,6 +14,12 @@ def quoted(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def row_hash(docs: DataFrame):
+    """A hash of all columns that Spark can hash, to spread rows by."""
+    kinds = ((f.name, f.dataType.simpleString()) for f in docs.schema.fields)
+    return F.xxhash64(*[quoted(name) for name, kind in kinds if "map<" not in kind and "variant" not in kind])
+
+
 def carried(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Two columns: ``row``, a struct of every other input column, and ``text``.
 
