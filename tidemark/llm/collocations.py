@@ -166,7 +166,11 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     counted = written(frequent_phrases(docs, text_col, lang_col, longest, least), "phrases")
     candidates = counted.where("words > 1").select("lang", "words", "phrase", F.col("count").alias("a"))
     kept = _parts(candidates, counted).join(_swallowed(candidates, longest, swallowed_percent), ["lang", "phrase"], "left_anti")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # Ranked in parts first, so that no task sorts all phrases of a large language.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(parts)))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = counted.where("words = 0").select("lang", F.col("count").alias("n"))
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
