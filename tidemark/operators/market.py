@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.prices import percent_change
 from tidemark.functions.timefmt import tick_order
 
 GAP_MINUTES = 5
@@ -55,8 +56,29 @@ def feed_gaps(ticks: DataFrame, minutes: int = GAP_MINUTES) -> DataFrame:
                     F.col("longest.end").alias("longest_end")))
 
 
+def price_jumps(bars: DataFrame, percent: float = 5.0) -> DataFrame:
+    """Bars whose mean lies ``percent`` or more above or below that of the symbol's previous bar.
+
+    Bars with a null, NaN, infinite, zero or negative mean are passed over, also as previous
+    ones. The previous bar may be of any age. This is the batch form of the stream's price alerts.
+    """
+    usable = bars.where((F.col("avg_price") > 0) & (F.col("avg_price") < F.lit(float("inf"))))
+    change = percent_change("avg_price", "prev_price")
+    return (usable.withColumn("prev_price", F.lag("avg_price").over(Window.partitionBy("symbol").orderBy("window_start")))
+            .select("symbol", "window_start", "avg_price", "prev_price", change.alias("change_pct"))
+            .where(F.abs("change_pct") >= percent))
+
+
 # --- reference SQL (DuckDB dialect) -------------------------------------------
 
+PRICE_JUMPS_SQL = """
+WITH b AS (
+  SELECT symbol, window_start, avg_price, lag(avg_price) OVER (PARTITION BY symbol ORDER BY window_start) AS prev_price
+  FROM minute_bars WHERE avg_price > 0 AND isfinite(avg_price)),
+c AS (SELECT *, (avg_price - prev_price) / prev_price * 100 AS change_pct FROM b)
+SELECT * FROM c WHERE abs(change_pct) >= 5
+"""
+
 DAILY_OHLC_SQL = """
 WITH d AS (
   SELECT symbol, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS dt,

@@ -70,12 +70,13 @@ def reject_reason() -> Column:
             .when(F.col("event_time").isNull(), F.lit("missing_event_time")))
 
 
-def checked_ticks(records: DataFrame) -> DataFrame:
+def checked_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every record decoded, with event time and ``reject_reason`` (null when valid).
 
-    Carries partition, offset and the raw value so rejects keep their payload.
+    Carries partition, offset and the raw value so rejects keep their payload; ``keep``
+    names further record columns to carry, such as ``topic``.
     """
-    decoded = with_event_time(decode_ticks(records, keep=("partition", "offset", "value")))
+    decoded = with_event_time(decode_ticks(records, keep=("partition", "offset", "value", *keep)))
     return decoded.withColumn("reject_reason", reject_reason())
 
 
