@@ -22,7 +22,8 @@ from tidemark.sinks.lake import read_lake
 from tidemark.sinks.topic import publish_to_folder, topic_folder
 from tidemark.sources.tables import read_table, spread_input
 from tidemark.sources.topic import folder_records, folder_responses
-from tidemark.streaming.ingest import write_lake_batch, write_tick_batch
+from tidemark.streaming.alerts import alert_table_at, start_jump_alerts
+from tidemark.streaming.ingest import DRAIN, write_lake_batch, write_tick_batch
 from tidemark.streaming.pipeline import IngestPipeline
 from tidemark.streaming.quotes import ingest_replies, quote_tables, start_quote_ingest
 
@@ -243,6 +244,11 @@ def feed_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.feed_gaps(_ticks(spark, data_dir))
 
 
+def price_jump_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored bars whose mean jumps by 5 percent or more against the symbol's previous bar."""
+    return market.price_jumps(_bars(spark, data_dir))
+
+
 # --- quote polling ----------------------------------------------------------
 
 def quote_flatten_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,6 +348,14 @@ def stream_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_stream_ingest_job(spark, data_dir)
 
 
+def price_jump_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts raised while the topic streams: closed bars that jump by 5 percent or more."""
+    root = run_folder(spark, "price-alerts")
+    table = alert_table_at(f"{root}/alerts")
+    start_jump_alerts(_record_stream(spark, data_dir), table, f"{root}/checkpoint", trigger=DRAIN).awaitTermination()
+    return table.read(spark)
+
+
 def lake_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the lake; returns the lake read back with its schema."""
     pipeline = _pipeline(spark, "lake-stream-ingest")
