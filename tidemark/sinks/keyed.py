@@ -9,9 +9,12 @@ per topic partition, a window range, a date range), which the source prunes.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -27,6 +30,9 @@ DATE_PARTITION = "dt"
 # Up to this many dates, a lookup lists only those date directories; beyond it,
 # the whole table is listed and pruned by a filter on the date column.
 MAX_LISTED_DATES = 64
+# Rewritten dates lie in folders of their own, which scans of the table's folder skip.
+COPIES, COPY_INDEX = "_copies", "index"
+COPY_SCHEMA = "day date, folder string, number bigint"
 
 
 @dataclass
@@ -57,19 +63,71 @@ class ParquetTable:
 
     def stored(self, spark: SparkSession, dates: list | None = None) -> DataFrame:
         """The files' rows (with the hidden date column when there is one), optionally of some dates."""
+        return reduce(DataFrame.unionByName, self.scans(spark, dates))
+
+    def scans(self, spark: SparkSession, dates: list | None = None) -> list[DataFrame]:
+        """One scan per folder that holds rows: the table's own, then those of rewritten dates."""
+        moved = self.rewritten(spark)
+        if not moved:
+            return [self._scan(spark, self.path, dates)]
+        own = self._scan(spark, self.path, None if dates is None else [d for d in dates if d not in moved])
+        if dates is None:
+            own = own.where(~F.col(DATE_PARTITION).isin([F.lit(d) for d in moved]))
+        wanted = moved if dates is None else {d: moved[d] for d in dates if d in moved}
+        folders = {folder: [d for d in wanted if wanted[d] == folder] for folder in sorted(set(wanted.values()))}
+        return [own, *[self._scan(spark, folder, days) for folder, days in folders.items()]]
+
+    def _scan(self, spark: SparkSession, folder: str, dates: list | None) -> DataFrame:
+        """A folder's rows; up to ``MAX_LISTED_DATES`` dates, only their directories are listed."""
         schema = self._stored_schema()
-        reader = spark.read.schema(schema)
-        path = self.path
-        if dates is not None:
+        if dates is not None and not dates:
+            return spark.createDataFrame([], schema)
+        reader, path = spark.read.schema(schema), folder
+        if dates is not None and len(dates) <= MAX_LISTED_DATES:
             listed = ",".join(sorted({str(d) for d in dates}))
-            reader = reader.option("basePath", self.path)
-            path = f"{self.path}/{DATE_PARTITION}={{{listed}}}"
+            reader, path = reader.option("basePath", folder), f"{folder}/{DATE_PARTITION}={{{listed}}}"
         try:
-            return reader.parquet(path)
+            rows = reader.parquet(path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return spark.createDataFrame([], schema)
             raise
+        if dates is not None and len(dates) > MAX_LISTED_DATES:
+            rows = rows.where(F.col(DATE_PARTITION).isin([F.lit(d) for d in dates]))
+        return rows
+
+    def rewritten(self, spark: SparkSession) -> dict[dt.date, str]:
+        """Dates whose rows were replaced, with the folder that holds each date now."""
+        if not self.dated:
+            return {}
+        try:
+            copies = spark.read.schema(COPY_SCHEMA).parquet(f"{self.path}/{COPIES}/{COPY_INDEX}")
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                return {}
+            raise
+        newest = copies.groupBy("day").agg(F.max_by("folder", "number").alias("folder"))
+        return {r["day"]: f"{self.path}/{COPIES}/{r['folder']}" for r in newest.collect()}
+
+    def replace(self, spark: SparkSession, dates: list, rows: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``rows(old rows)`` in place of all rows of some dates of a dated table.
+
+        The new rows go to a folder of their own, which readers and writers use for these dates
+        from then on. It counts only once it is complete and listed, so a run that stops
+        midway changes nothing. Old files stay for readers that still use them; storage
+        rules may remove them. Rows added by others meanwhile stop the replacement.
+        """
+        before = self._files(spark, dates)
+        name = uuid.uuid4().hex
+        self._append(rows(self.stored(spark, dates)), f"{self.path}/{COPIES}/{name}")
+        if self._files(spark, dates) != before:
+            raise RuntimeError(f"{self.path}: rows were added to dates being rewritten; run again")
+        index = f"{self.path}/{COPIES}/{COPY_INDEX}"
+        number = spark.read.schema(COPY_SCHEMA).parquet(index).agg(F.max("number")).first()[0] + 1 if self.rewritten(spark) else 0
+        (spark.createDataFrame([(d, name, number) for d in dates], COPY_SCHEMA).coalesce(1).write.mode("append").parquet(index))
+
+    def _files(self, spark: SparkSession, dates: list) -> set[str]:
+        return {f for scan in self.scans(spark, dates) for f in scan.inputFiles()}
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows; an absent table reads as empty."""
@@ -80,18 +138,27 @@ class ParquetTable:
         """Keys of the stored rows inside ``bounds``, reading only the given dates of a dated table."""
         if dates is not None and not dates:
             return spark.createDataFrame([], self._stored_schema()).select(*self.key)
-        if dates is not None and self.dated and len(dates) <= MAX_LISTED_DATES:
-            rows = self.stored(spark, dates)
-        else:
-            rows = self.stored(spark)
-            if dates is not None and self.dated:
-                rows = rows.where(F.col(DATE_PARTITION).isin([F.lit(d) for d in dates]))
+        rows = self.stored(spark, dates if self.dated else None)
         if bounds is not None:
             rows = rows.where(bounds)
         return rows.select(*self.key)
 
     def write(self, rows: DataFrame) -> None:
         """Append rows; files are sorted by ``sort_by`` so min/max statistics prune reads."""
+        moved = self.rewritten(rows.sparkSession)
+        if not moved:
+            return self._append(rows, self.path)
+        day = F.to_date(self.date_of) if self.date_of else F.col(DATE_PARTITION)
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            days = [r[0] for r in rows.select(day).distinct().collect()]
+            for folder in sorted({moved.get(d, self.path) for d in days}):
+                here = [F.lit(d) for d in days if moved.get(d, self.path) == folder]
+                self._append(rows.where(day.isin(here)), folder)
+        finally:
+            rows.unpersist()
+
+    def _append(self, rows: DataFrame, folder: str) -> None:
         out = rows.select(*[f.name for f in self.schema.fields])
         partitions = list(self.partition_by)
         if self.date_of:
@@ -102,7 +169,7 @@ class ParquetTable:
         writer = out.write.mode("append")
         if partitions:
             writer = writer.partitionBy(*partitions)
-        writer.parquet(self.path)
+        writer.parquet(folder)
 
 
 @dataclass

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ NULL_NAME = "__HIVE_DEFAULT_PARTITION__"
 # parallelism follows a batch's data while files stay about one per directory.
 DIRECTORIES_PER_TASK = 32
 ROWS_PER_TASK = 4_000_000
+# Size of a compacted lake file, if there is that much data.
+TARGET_FILE_BYTES = 128 << 20
 
 
 def partition_value_ok(symbol: str = "symbol"):
@@ -86,6 +89,49 @@ def write_lake(rows: DataFrame, path: str) -> int:
                            layout=lambda fresh: fresh.repartitionByRange(tasks, "dt", "symbol", "id"))
 
 
+def lake_files(spark: SparkSession, path: str) -> DataFrame:
+    """Number and total size of the data files per ``dt`` and ``symbol``; no data column is read."""
+    name, size = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")
+    scans = [scan.select("dt", "symbol", name, size) for scan in lake_table(path).scans(spark) if scan.inputFiles()]
+    if not scans:
+        return spark.createDataFrame([], "dt date, symbol string, n_files bigint, bytes bigint")
+    return (reduce(DataFrame.union, scans).distinct().groupBy("dt", "symbol")
+            .agg(F.count(F.lit(1)).alias("n_files"), F.sum("size").alias("bytes")))
+
+
+def compact_lake(spark: SparkSession, path: str, first_day: str | dt.date | None = None,
+                 last_day: str | dt.date | None = None, target_bytes: int = TARGET_FILE_BYTES) -> list[dt.date]:
+    """Rewrite dates that have many small files into few of about ``target_bytes``; returns those dates.
+
+    Only dates where some symbol has more files than its data calls for are rewritten, so
+    running again does nothing. The lake can be read meanwhile, and its stream goes on
+    afterwards; see :meth:`ParquetTable.replace`.
+    """
+    # Rounded down: small files take more room than the same rows in a large one.
+    pieces = F.greatest(F.lit(1), F.col("bytes") / target_bytes).cast("bigint")
+    files = lake_files(spark, path).withColumn("pieces", pieces)
+    if first_day is not None:
+        files = files.where(F.col("dt") >= F.lit(str(first_day)).cast("date"))
+    if last_day is not None:
+        files = files.where(F.col("dt") <= F.lit(str(last_day)).cast("date"))
+    files = files.persist()
+    try:
+        days = (files.groupBy("dt").agg(F.max(F.col("n_files") > 2 * F.col("pieces") - 1).alias("many"), F.count(F.lit(1)).alias("dirs"),
+                                        F.sum("pieces").alias("pieces")).where("many").collect())
+        dates = sorted(r["dt"] for r in days)
+        if dates:
+            tasks = max(sum(r["pieces"] - r["dirs"] for r in days), sum(r["dirs"] for r in days) // DIRECTORIES_PER_TASK, 1)
+            piece = F.pmod(F.xxhash64("id"), F.col("pieces"))
+
+            def merged(rows: DataFrame) -> DataFrame:
+                return rows.join(files.select("dt", "symbol", "pieces"), ["dt", "symbol"]).repartition(tasks, "dt", "symbol", piece)
+
+            lake_table(path).replace(spark, dates, merged)
+        return dates
+    finally:
+        files.unpersist()
+
+
 def read_lake(spark: SparkSession, path: str, first_day: str | dt.date | None = None,
               last_day: str | dt.date | None = None, symbols: Sequence[str] | None = None) -> DataFrame:
     """Lake ticks for ``first_day <= dt <= last_day`` and, when given, the listed symbols."""
