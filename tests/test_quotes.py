@@ -68,9 +68,9 @@ def test_watchlist_laws(spark):
 def test_odd_reply_bodies(spark):
     # Made-up bodies: elements that are no quotes, and text after the array.
     when = dt.datetime(2026, 5, 4, 0, 0, 1)
-    bodies = ['[{"symbol":7,"price":"1"},5,{"symbol":"A","price":" 2.50 "}]', '[{"symbol":"A","price":"1"}]xyz', "[],[]", " [ ] "]
+    bodies = ['[{"symbol":7,"price":"1"},5,{"symbol":"A","price":" 2.50 "}]', '[{"symbol":"A","price":"1"}]xyz', "[],[]", " [ ] ", '[{"symbol":"B","price":"1"}],[]]', "[{'symbol':'C','price':'1'}]"]
     replies = spark.createDataFrame([(i, 1, when, 200, b) for i, b in enumerate(bodies)], RESPONSE_SCHEMA)
     got = [(r["response_id"], r["pos"], r["symbol"], r["price_text"]) for r in quotes.flatten_quotes(replies).orderBy("pos").collect()]
     assert got == [(0, 0, None, "1"), (0, 1, None, None), (0, 2, "A", " 2.50 ")]
     errors = {r["response_id"]: r["reason"] for r in quotes.quote_response_errors(replies).collect()}
-    assert errors == {1: "not_quote_array", 2: "not_quote_array", 3: "empty_array"}
+    assert errors == dict.fromkeys((1, 2, 4, 5), "not_quote_array") | {3: "empty_array"}

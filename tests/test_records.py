@@ -99,6 +99,12 @@ def test_dirty_messages(spark):
     got = ops.decode_ticks(records(spark, [(i, v, None) for i, v in enumerate(typed)])).orderBy("id").collect()
     assert [(r["symbol"], r["price"], r["source"], r["event_time"]) for r in got] == [
         ("A", None, None, None), (None, 2.0, None, None), (None,) * 4, (None,) * 4, ("A", 1.0, None, None)]
+    # Numbers keep their own text; what follows a complete object, or single quotes, makes it no message.
+    whole = [b'{"symbol":7.10,"price":1}', b'{"symbol":1e3,"price":1}', b'{"price":2, "x":{"symbol":1}, "symbol" : -0 }', b'{"symbol":12345678901234567890123}',
+             b'{"symbol":"A","price":1},{"x":1}]', b'{"symbol":"A","price":1}},{"end":1}]', b"{'symbol':'A','price':1}", b'{"symbol":"A","price":1}}']
+    got = ops.decode_ticks(records(spark, [(i, v, None) for i, v in enumerate(whole)])).orderBy("id").collect()
+    assert [r["symbol"] for r in got] == ["7.10", "1e3", "-0", "12345678901234567890123", None, None, None, None]
+    assert [r["price"] for r in got] == [1.0, 1.0, 2.0, None, None, None, None, None]
     nan = ops.checked_ticks(records(spark, [(0, b'{"symbol":"A","price":NaN,"ingest_ts":1}', None)])).first()
     assert math.isnan(nan["price"]) and nan["reject_reason"] is None
 

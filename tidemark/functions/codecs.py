@@ -25,20 +25,24 @@ def bytes_text(col: Column | str) -> Column:
     return as_col(col).cast("string")
 
 
-def only_json_value(text: Column, element_type: str) -> Column:
-    """Parse text that must be one JSON value: an array of that value and an end mark, else null.
+def only_json_value(text: Column, value_type: str) -> Column:
+    """Parse text that must be exactly one JSON value; read it with :func:`json_value`.
 
-    Spark's JSON reader stops after the first value, so the text is put into an array before
-    an end mark: anything after the value then breaks the parse or changes the array's size.
-    Read the value with :func:`json_value` from the resulting column.
+    Spark's JSON reader stops after the first value. The text is therefore put into an object,
+    followed by a second one that holds the text's hash: anything after the value then breaks
+    the parse or leaves the second object without the right hash. The text stays with the result.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{element_type}>",
-                       {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit('[{"value":'), text, F.lit('},{"end":'), mark.cast("string"), F.lit("}]"))
+    parsed = F.from_json(wrapped, f"array<struct<value {value_type}, end bigint>>",
+                         {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
+    return F.struct(parsed.alias("parsed"), mark.alias("mark"), text.alias("text"))
 
 
-def json_value(parsed: Column | str) -> Column:
+def json_value(column: Column | str) -> Column:
     """The value that :func:`only_json_value` parsed, or null if the text was not exactly one."""
-    return F.when(F.size(parsed) == 2, F.get(as_col(parsed), F.lit(0)))
+    parsed = as_col(column).parsed
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1)).end == as_col(column).mark), F.get(parsed, F.lit(0)).value)
 
 
 def _is_number(kind: Column) -> Column:
@@ -52,6 +56,18 @@ def json_string(value: Column, numbers: bool = False) -> Column:
     return F.when(wanted, value.cast("string"))
 
 
+def json_number_text(value: Column, text: Column, field: str) -> Column:
+    """A number as it is written in field ``field`` of the JSON object ``text``, null if ``value`` is none.
+
+    Spark's JSON functions keep only the number itself (7.10 becomes 7.1), so its text is looked
+    up: the last number given to a field of that name which has the same value.
+    """
+    number = value.cast("double")
+    written = F.regexp_extract_all(text, F.lit(rf'(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda t: t.try_cast("double") == number)
+    return F.when(_is_number(F.schema_of_variant(value)), F.coalesce(F.get(same, F.size(same) - 1), value.cast("string")))
+
+
 def json_double(value: Column) -> Column:
     """A variant's value if it is a JSON number, NaN included, else null."""
     return F.when(_is_number(F.schema_of_variant(value)), value.cast("double"))

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.codecs import (bytes_text, json_double, json_long, json_string, json_value,
-                                       only_json_value, record_id)
+from tidemark.functions.codecs import (bytes_text, json_double, json_long, json_number_text, json_string,
+                                       json_value, only_json_value, record_id)
 from tidemark.functions.timefmt import instant, millis_to_timestamp
 from tidemark.schemas import MESSAGE_FIELDS, TICK_COLUMNS
 from tidemark.sinks.lake import partition_value_ok
@@ -38,7 +38,8 @@ def decode_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     parsed = records.select(record_id().alias("id"), *keep,
                             F.explode(F.array(only_json_value(bytes_text("value"), MESSAGE_FIELDS))).alias("_m"))
     message = json_value("_m")
-    return parsed.select("id", json_string(message.symbol, numbers=True).alias("symbol"),
+    symbol = F.coalesce(json_string(message.symbol), json_number_text(message.symbol, F.col("_m.text"), "symbol"))
+    return parsed.select("id", symbol.alias("symbol"),
                          json_double(message.price).alias("price"), json_string(message.source).alias("source"),
                          json_string(message.event_time).alias("event_time"),
                          json_long(message.ingest_ts).alias("ingest_ts"), *keep)
