@@ -16,6 +16,10 @@ from tidemark.sinks.lake import partition_value_ok
 from tidemark.sources.tables import spread_input
 
 
+# What the reject table keeps of a record beside its value.
+RECORD_ORIGIN = ("key", "timestamp")
+
+
 def topic_records(records: DataFrame) -> DataFrame:
     """Records for inspection: position, arrival time, key and value as UTF-8 text.
 
@@ -93,6 +97,16 @@ def tick_rejects(checked: DataFrame) -> DataFrame:
                     bytes_text("value").alias("value_text")))
 
 
+def stored_rejects(checked: DataFrame, reason: str = "reject_reason") -> DataFrame:
+    """Rows for the reject table: records with a reason, their key and value as text and their arrival.
+
+    ``checked`` also carries the record columns ``RECORD_ORIGIN``.
+    """
+    return checked.where(F.col(reason).isNotNull()).select(
+        "id", F.col(reason).alias("reason"), bytes_text("value").alias("value_text"), bytes_text("key").alias("key_text"),
+        F.col("timestamp").alias("arrived"))
+
+
 def split_ticks(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid ticks, rejects): together they hold every input record exactly once."""
     checked = checked_ticks(records)
@@ -104,13 +118,12 @@ def all_rejects(records: DataFrame) -> DataFrame:
 
     A symbol that cannot name a lake partition gives reason ``bad_partition_value``; an
     invalid tick keeps its tick reason. Redelivered copies are collapsed after the decision,
-    so only rejects are shuffled. Columns: id, reason, value_text.
+    so only rejects are shuffled. Columns are those of the reject table.
     """
-    checked = checked_ticks(spread_input(records))
+    checked = checked_ticks(spread_input(records), keep=RECORD_ORIGIN)
     reason = F.coalesce(F.col("reject_reason"),
                         F.when(~partition_value_ok(), F.lit("bad_partition_value")))
-    return (checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("id", "reason", bytes_text("value").alias("value_text")).distinct())
+    return stored_rejects(checked.withColumn("reason", reason), "reason").distinct()
 
 
 def inspect_topic(records: DataFrame, start=None, end=None) -> DataFrame:

@@ -16,15 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.functions.timefmt import instant
 from tidemark.operators import analytics, bars, market, quotes, records
 from tidemark.plans.dashboard import dashboard_refresh
+from tidemark.schemas import TICK_COLUMNS
 from tidemark.session import run_folder
 from tidemark.sinks.keyed import append_new_rows
 from tidemark.sinks.lake import read_lake
+from tidemark.sinks.retention import trim_ticks
 from tidemark.sinks.topic import publish_to_folder, topic_folder
 from tidemark.sources.tables import read_table, spread_input
 from tidemark.sources.topic import folder_records, folder_responses
 from tidemark.streaming.alerts import alert_table_at, start_jump_alerts
 from tidemark.streaming.ingest import DRAIN, write_lake_batch, write_tick_batch
 from tidemark.streaming.pipeline import IngestPipeline
+from tidemark.streaming.recovery import reprocess_rejects
 from tidemark.streaming.quotes import ingest_replies, quote_tables, start_quote_ingest
 
 # The instant the catalogue's dashboard and freshness jobs report as of (UTC).
@@ -363,6 +366,21 @@ def lake_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lake(spark, pipeline.lake_path)
 
 
+def tick_table_trim_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick table after old ticks that the lake holds left it; both are filled from the topic."""
+    pipeline = _pipeline(spark, "tick-trim")
+    pipeline.drain(_record_stream(spark, data_dir), sinks=("ticks", "lake"))
+    trim_ticks(spark, pipeline.tick_table, pipeline.lake_path, as_of=LOAD_INSTANT)
+    return pipeline.tick_table.read(spark).select(*TICK_COLUMNS)
+
+
+def reject_reprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks recovered from the topic's rejected records and moved to the tick table."""
+    pipeline = _pipeline(spark, "reject-recovery")
+    pipeline.drain(_record_stream(spark, data_dir), sinks=("ticks",))
+    return reprocess_rejects(spark, pipeline.reject_table, pipeline.tick_table, LOAD_INSTANT)
+
+
 def batch_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records read and rows written per sink in one ingest run into empty sinks."""
     pipeline = _pipeline(spark, "ingest-run")
@@ -416,7 +434,7 @@ def rejected_tick_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected records (invalid ticks, unwritable lake symbols) stored once per id."""
     table = _pipeline(spark, "reject-table").reject_table
     append_new_rows(table, records.all_rejects(_records(spark, data_dir)), label="reject table")
-    return table.read(spark)
+    return table.read(spark).select("id", "reason", "value_text")
 
 
 def kafka_tick_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:

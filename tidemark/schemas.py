@@ -65,13 +65,17 @@ BAR_SCHEMA = T.StructType([
 BAR_COLUMNS = [f.name for f in BAR_SCHEMA.fields]
 BAR_KEY = ["symbol", "window_start"]
 
-# A rejected topic record kept for inspection.
+# A rejected topic record, kept for inspection and for reading it again.
 REJECT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("reason", T.StringType()),
     T.StructField("value_text", T.StringType()),
+    T.StructField("key_text", T.StringType()),
+    T.StructField("arrived", T.TimestampType()),
 ])
 
+REJECT_COLUMNS = [f.name for f in REJECT_SCHEMA.fields]
+
 # A record published to the tick topic by the quote poller.
 TOPIC_RECORD_SCHEMA = T.StructType([
     T.StructField("response_id", T.LongType()),

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.schemas import LAKE_COLUMNS, LAKE_SCHEMA
+from tidemark.schemas import LAKE_COLUMNS, LAKE_SCHEMA, REJECT_SCHEMA
 from tidemark.sinks.keyed import ParquetTable, append_new_rows
 
 MAX_PARTITION_VALUE_BYTES = 200
@@ -48,15 +48,15 @@ def lake_table(path: str) -> ParquetTable:
 def split_for_lake(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lake rows with ``dt``, rejects with reason ``bad_partition_value``).
 
-    ``ticks`` are valid ticks; a ``value_text`` column, when present, is kept
-    on the rejects as the raw record value.
+    ``ticks`` are valid ticks; the reject table's other columns, such as the raw
+    ``value_text``, are kept on the rejects when present.
     """
     with_dt = ticks.withColumn("dt", F.to_date("event_time"))
     ok = partition_value_ok()
     rows = with_dt.where(ok).select(*LAKE_COLUMNS)
-    value_text = F.col("value_text") if "value_text" in ticks.columns else F.lit(None).cast("string")
-    rejects = with_dt.where(~ok).select("id", F.lit("bad_partition_value").alias("reason"),
-                                        value_text.alias("value_text"))
+    kept = [F.col(f.name) if f.name in ticks.columns else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in REJECT_SCHEMA.fields if f.name not in ("id", "reason")]
+    rejects = with_dt.where(~ok).select("id", F.lit("bad_partition_value").alias("reason"), *kept)
     return rows, rejects
 
 

@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.codecs import PARTITION_SHIFT
+from tidemark.functions.codecs import PARTITION_SHIFT, bytes_text
 from tidemark.functions.timefmt import instant
 from tidemark.operators.bars import tumbling_bars
-from tidemark.operators.records import checked_ticks, tick_rejects
+from tidemark.operators.records import RECORD_ORIGIN, checked_ticks, stored_rejects
 from tidemark.schemas import BAR_COLUMNS, BAR_KEY, TICK_COLUMNS
 from tidemark.sinks.keyed import JdbcTable, ParquetTable, append_new_rows, id_bounds
 from tidemark.sinks.lake import split_for_lake, write_lake
@@ -70,28 +70,25 @@ def _stored_ticks(checked: DataFrame, processed_at) -> DataFrame:
     return valid.select(*TICK_COLUMNS, instant(processed_at).alias("processed_at"))
 
 
-def _reject_rows(checked: DataFrame) -> DataFrame:
-    return tick_rejects(checked).select("id", "reason", "value_text")
-
-
-def _batch_summary(checked: DataFrame) -> tuple[int, int, Column | None, list]:
-    """Records, rejects, an id-range predicate and the valid ticks' dates of a decoded batch.
+def _batch_summary(checked: DataFrame) -> tuple[int, int, Column | None, list, list]:
+    """Records, rejects, an id-range predicate and the dates of valid ticks and of rejects of a decoded batch.
 
     One small aggregate, one row per topic partition back to the driver: the
     id ranges bound the keyed-table lookups of both the tick and the reject
-    table, the dates pick the tick table's date directories.
+    table, the dates pick both tables' date directories.
     """
     valid_date = F.when(F.col("reject_reason").isNull(), F.to_date("event_time"))
+    reject_date = F.when(F.col("reject_reason").isNotNull(), F.to_date("timestamp"))
     rows = (checked.groupBy(F.shiftright("id", PARTITION_SHIFT).alias("_p"))
             .agg(F.count(F.lit(1)).alias("n"), F.count("reject_reason").alias("n_rejects"),
                  F.min("id").alias("lo"), F.max("id").alias("hi"),
-                 F.collect_set(valid_date).alias("days")).collect())
+                 F.collect_set(valid_date).alias("days"), F.collect_set(reject_date).alias("reject_days")).collect())
     predicate = None
     for r in rows:
         part = F.col("id").between(int(r["lo"]), int(r["hi"]))
         predicate = part if predicate is None else predicate | part
-    dates = sorted({d for r in rows for d in r["days"]})
-    return sum(r["n"] for r in rows), sum(r["n_rejects"] for r in rows), predicate, dates
+    dates, reject_dates = (sorted({d for r in rows for d in r[c]}) for c in ("days", "reject_days"))
+    return sum(r["n"] for r in rows), sum(r["n_rejects"] for r in rows), predicate, dates, reject_dates
 
 
 def write_tick_batch(records: DataFrame, tick_table: ParquetTable | JdbcTable,
@@ -102,9 +99,9 @@ def write_tick_batch(records: DataFrame, tick_table: ParquetTable | JdbcTable,
     The decoded batch is persisted once and feeds both outputs and the counts;
     an empty batch writes nothing.
     """
-    checked = checked_ticks(spread_input(records)).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = checked_ticks(spread_input(records), keep=RECORD_ORIGIN).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_read, n_rejects, bounds, dates = _batch_summary(checked)
+        n_read, n_rejects, bounds, dates, reject_dates = _batch_summary(checked)
         if counts is not None:
             counts.add("ticks", batch_id, "records_read", n_read)
         if n_read == 0:
@@ -112,7 +109,7 @@ def write_tick_batch(records: DataFrame, tick_table: ParquetTable | JdbcTable,
         ticks = _stored_ticks(checked, processed_at)
         n_ticks = append_new_rows(tick_table, ticks, bounds=bounds, label="tick table", dates=dates)
         if reject_table is not None and n_rejects:
-            append_new_rows(reject_table, _reject_rows(checked), bounds=bounds, label="reject table")
+            append_new_rows(reject_table, stored_rejects(checked), bounds=bounds, label="reject table", dates=reject_dates)
         if counts is not None:
             counts.add("ticks", batch_id, "ticks_written", n_ticks)
             counts.add("ticks", batch_id, "rejects", n_rejects)
@@ -202,15 +199,16 @@ def write_lake_batch(records: DataFrame, lake_path: str,
 
     An empty batch writes nothing; rejects are looked up inside their id ranges.
     """
-    checked = checked_ticks(spread_input(records)).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = checked_ticks(spread_input(records), keep=RECORD_ORIGIN).persist(StorageLevel.MEMORY_AND_DISK)
     valid = (checked.where(F.col("reject_reason").isNull())
-             .select(*TICK_COLUMNS, F.col("value").cast("string").alias("value_text")))
+             .select(*TICK_COLUMNS, bytes_text("value").alias("value_text"), bytes_text("key").alias("key_text"), F.col("timestamp").alias("arrived")))
     try:
         rows, rejects = split_for_lake(valid)
         n = write_lake(rows, lake_path)
-        reject_bounds = id_bounds(rejects) if reject_table is not None else None
-        if reject_bounds is not None:
-            append_new_rows(reject_table, rejects, bounds=reject_bounds, label="reject table")
+        if reject_table is not None:
+            reject_dates = sorted(r[0] for r in rejects.select(F.to_date("arrived")).distinct().collect())
+            if reject_dates:
+                append_new_rows(reject_table, rejects, bounds=id_bounds(rejects), label="reject table", dates=reject_dates)
         if counts is not None:
             counts.add("lake", batch_id, "lake_rows", n)
     finally:

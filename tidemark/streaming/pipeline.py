@@ -37,8 +37,8 @@ def bar_table_at(path: str) -> ParquetTable:
 
 
 def reject_table_at(path: str) -> ParquetTable:
-    """Rejected records keyed by id, with the reason and the raw value."""
-    return ParquetTable(path=path, schema=REJECT_SCHEMA, key=["id"], sort_by=["id"])
+    """Rejected records keyed by id, with the reason and the raw record, in date directories of arrival."""
+    return ParquetTable(path=path, schema=REJECT_SCHEMA, key=["id"], sort_by=["id"], date_of="arrived")
 
 
 @dataclass
