@@ -97,14 +97,14 @@ def tick_rejects(checked: DataFrame) -> DataFrame:
                     bytes_text("value").alias("value_text")))
 
 
-def stored_rejects(checked: DataFrame, reason: str = "reject_reason") -> DataFrame:
+def stored_rejects(checked: DataFrame, reason: str = "reject_reason", extra: tuple[str, ...] = ()) -> DataFrame:
     """Rows for the reject table: records with a reason, their key and value as text and their arrival.
 
-    ``checked`` also carries the record columns ``RECORD_ORIGIN``.
+    ``checked`` also carries the record columns ``RECORD_ORIGIN`` and ``extra``.
     """
     return checked.where(F.col(reason).isNotNull()).select(
         "id", F.col(reason).alias("reason"), bytes_text("value").alias("value_text"), bytes_text("key").alias("key_text"),
-        F.col("timestamp").alias("arrived"))
+        F.col("timestamp").alias("arrived"), *extra)
 
 
 def split_ticks(records: DataFrame) -> tuple[DataFrame, DataFrame]:
