@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from tests.compare import norm
-from tidemark.schemas import TICK_COLUMNS
+from tidemark.schemas import TICK_COLUMNS, TICK_SCHEMA
 from tidemark.session import run_folder
-from tidemark.sinks.keyed import append_new_rows
+from tidemark.sinks.keyed import JdbcTable, append_new_rows
 from tidemark.sinks.lake import read_lake, split_for_lake, write_lake
 from tidemark.sinks.topic import publish_to_folder, topic_folder
 from tidemark.streaming.pipeline import tick_table_at
@@ -82,6 +83,18 @@ def test_topic_folder_keeps_key_order(spark):
     assert back.select("partition", "offset").distinct().count() == 200
 
 
+def test_jdbc_keys_are_read_by_id_range(spark, monkeypatch):
+    """Each id of the ranges is asked for once, over a bounded number of connections."""
+    ranges = [(3 << 48, (3 << 48) + 99), (5, 5), (1 << 48, (1 << 48) + 10)]
+    table, asked = JdbcTable("jdbc:none", "ticks", TICK_SCHEMA, ["id"], num_partitions=4), []
+    stored = spark.range(0, 10)
+    monkeypatch.setattr(type(spark.read), "jdbc", lambda self, url, name, predicates, properties: asked.extend(predicates) or stored)
+    assert table.read_keys(spark, ranges).count() == 10
+    parts = [[tuple(map(int, re.findall(r"\d+", r))) for r in p.split(" OR ")] for p in asked]
+    assert len(parts) == 4 and max(sum(b - a + 1 for a, b in p) for p in parts) == 28
+    assert sorted(i for p in parts for a, b in p for i in range(a, b + 1)) == sorted(i for a, b in ranges for i in range(a, b + 1))
+
+
 def test_tick_lookups_read_only_their_dates(spark):
     table = tick_table_at(run_folder(spark, "dated"))
     ticks = _ticks(spark).withColumn("processed_at", F.current_timestamp()).select(*TICK_COLUMNS,

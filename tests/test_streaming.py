@@ -162,6 +162,26 @@ def test_drops_are_counted(spark):
     assert totals["rows_dropped_by_watermark"] == 2 and totals["ticks_written"] == 4
 
 
+def test_drops_of_all_triggers_are_counted(spark):
+    """More triggers than a query remembers progress of, most of them with a late tick."""
+    from tidemark.streaming.ingest import DRAIN, LateDrops, start_bar_ingest
+    root, drops = run_folder(spark, "many-triggers"), LateDrops()
+    for i in range(12):
+        trace_records(spark, [(0 if i else 600_000, i)], i).coalesce(1).write.parquet(f"{root}/landing/{i:02}")
+    kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "3")
+    spark.streams.addListener(drops)
+    try:
+        query = start_bar_ingest(folder_records(spark, f"{root}/landing/*", "*.parquet", max_files_per_trigger=1),
+                                 IngestPipeline.under(root).bar_table, f"{root}/checkpoint", DRAIN)
+        query.awaitTermination()
+        # The watermark of the first trigger holds from the third on.
+        assert drops.total(query) == 10 > watermark_drops(query)
+    finally:
+        spark.streams.removeListener(drops)
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
+
+
 def test_job_ends_when_any_query_ends(spark, sf0001):
     from tidemark.streaming.pipeline import run_until_any_ends
     pipeline = IngestPipeline.under(run_folder(spark, "continuous"))

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -24,6 +25,9 @@ from pyspark.sql import types as T
 
 log = logging.getLogger("tidemark.sinks")
 
+# First and last id, both inclusive.
+IdRanges = list[tuple[int, int]]
+
 
 # Date partition column of keyed tables (hidden for tick and bar tables).
 DATE_PARTITION = "dt"
@@ -133,14 +137,14 @@ class ParquetTable:
         """The table's rows; an absent table reads as empty."""
         return self.stored(spark).select(*[f.name for f in self.schema.fields])
 
-    def read_keys(self, spark: SparkSession, bounds: Column | None = None,
+    def read_keys(self, spark: SparkSession, bounds: Column | IdRanges | None = None,
                   dates: list | None = None) -> DataFrame:
         """Keys of the stored rows inside ``bounds``, reading only the given dates of a dated table."""
         if dates is not None and not dates:
             return spark.createDataFrame([], self._stored_schema()).select(*self.key)
         rows = self.stored(spark, dates if self.dated else None)
         if bounds is not None:
-            rows = rows.where(bounds)
+            rows = rows.where(in_bounds(bounds))
         return rows.select(*self.key)
 
     def write(self, rows: DataFrame) -> None:
@@ -189,15 +193,23 @@ class JdbcTable:
     batch_size: int = 1000
     num_partitions: int = 8
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, predicates: list[str] | None = None) -> DataFrame:
+        """The table's rows, over one connection per predicate when some are given."""
+        if predicates:
+            return spark.read.jdbc(self.url, self.table, predicates=predicates, properties=self.properties)
         reader = spark.read.format("jdbc").option("url", self.url).option("dbtable", self.table)
         for k, v in self.properties.items():
             reader = reader.option(k, v)
         return reader.load()
 
-    def read_keys(self, spark: SparkSession, bounds: Column | None = None,
+    def read_keys(self, spark: SparkSession, bounds: Column | IdRanges | None = None,
                   dates: list | None = None) -> DataFrame:
-        """Keys inside ``bounds``; the predicate is pushed into the database's WHERE clause."""
+        """Keys inside ``bounds``, which become the WHERE clause in the database.
+
+        Id ranges are shared out over up to ``num_partitions`` connections.
+        """
+        if bounds is not None and not isinstance(bounds, Column):
+            return self.read(spark, range_predicates(bounds, self.num_partitions)).select(*self.key)
         rows = self.read(spark)
         if bounds is not None:
             rows = rows.where(bounds)
@@ -213,23 +225,40 @@ class JdbcTable:
         writer.save()
 
 
-def id_bounds(rows: DataFrame, id_col: str = "id", shift: int = 48) -> Column | None:
-    """A predicate covering the ids of ``rows``: one id range per topic partition.
+def id_bounds(rows: DataFrame, id_col: str = "id", shift: int = 48) -> IdRanges:
+    """First and last id of ``rows`` per topic partition.
 
     Ids carry their topic partition in the high bits, so the ranges are few
     (one per partition) and tight, and the stored side is read only there.
     """
     ranges = (rows.groupBy(F.shiftright(F.col(id_col), shift).alias("_p"))
               .agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).collect())
-    predicate = None
-    for r in ranges:
-        part = F.col(id_col).between(int(r["lo"]), int(r["hi"]))
-        predicate = part if predicate is None else predicate | part
-    return predicate
+    return [(int(r["lo"]), int(r["hi"])) for r in ranges]
+
+
+def in_bounds(bounds: Column | IdRanges) -> Column:
+    """A condition for rows inside ``bounds``, given as one already or as id ranges."""
+    return bounds if isinstance(bounds, Column) else reduce(or_, [F.col("id").between(*r) for r in bounds], F.lit(False))
+
+
+def range_predicates(ranges: IdRanges, connections: int) -> list[str]:
+    """SQL conditions that share the ids of some ranges out evenly, one for each connection at most."""
+    share = -(-sum(high - low + 1 for low, high in ranges) // connections)
+    parts, room = [[]], share
+    for low, high in sorted(ranges):
+        while low <= high:
+            if not room:
+                parts.append([])
+                room = share
+            end = min(high, low + room - 1)
+            parts[-1].append(f"id BETWEEN {low} AND {end}")
+            room -= end - low + 1
+            low = end + 1
+    return [" OR ".join(part) for part in parts if part] or ["1 = 0"]
 
 
 def append_new_rows(table: ParquetTable | JdbcTable, rows: DataFrame,
-                    bounds: Column | None = None, label: str = "",
+                    bounds: Column | IdRanges | None = None, label: str = "",
                     layout: Callable[[DataFrame], DataFrame] | None = None,
                     dates: list | None = None,
                     publish: Callable[[DataFrame], object] | None = None) -> int:

@@ -15,20 +15,20 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections import defaultdict
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tidemark.functions.codecs import PARTITION_SHIFT, bytes_text
 from tidemark.functions.timefmt import instant
 from tidemark.operators.bars import tumbling_bars
 from tidemark.operators.records import RECORD_ORIGIN, checked_ticks, stored_rejects
 from tidemark.schemas import BAR_COLUMNS, BAR_KEY, TICK_COLUMNS
-from tidemark.sinks.keyed import JdbcTable, ParquetTable, append_new_rows, id_bounds
+from tidemark.sinks.keyed import JdbcTable, ParquetTable, IdRanges, append_new_rows, id_bounds
 from tidemark.sinks.lake import split_for_lake, write_lake
 from tidemark.sources.tables import spread_input
 
@@ -47,22 +47,56 @@ WATERMARK_DELAY = "30 seconds"
 
 @dataclass
 class SinkCounts:
-    """Rows read and written per sink and micro-batch, as counted by the job."""
+    """Total rows read and written, as counted by the job; each batch's counts are logged only."""
 
-    batches: list[tuple[str, int, str, int]] = field(default_factory=list)
+    _totals: Counter = field(default_factory=Counter)
     _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     def add(self, sink: str, batch_id: int, counter: str, n: int) -> None:
         with self._lock:
-            self.batches.append((sink, batch_id, counter, int(n)))
+            self._totals[counter] += int(n)
         log.info("%s batch %d: %s = %d", sink, batch_id, counter, n)
 
     def totals(self) -> dict[str, int]:
-        out: dict[str, int] = defaultdict(int)
         with self._lock:
-            for _, _, counter, n in self.batches:
-                out[counter] += n
-        return dict(out)
+            return dict(self._totals)
+
+
+class LateDrops(StreamingQueryListener):
+    """Counts the rows that queries drop behind their watermark, over all their triggers.
+
+    A query itself only remembers its latest progress. Progress reaches listeners a little
+    later than the query's own thread, so :meth:`total` waits for the end of an ended query.
+    """
+
+    def __init__(self) -> None:
+        self._drops: Counter = Counter()
+        self._ended: set[str] = set()
+        self._news = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        dropped = sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+        with self._news:
+            self._drops[str(event.progress.runId)] += dropped
+
+    def onQueryTerminated(self, event) -> None:
+        with self._news:
+            self._ended.add(str(event.runId))
+            self._news.notify_all()
+
+    def total(self, query: StreamingQuery, timeout: float = 60) -> int:
+        """Rows dropped by this run of a query so far, or in all once it has ended."""
+        run = str(query.runId)
+        with self._news:
+            if not query.isActive and not self._news.wait_for(lambda: run in self._ended, timeout):
+                raise TimeoutError(f"no end of query run {run} was reported")
+            return self._drops[run]
 
 
 def _stored_ticks(checked: DataFrame, processed_at) -> DataFrame:
@@ -70,8 +104,8 @@ def _stored_ticks(checked: DataFrame, processed_at) -> DataFrame:
     return valid.select(*TICK_COLUMNS, instant(processed_at).alias("processed_at"))
 
 
-def _batch_summary(checked: DataFrame) -> tuple[int, int, Column | None, list, list]:
-    """Records, rejects, an id-range predicate and the dates of valid ticks and of rejects of a decoded batch.
+def _batch_summary(checked: DataFrame) -> tuple[int, int, IdRanges, list, list]:
+    """Records, rejects, the id ranges and the dates of valid ticks and of rejects of a decoded batch.
 
     One small aggregate, one row per topic partition back to the driver: the
     id ranges bound the keyed-table lookups of both the tick and the reject
@@ -83,12 +117,9 @@ def _batch_summary(checked: DataFrame) -> tuple[int, int, Column | None, list, l
             .agg(F.count(F.lit(1)).alias("n"), F.count("reject_reason").alias("n_rejects"),
                  F.min("id").alias("lo"), F.max("id").alias("hi"),
                  F.collect_set(valid_date).alias("days"), F.collect_set(reject_date).alias("reject_days")).collect())
-    predicate = None
-    for r in rows:
-        part = F.col("id").between(int(r["lo"]), int(r["hi"]))
-        predicate = part if predicate is None else predicate | part
+    ranges = [(int(r["lo"]), int(r["hi"])) for r in rows]
     dates, reject_dates = (sorted({d for r in rows for d in r[c]}) for c in ("days", "reject_days"))
-    return sum(r["n"] for r in rows), sum(r["n_rejects"] for r in rows), predicate, dates, reject_dates
+    return sum(r["n"] for r in rows), sum(r["n_rejects"] for r in rows), ranges, dates, reject_dates
 
 
 def write_tick_batch(records: DataFrame, tick_table: ParquetTable | JdbcTable,
@@ -230,7 +261,7 @@ def start_lake_ingest(records: DataFrame, lake_path: str, reject_table: ParquetT
 
 
 def watermark_drops(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent progress."""
+    """Rows the query's stateful operators dropped as late, over its recent progress (see :class:`LateDrops` for all)."""
     total = 0
     for progress in query.recentProgress:
         for op in progress.get("stateOperators", []) if isinstance(progress, dict) else \

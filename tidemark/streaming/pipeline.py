@@ -17,9 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.schemas import BAR_SCHEMA, BAR_KEY, REJECT_SCHEMA, TICK_SCHEMA
 from tidemark.sinks.keyed import JdbcTable, ParquetTable
-from tidemark.streaming.ingest import (BAR_TRIGGER, DRAIN, LAKE_TRIGGER, TICK_TRIGGER, SinkCounts,
-                                       start_bar_ingest, start_lake_ingest, start_tick_ingest,
-                                       watermark_drops)
+from tidemark.streaming.ingest import (BAR_TRIGGER, DRAIN, LAKE_TRIGGER, TICK_TRIGGER, LateDrops, SinkCounts,
+                                       start_bar_ingest, start_lake_ingest, start_tick_ingest)
 
 
 def tick_table_at(path: str) -> ParquetTable:
@@ -94,19 +93,24 @@ class IngestPipeline:
         The bar query's rows dropped behind the watermark are added to the
         counts as ``rows_dropped_by_watermark``.
         """
-        queries = self.start(records, drain=True, sinks=sinks)
+        streams, drops = records.sparkSession.streams, LateDrops()
+        streams.addListener(drops)
         try:
-            for q in queries:
-                q.awaitTermination()
+            queries = self.start(records, drain=True, sinks=sinks)
+            try:
+                for q in queries:
+                    q.awaitTermination()
+            finally:
+                for q in queries:
+                    q.stop()
+            dropped = sum(drops.total(q) for q in queries)
         finally:
-            for q in queries:
-                q.stop()
+            streams.removeListener(drops)
         for q in queries:
             if q.exception() is not None:
                 raise RuntimeError(f"ingest query failed: {q.exception()}")
         if "bars" in sinks:
-            bar_query = queries[list(s for s in ("ticks", "bars", "lake") if s in sinks).index("bars")]
-            self.counts.add("bars", -1, "rows_dropped_by_watermark", watermark_drops(bar_query))
+            self.counts.add("bars", -1, "rows_dropped_by_watermark", dropped)
         return queries
 
 
