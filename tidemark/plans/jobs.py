@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.timefmt import instant
-from tidemark.operators import analytics, bars, market, quotes, records
+from tidemark.operators import analytics, bars, comparison, market, quotes, records
 from tidemark.plans.dashboard import dashboard_refresh
 from tidemark.schemas import TICK_COLUMNS
 from tidemark.session import run_folder
@@ -252,6 +252,11 @@ def price_jump_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.price_jumps(_bars(spark, data_dir))
 
 
+def return_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of hourly returns for pairs of symbols."""
+    return comparison.return_correlation(_ticks(spark, data_dir))
+
+
 # --- quote polling ----------------------------------------------------------
 
 def quote_flatten_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,6 +283,13 @@ def watchlist_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.filter_to_watchlist(normalized, watch).select("response_id", "pos", "symbol", "price")
 
 
+def quote_price_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every polled quote against the tick table's price at that moment."""
+    normalized = quotes.normalize_quotes(quotes.flatten_quotes(_responses(spark, data_dir))).where("price is not null")
+    watch = quotes.parse_watchlists(read_table(spark, data_dir, "watchlists"))
+    return comparison.check_quotes(quotes.filter_to_watchlist(normalized, watch), _ticks(spark, data_dir))
+
+
 def quote_response_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replies that carry no quotes, with the reason."""
     return quotes.quote_response_errors(_responses(spark, data_dir))
