@@ -68,6 +68,27 @@ def test_topics_share_positions(spark):
     assert bars_of(current_bars(bar_table_at(f"{root}/bars").read(spark)))["00:00"][0] == 2
 
 
+def test_gaps_between_two_feeds(spark, sf0001):
+    """Closed minutes of either feed, against direct grouping of the decoded ticks."""
+    from tidemark.plans.jobs import feed_price_gap_job
+    from tidemark.sources.tables import read_table
+    from tidemark.streaming.live import live_ticks
+    ticks = [r for r in live_ticks(read_table(spark, sf0001, "live_records")).collect() if 0 < r["price"] < float("inf")]
+    closed = max(r["event_time"] for r in ticks) - dt.timedelta(seconds=90)
+    want = {}
+    for r in ticks:
+        minute = r["event_time"].replace(second=0, microsecond=0)
+        if minute <= closed:
+            want.setdefault((r["symbol"], minute), {}).setdefault(r["topic"], []).append(r["price"])
+    got = {(r["symbol"], r["window_start"]): r for r in feed_price_gap_job(spark, sf0001).collect()}
+    assert got.keys() == want.keys() and len(got) > 100
+    for key, feeds in want.items():
+        a, b = (feeds.get(t, []) for t in ("desk-ticks", "venue-ticks"))
+        r, mean = got[key], lambda p: sum(p) / len(p) if p else None
+        assert (r["n_a"], r["n_b"]) == (len(a), len(b)) and r["price_a"] == pytest.approx(mean(a)) and r["price_b"] == pytest.approx(mean(b))
+        assert r["gap_pct"] == (pytest.approx((mean(b) - mean(a)) / mean(a) * 100, abs=1e-9) if a and b else None)
+
+
 def _prices(spark):
     """Two symbols' prices by minute; NaN, zero and negative means are passed over."""
     prices = {"A": [100, 104, None, 109.3, float("nan"), 90, 0, 94.4, 94.5, 99.3], "B": [50, -1, 52.5, 52, 0.5]}

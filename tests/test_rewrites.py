@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import norm
 from tidemark.operators.analytics import latest_price
-from tidemark.schemas import LAKE_COLUMNS, TICK_COLUMNS
+from tidemark.schemas import LAKE_COLUMNS, TICK_COLUMNS, TICK_SCHEMA
 from tidemark.session import run_folder
-from tidemark.sinks.keyed import append_new_rows
+from tidemark.sinks.export import day_files_at, export_inserted, export_ticks, exported_ticks
+from tidemark.sinks.keyed import ParquetTable, append_new_rows
 from tidemark.sinks.lake import compact_lake, lake_files, read_lake, split_for_lake, write_lake
 from tidemark.sinks.retention import trim_ticks
 from tidemark.streaming.pipeline import tick_table_at
@@ -69,7 +70,6 @@ def test_a_run_that_stops_midway_changes_nothing(spark, monkeypatch):
     write_lake(split_for_lake(_ticks(spark, range(20, 40), hours=0))[0], path)
     write_lake(split_for_lake(_ticks(spark, range(40, 60), hours=0))[0], path)
     before = _rows(read_lake(spark, path))
-    from tidemark.sinks.keyed import ParquetTable
     listed = ParquetTable._files
     calls = []
 
@@ -88,6 +88,28 @@ def test_a_run_that_stops_midway_changes_nothing(spark, monkeypatch):
     assert len(_rows(read_lake(spark, path))) == len(before) + 1
 
 
+def test_export_in_many_runs_equals_one(spark):
+    """Copies fall into the same and into later runs; NaN and null contents have copies too."""
+    nan = float("nan")
+    def rows(ids):
+        when = [START + dt.timedelta(days=i % 3) for i in range(12)]
+        return spark.createDataFrame([(i, " a" if i % 2 else "", nan if i % 3 else 1.0, None, when[i % 12 % 6], None, START) for i in ids], TICK_SCHEMA)
+
+    root = run_folder(spark, "export")
+    table, days = ParquetTable(f"{root}/table", TICK_SCHEMA, ["id"]), day_files_at(f"{root}/days")
+    for low, high in ((0, 5), (5, 9), (9, 30)):
+        table.write(rows(range(low, high)))
+        # This run stopped before it noted its end.
+        export_ticks(table.read(spark).where(F.col("id") >= low), days)
+        assert export_inserted(spark, table, days) == 0
+    table.write(rows(range(30, 31)).withColumn("symbol", F.lit("new")))
+    assert export_inserted(spark, table, days) == 1 and export_inserted(spark, table, days) == 0
+    once = day_files_at(f"{root}/once")
+    export_inserted(spark, table, once)
+    assert _rows(exported_ticks(spark, days)) == _rows(exported_ticks(spark, once))
+    assert {r["id"] for r in exported_ticks(spark, days).collect()} == {0, 1, 2, 3, 4, 5, 30}
+
+
 def test_trimming_changes_no_recent_view(spark):
     root = run_folder(spark, "trim")
     table, lake = tick_table_at(f"{root}/ticks"), f"{root}/lake"

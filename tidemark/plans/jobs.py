@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.functions.timefmt import instant
 from tidemark.operators import analytics, bars, comparison, market, quotes, records
 from tidemark.plans.dashboard import dashboard_refresh
-from tidemark.schemas import TICK_COLUMNS
+from tidemark.schemas import TICK_COLUMNS, TICK_SCHEMA
 from tidemark.session import run_folder
-from tidemark.sinks.keyed import append_new_rows
+from tidemark.sinks.export import day_files_at, export_inserted, exported_ticks
+from tidemark.sinks.keyed import ParquetTable, append_new_rows
 from tidemark.sinks.lake import read_lake
 from tidemark.sinks.retention import trim_ticks
 from tidemark.sinks.topic import publish_to_folder, topic_folder
@@ -26,6 +27,7 @@ from tidemark.sources.tables import read_table, spread_input
 from tidemark.sources.topic import folder_records, folder_responses
 from tidemark.streaming.alerts import alert_table_at, start_jump_alerts
 from tidemark.streaming.ingest import DRAIN, write_lake_batch, write_tick_batch
+from tidemark.streaming.live import feed_gap_table_at, start_feed_gaps
 from tidemark.streaming.pipeline import IngestPipeline
 from tidemark.streaming.recovery import reprocess_rejects
 from tidemark.streaming.quotes import ingest_replies, quote_tables, start_quote_ingest
@@ -334,6 +336,8 @@ LAKE_READ_LAST_DAY = "2026-05-12"
 LAKE_READ_SYMBOLS = ("ORBUSDT", "KELUSDT", "MAVUSDT", "00731", "4096")
 TOPIC_NAME = "market-ticks"
 TOPIC_PARTITIONS = 12
+# The two feeds that are compared.
+FEED_TOPICS = ("desk-ticks", "venue-ticks")
 
 
 def _record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,6 +390,23 @@ def tick_table_trim_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.tick_table.read(spark).select(*TICK_COLUMNS)
 
 
+def tick_table_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick table copied into day files and read back; replayed ticks are there once."""
+    table = ParquetTable(path=f"{data_dir}/price_ticks.parquet", schema=TICK_SCHEMA, key=["id"])
+    days = day_files_at(run_folder(spark, "day-files"))
+    export_inserted(spark, table, days)
+    return exported_ticks(spark, days)
+
+
+def feed_price_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price gaps between the desk and the venue feed, minute by minute, as the stream wrote them."""
+    root = run_folder(spark, "feed-gaps")
+    table = feed_gap_table_at(f"{root}/gaps")
+    source = folder_records(spark, data_dir, "live_records.parquet")
+    start_feed_gaps(source, table, f"{root}/checkpoint", *FEED_TOPICS, trigger=DRAIN).awaitTermination()
+    return table.read(spark)
+
+
 def reject_reprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks recovered from the topic's rejected records and moved to the tick table."""
     pipeline = _pipeline(spark, "reject-recovery")
