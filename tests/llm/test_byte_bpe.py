@@ -2,11 +2,12 @@
 
 import os
 import random
+from hashlib import sha256
 
 import pytest
 import tiktoken
 
-from tidemark.llm.byte_bpe import decode, encode, read_ranks
+from tidemark.llm.byte_bpe import decode, encode, id_digests, read_ranks
 
 #: The splitting that the vocabulary was published with.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -24,10 +25,15 @@ def test_ids_and_round_trip(spark, path):
     bits = ["the", "Word", " ", "  ", "\n", " ", "é", "'s", "12", "!?", "\t", "漢字", "😀", "ungen", "thtion", " ", "x" * 30, "\x1c", "\u200b"]
     texts = [None, "", "aaaaaaa"] + ["".join(rng.choices(bits, k=rng.randrange(25))) for _ in range(150)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    for row in (encoded := encode(docs, path, frequent=20)).select("doc_id", "ids", decode(encoded.ids, path).alias("back")).collect():
+    encoded = encode(docs, path, frequent=20).persist()
+    digests = {r.doc_id: r for r in id_digests(encoded, path).collect()}
+    for row in decode(encoded, path).collect():
         text = texts[row.doc_id] or ""
         assert row.ids == library.encode_ordinary(text)
-        assert bytes(row.back).decode() == text
+        assert bytes(row.decoded).decode() == text
+        found = digests[row.doc_id]
+        assert found.n_tokens == len(row.ids) and found.decoded_sha256 == sha256(text.encode()).hexdigest()
+        assert found.ids_sha256 == sha256(",".join(map(str, row.ids)).encode()).hexdigest()
 
 
 def test_repeated_rows_clashing_columns_and_no_rows(spark, path):

@@ -11,6 +11,19 @@ import corpus_pipeline
 from tidemark.llm.packing import WordEncoder
 
 
+def test_language_stage_goes_by_evidence(spark):
+    """Long letter noise goes; short texts stay, and so does every text with letters where none is labelled."""
+    rng = random.Random(4)
+    words = ["harbour", "window", "little", "morning", "garden", "people", "summer", "letter"]
+    texts = [" ".join(rng.choices(words, k=30)) for _ in range(40)] + ["ok", "".join(rng.choices("qxzjvkw ", k=300)), "12 34", None]
+    docs = spark.createDataFrame([(i, t, "en" if i < 30 else None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    stage = dict(corpus_pipeline.STAGES)["language ID"]
+    assert {r.doc_id for r in stage(spark, docs, "").collect()} == set(range(41))
+    unlabelled = docs.drop("lang").selectExpr("*", "cast(null as string) as lang")
+    assert {r.doc_id for r in stage(spark, unlabelled, "").collect()} == set(range(42))
+    assert stage(spark, docs.limit(0), "").collect() == []
+
+
 def test_each_stage_takes_effect(spark, tmp_path):
     rng = random.Random(9)
     word = lambda: "".join(rng.choices("abcdefghijklmnop", k=6))

@@ -9,6 +9,7 @@ others are folded once per text. Decoding concatenates the binary piece of each
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import zlib
 from collections.abc import Callable
@@ -18,11 +19,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import carried, restored, with_results, written
+from tidemark.llm.rows import carried, quoted, restored, with_results, written
 
 #: The tokenizer's splitting into words; white space as Unicode has it.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
@@ -166,11 +168,58 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", frequent: i
     return restored(result.select("row", ids.alias("ids")), docs, text_col, ["ids"])
 
 
-def decode(ids: Column, ranks_path: str) -> Column:
-    """The bytes that an array of ids stands for."""
-    ranks = read_ranks(ranks_path)
-    pieces = [""] * (max(ranks.values()) + 1)
-    for piece, rank in ranks.items():
-        pieces[rank] = piece.hex()
-    table = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
-    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""))
+@dataclass
+class Pieces:
+    """The bytes and the decimal text of every id; a Python worker builds them once for all its tasks."""
+
+    ranks_path: str
+
+    @cached_property
+    def bytes(self) -> pa.Array:
+        ranks = read_ranks(self.ranks_path)
+        pieces = [b""] * (max(ranks.values()) + 1)
+        for piece, rank in ranks.items():
+            pieces[rank] = piece
+        return pa.array(pieces, pa.binary())
+
+    @cached_property
+    def numbers(self) -> pa.Array:
+        return pa.array([str(i).encode() for i in range(len(self.bytes))], pa.binary())
+
+
+def joined(ids: pa.ListArray, pieces: pa.Array, separator: bytes = b"") -> pa.Array:
+    """One binary value per list of ids: their pieces, in order."""
+    ends = np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(ids).fill_null(0)))])
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces.take(ids.flatten())), separator)
+
+
+def decode(frame: DataFrame, ranks_path: str, ids_col: str = "ids") -> DataFrame:
+    """Add ``decoded``, the bytes that each row's ids stand for; no ids or null give none."""
+    sent = frame.sparkSession.sparkContext.broadcast(Pieces(ranks_path))
+    kept = [quoted(c) for c in frame.columns if c != "decoded"]
+    rows = frame.select(F.struct(*kept).alias("row"), quoted(ids_col).alias("ids"))
+
+    def run(batches):
+        for batch in batches:
+            for low in range(0, len(batch), 500):
+                part = batch.slice(low, 500)
+                yield pa.RecordBatch.from_arrays([part["row"], joined(part["ids"], sent.value.bytes)], names=["row", "decoded"])
+
+    return rows.mapInArrow(run, with_results(rows.schema, "decoded binary")).select("row.*", "decoded")
+
+
+def id_digests(frame: DataFrame, ranks_path: str, key: str = "doc_id") -> DataFrame:
+    """Per row: ``key``, ``n_tokens``, and SHA-256 of its ids (decimal, joined by commas) and of its decoded bytes."""
+    sent = frame.sparkSession.sparkContext.broadcast(Pieces(ranks_path))
+
+    def run(batches):
+        for batch in batches:
+            for low in range(0, len(batch), 500):
+                part = batch.slice(low, 500)
+                texts = [[hashlib.sha256(t).hexdigest() for t in joined(part["ids"], *how).to_pylist()]
+                         for how in ((sent.value.numbers, b","), (sent.value.bytes,))]
+                yield pa.RecordBatch.from_arrays([part[key], pc.list_value_length(part["ids"]).cast(pa.int64()), *map(pa.array, texts)],
+                                                 names=[key, "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    schema = frame.select(key).schema.add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
+    return frame.select(key, "ids").mapInArrow(run, schema)

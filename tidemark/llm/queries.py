@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.byte_bpe import decode, encode
+from tidemark.llm.byte_bpe import encode, id_digests
 from tidemark.llm.collocations import collocations
 from tidemark.llm.jaccard_join import similar_text_groups
 from tidemark.llm.language_id import identify_languages, train_filter
@@ -99,9 +99,7 @@ def language_model_job(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 def byte_bpe_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with a multilingual byte-level vocabulary and decode it again."""
     path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
-    return encode(_documents(spark, data_dir), path).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), path), 256).alias("decoded_sha256"))
+    return id_digests(encode(_documents(spark, data_dir), path), path)
 
 
 def similar_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
