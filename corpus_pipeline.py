@@ -22,6 +22,12 @@ from tidemark.llm.simhash import keep_one_of_each_group
 from tidemark.llm.substring_dedup import remove_repeated_passages
 
 
+# Share of a text's n-grams that its language must know. Clean texts have 0.4 or more, letter noise 0.17 or less.
+LEAST_EVIDENCE = 0.2
+# Shorter texts have too few n-grams to be judged by them.
+JUDGED_CHARS = 50
+
+
 def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
     """Documents with their new text and its length."""
     new = docs.withColumn("text", F.col(text))
@@ -29,9 +35,15 @@ def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without letters."""
+    """Drop texts without letters, and longer ones that hardly share an n-gram with any labelled language.
+
+    Where no document is labelled there is nothing to compare with, so all texts with letters stay.
+    """
     model = train_filter(docs)
-    return identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = (F.col("evidence") >= LEAST_EVIDENCE) | (F.length("text") < JUDGED_CHARS)
+    return identify_languages(docs, model).where((F.col("lang_pred") != UNDETERMINED) & known).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
