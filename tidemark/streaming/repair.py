@@ -19,6 +19,7 @@ from tidemark.operators.records import RECORD_ORIGIN, checked_ticks, stored_reje
 from tidemark.schemas import REJECT_SCHEMA, TICK_COLUMNS, TICK_SCHEMA
 from tidemark.session import run_folder
 from tidemark.sinks.keyed import ParquetTable, append_new_rows, id_bounds
+from tidemark.sources.tables import spread_input
 
 TOPIC = T.StructField("topic", T.StringType())
 KEY = ["topic", "id"]
@@ -40,7 +41,7 @@ class TopicStore:
 
     def ingest(self, records: DataFrame, processed_at=None) -> None:
         """Store each record once: valid ticks in the tick table, all others in the reject table."""
-        checked = checked_ticks(records, keep=("topic", *RECORD_ORIGIN)).persist(StorageLevel.MEMORY_AND_DISK)
+        checked = checked_ticks(spread_input(records), keep=("topic", *RECORD_ORIGIN)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = (checked.where("reject_reason is null").select("topic", *TICK_COLUMNS, instant(processed_at).alias("processed_at")))
             rejects = stored_rejects(checked, extra=("topic",))
