@@ -1,79 +1,99 @@
 """A small causal self-attention language model over subword ids, in numpy.
 
-One attention layer mixes the ids so far into a state; the state weighs a few components,
-each a distribution over the whole vocabulary. So the probability of a given next id costs
-one product per component instead of a sum over the vocabulary.
+Each place of a text stands for one word, by the subword id that it begins with. One
+attention layer mixes the places so far into a state; the state weighs a few components,
+each a distribution over all ids. So the probability of a given next id costs one product
+per component instead of a sum over the vocabulary.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
 
-#: Ids in a window, and how many of them repeat the end of the window before as context.
-WINDOW, OVERLAP = 64, 16
-BATCH = 256
-#: Windows in a training step.
-STEP = 128
+#: Places in a window, and how many of them repeat the end of the window before as context.
+WINDOW, OVERLAP = 32, 8
+#: Windows that are scored together, and that one training step covers.
+BATCH, STEP = 256, 256
+#: Words that what was learned before counts for, next to those that a training pass reads.
+MEMORY = 50_000
 
 
-def softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    x /= x.sum(axis=-1, keepdims=True)
+def total(x: np.ndarray) -> np.ndarray:
+    """Sums along the last axis, which stays; for short rows a product is the fastest way."""
+    return x @ np.ones((x.shape[-1], 1), np.float32)
+
+
+def softmax(x: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
+    """Shares along the last axis by scores from -60 to 60, none where ``mask`` is 0; works in place."""
+    np.clip(x, -60, 60, out=x)
+    np.exp(x, out=x)
+    if mask is not None:
+        x *= mask
+    x /= total(x)
     return x
 
 
 def summed(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys and the sum of each one's rows."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys.astype(np.uint16) if keys.max() < 2**16 else keys, kind="stable")
     begin = np.flatnonzero(np.diff(keys[order], prepend=-1))
     return keys[order][begin], np.add.reduceat(rows[order], begin)
 
 
+def cut(first: np.ndarray, overlap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows over texts: where each begins, where its text ends, and its turn in the text.
+
+    Text k reads the places from ``first[k]`` to before ``first[k + 1]``.
+    """
+    stride = WINDOW - overlap
+    counts = np.maximum(-(-(np.diff(first) - overlap) // stride), 1)
+    text = np.repeat(np.arange(len(counts)), counts)
+    turn = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return first[text] + turn * stride, first[text + 1], turn
+
+
 @dataclass
 class AttentionModel:
-    """Weights by name; ``components`` holds log weights of each component's ids.
+    """Weights by name; ``lift`` tells how much likelier each component makes an id than ``common`` does.
 
     A ``smoothing`` share of every component follows ``common``, how often the whole corpus
     uses each id, so ids that training saw rarely keep a fair probability.
     """
 
     weights: dict[str, np.ndarray]
-    starts: np.ndarray
     common: np.ndarray
-    smoothing: float = 0.1
+    smoothing: float = 0.02
 
     @classmethod
-    def fresh(cls, starts: np.ndarray, counts: np.ndarray, width: int = 16, components: int = 24, seed: int = 1) -> AttentionModel:
-        """A model before training; ``starts`` tells which ids begin a word, ``counts`` how common ids are."""
+    def fresh(cls, counts: np.ndarray, width: int = 16, components: int = 16, seed: int = 1) -> AttentionModel:
+        """A model before training; ``counts`` tells how common each id is."""
         rng = np.random.default_rng(seed)
-        size = len(starts)
         draw = lambda *shape: (rng.standard_normal(shape) / np.sqrt(width)).astype(np.float32)
         common = ((counts + 0.5) / (counts + 0.5).sum()).astype(np.float32)
-        return cls({"embed": draw(size, width), "place": draw(WINDOW, width), "query": draw(width, width), "key": draw(width, width),
-                    "value": draw(width, width), "out": draw(width, components),
-                    "components": np.log(common) + 0.5 * rng.standard_normal((components, size)).astype(np.float32)}, starts, common)
+        lift = np.exp(0.5 * rng.standard_normal((len(counts), components))).astype(np.float32)
+        return cls({"embed": draw(len(counts), width), "place": draw(WINDOW, width), "query": draw(width, width), "key": draw(width, width),
+                    "value": draw(width, width), "out": draw(width, components), "lift": lift / (common @ lift)}, common)
 
     def mixtures(self) -> np.ndarray:
         """Each component's probability of every id, one row per id."""
-        return np.ascontiguousarray(((1 - self.smoothing) * softmax(self.weights["components"]) + self.smoothing * self.common).T)
+        shares = self.weights["lift"] * self.common[:, None]
+        return (1 - self.smoothing) * shares / shares.sum(axis=0) + self.smoothing * self.common[:, None]
 
     def forward(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """Component shares after each id of a batch of windows; each place attends to itself and those before."""
         w = self.weights
         x = w["embed"][ids] + w["place"][:ids.shape[1]]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-        scores = q @ k.transpose(0, 2, 1)
-        scores *= np.float32(x.shape[-1] ** -0.5)
-        scores += np.triu(np.full(scores.shape[1:], -1e9, np.float32), 1)
-        attention = softmax(scores)
+        q, k, v = x @ (w["query"] * np.float32(x.shape[-1] ** -0.5)), x @ w["key"], x @ w["value"]
+        attention = softmax(q @ k.transpose(0, 2, 1), np.tri(ids.shape[1], dtype=np.float32))
         y = x + attention @ v
         return softmax(y @ w["out"]), y, attention, x, q, k, v
 
     def flat(self) -> np.ndarray:
-        """All weights in one array."""
-        return np.concatenate([w.ravel() for w in self.weights.values()])
+        """All weights in one array of half precision."""
+        return np.concatenate([w.ravel() for w in self.weights.values()]).clip(-6e4, 6e4).astype(np.float16)
 
     def holding(self, flat: np.ndarray) -> AttentionModel:
         """A model like this one with its own copy of other weights."""
@@ -81,81 +101,78 @@ class AttentionModel:
         parts = zip(self.weights.items(), np.split(flat, cuts))
         return replace(self, weights={n: part.reshape(w.shape).astype(np.float32) for (n, w), part in parts})
 
-    def train(self, windows: np.ndarray, begin: float = 0.0, end: float = 1.0, least: int = 400, rate: float = 0.01, seed: int = 1) -> AttentionModel:
-        """Fit to windows of ``WINDOW`` + 1 ids with Adam; -1 fills a window after its text.
+    def train(self, texts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float = 0.05) -> int:
+        """Learn from every id of batches of texts, given as for :meth:`score`; returns how many ids there were.
 
-        Every window is used, and again until ``least`` steps are done. The rate falls to
-        zero over the whole training, of which this call is the part from ``begin`` to ``end``.
+        The components are re-estimated from the ids that they account for; the other
+        weights follow the gradient, each scaled by its own past.
+        """
+        w = self.weights
+        expected = self.mixtures()
+        expected *= MEMORY / expected.shape[1]
+        past = {n: np.full_like(a, 1e-8) for n, a in w.items() if n != "lift"}
+        sizes, seen = expected.sum(axis=0), 0
+        for ids, first in texts:
+            begin, end, _ = cut(first, 0)
+            order = np.random.default_rng(len(begin)).permutation(len(begin))
+            for low in range(0, len(order), STEP):
+                part = order[low:low + STEP]
+                places = begin[part][:, None] + np.arange(WINDOW)
+                inside = places < end[part][:, None]
+                places = np.minimum(places, len(ids) - 2)
+                seen += int(inside.sum())
+                for name, (rows, slope) in self._slopes(ids[places], ids[places + 1], inside, expected, sizes).items():
+                    past[name][rows] += slope * slope
+                    w[name][rows] -= np.float32(rate) * slope / np.sqrt(past[name][rows])
+        w["lift"] = expected / expected.sum(axis=0) / self.common[:, None]
+        return seen
+
+    def _slopes(self, ids: np.ndarray, following: np.ndarray, inside: np.ndarray, expected: np.ndarray, sizes: np.ndarray) -> dict[str, tuple]:
+        """Rows and gradient of each weight for the mean negative log probability of the following ids.
+
+        Adds to ``expected`` what each component accounts for, and its total to ``sizes``.
         """
-        rng, w = np.random.default_rng(seed), self.weights
-        steps = max(least, -(-len(windows) // STEP))
-        order = np.concatenate([rng.permutation(len(windows)) for _ in range(-(-steps * STEP // len(windows)))])
-        first, second = ({n: np.zeros_like(a) for n, a in w.items()} for _ in range(2))
-        for step in range(1, steps + 1):
-            batch = windows[order[(step - 1) * STEP:step * STEP]]
-            pace = np.float32(rate * (1 - begin - (end - begin) * (step - 1) / steps) / (1 - 0.9**step))
-            for name, slope in self._slopes(batch[:, :-1], batch[:, 1:]).items():
-                whole = [a.reshape(-1) for a in (slope, first[name], second[name], w[name])]
-                for low in range(0, slope.size, 2**15):  # blocks that stay in the processor's cache
-                    g, m, v, own = (a[low:low + 2**15] for a in whole)
-                    m += np.float32(0.1) * (g - m)
-                    v += np.float32(0.01) * (g * g + np.float32(1e-20) - v)  # far below the 1e-6 next to its root; subnormal numbers are slow
-                    own -= pace * m / (np.sqrt(v / np.float32(1 - 0.99**step)) + np.float32(1e-6))
-        return self
-
-    def _slopes(self, ids: np.ndarray, following: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradient of the mean negative log probability of the following ids, without those of -1."""
         w, width = self.weights, self.weights["query"].shape[0]
-        scale = (following >= 0)[..., None] / np.float32(max((following >= 0).sum(), 1))
-        ids, following = np.maximum(ids, 0), np.maximum(following, 0)
         shares, y, attention, x, q, k, v = self.forward(ids)
-        components = softmax(w["components"])
-        credit = shares * components.T[following]
-        credit /= credit.sum(axis=-1, keepdims=True) + np.float32(1e-30)
-        d_out = (shares - credit) * scale
-        flat = (credit * scale).reshape(-1, credit.shape[-1])
-        d_components = components * flat.sum(axis=0)[:, None]
-        named, sums = summed(following.reshape(-1), flat)
-        d_components[:, named] -= sums.T
+        credit = expected[following]
+        credit *= (1 - self.smoothing) / sizes
+        credit += self.smoothing * self.common[following][..., None]
+        credit *= shares
+        credit /= total(credit)
+        d_out = (shares - credit) * (inside / np.float32(inside.sum()))[..., None]
+        named, sums = summed(following[inside], credit[inside])
+        expected[named] += sums
+        sizes += sums.sum(axis=0)
         d_y = d_out @ w["out"].T
-        d_attention = d_y @ v.transpose(0, 2, 1)
-        d_scores = attention * (d_attention - (d_attention * attention).sum(axis=-1, keepdims=True)) * np.float32(width**-0.5)
+        d_scores = d_y @ v.transpose(0, 2, 1)
+        d_scores -= total(d_y * (y - x))
+        d_scores *= attention
         d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_y
-        d_x = d_y + d_q @ w["query"].T + d_k @ w["key"].T + d_v @ w["value"].T
-        d_embed = np.zeros_like(w["embed"])
-        named, sums = summed(ids.reshape(-1), d_x.reshape(-1, width))
-        d_embed[named] = sums
-        d_place = np.zeros_like(w["place"])
-        d_place[:ids.shape[1]] = d_x.sum(axis=0)
-        over = lambda a, b: np.tensordot(a, b, ((0, 1), (0, 1)))
-        return {"embed": d_embed, "place": d_place, "query": over(x, d_q), "key": over(x, d_k), "value": over(x, d_v),
-                "out": over(y, d_out), "components": d_components}
-
-    def score(self, ids: np.ndarray, first: np.ndarray, mixtures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Natural log probability of every id after those before it in its text, and of a word start there.
-
-        ``first`` gives each text's range in ``ids``; a text begins with a boundary id, whose
-        own entries mean nothing. Windows overlap, and each id is scored once, in the window
-        that shows most of its context.
+        scale = np.float32(width**-0.5)
+        d_x = d_y + d_q @ (w["query"].T * scale) + d_k @ w["key"].T + d_v @ w["value"].T
+        over = lambda a, b: a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
+        whole = slice(None)
+        return {"embed": summed(ids.reshape(-1), d_x.reshape(-1, width)), "place": (whole, d_x.sum(axis=0)), "query": (whole, over(x, d_q) * scale),
+                "key": (whole, over(x, d_k)), "value": (whole, over(x, d_v)), "out": (whole, over(y, d_out))}
+
+    def score(self, ids: np.ndarray, first: np.ndarray, mixtures: np.ndarray) -> np.ndarray:
+        """Probability of every id after those before it in its text.
+
+        A boundary id stands before, between and after the texts; text k begins with the one
+        at ``first[k]`` and closes with the one at ``first[k + 1]``. The first id's own entry
+        means nothing. Windows overlap, and each id is scored once, in the window that shows
+        most of its context.
         """
-        chosen, starting = np.zeros(len(ids), np.float32), np.zeros(len(ids), np.float32)
-        stride = WINDOW - OVERLAP
-        counts = np.maximum(-(-(np.diff(first) - 1 - OVERLAP) // stride), 1)
-        counts[np.diff(first) < 2] = 0
-        text = np.repeat(np.arange(len(counts)), counts)
-        turn = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-        begin, end = first[text] + turn * stride, first[text + 1]
-        mass = mixtures[self.starts].sum(axis=0)
-        order = np.argsort(np.minimum(end - 1 - begin, WINDOW), kind="stable")
+        chosen = np.zeros(len(ids), np.float32)
+        begin, end, turn = cut(first, OVERLAP)
+        order = np.argsort(np.minimum(end - begin, WINDOW), kind="stable")
         for low in range(0, len(order), BATCH):
             part = order[low:low + BATCH]
-            size = int(min(WINDOW, (end[part] - 1 - begin[part]).max()))
+            size = int(min(WINDOW, (end[part] - begin[part]).max()))
             places = begin[part][:, None] + np.arange(size)
-            inside = places + 1 < end[part][:, None]
+            inside = places < end[part][:, None]
             inside &= (np.arange(size) >= OVERLAP) | (turn[part] == 0)[:, None]
             shares = self.forward(ids[np.minimum(places, len(ids) - 1)])[0][inside]
             after = places[inside] + 1
-            chosen[after] = (shares * mixtures[ids[after]]).sum(axis=1)
-            starting[after] = shares @ mass
-        with np.errstate(divide="ignore"):
-            return np.log(chosen), np.log(starting)
+            chosen[after] = np.einsum("ij,ij->i", shares, mixtures[ids[after]])
+        return chosen
