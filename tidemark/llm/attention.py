@@ -101,7 +101,7 @@ class AttentionModel:
         parts = zip(self.weights.items(), np.split(flat, cuts))
         return replace(self, weights={n: part.reshape(w.shape).astype(np.float32) for (n, w), part in parts})
 
-    def train(self, texts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float = 0.05) -> int:
+    def train(self, texts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float = 0.15) -> int:
         """Learn from every id of batches of texts, given as for :meth:`score`; returns how many ids there were.
 
         The components are re-estimated from the ids that they account for; the other
