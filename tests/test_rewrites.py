@@ -56,6 +56,23 @@ def test_compaction_keeps_every_row_in_one_file(spark):
     assert compact_lake(spark, path) == [dt.date(2026, 5, 4)]
 
 
+def test_many_directories_are_listed_in_few_tasks(spark, tmp_path):
+    path, group = str(tmp_path / "lake"), "list many directories"
+    rows = spark.range(150).selectExpr("id", "concat('S', id) symbol", "1.5D price", "'feed' source", "timestamp'2026-05-04 00:00:00' event_time",
+                                       "0L ingest_ts", "date'2026-05-04' dt")
+    rows.coalesce(1).write.partitionBy("dt", "symbol").parquet(path)
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        assert read_lake(spark, path).schema.names and lake_files(spark, path).schema.names
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    sizes = [tracker.getStageInfo(s).numTasks for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    assert sizes and max(sizes) <= 2 * spark.sparkContext.defaultParallelism
+    files = lake_files(spark, path).collect()
+    assert len(files) == 150 and all(f.n_files == 1 and f.bytes > 0 for f in files)
+
+
 def test_large_data_stays_in_several_files(spark):
     path = _lake(spark, [])
     for low in range(0, 4000, 1000):
