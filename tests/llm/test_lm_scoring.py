@@ -91,12 +91,13 @@ def test_every_word_of_every_text_is_a_lesson(spark, tokenizer):
     docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
     encoder = WordEncoder.of(tokenizer)
     ids = {w: np.frombuffer(b, "<u4").tolist() for w in ("alpha", "beta", "gammatical", "\u1e9e\u1e9e", "long") for b in [encoder.words({w})[w]]}
-    words = [[ids[w][0] for w in WORD.findall(lowered(t))] for t in texts]
+    words = [[i for w in WORD.findall(lowered(t)) for i in ids[w]] for t in texts]
+    assert max(map(len, ids.values())) > 1
     lessons = lm_scoring.read_lessons(docs, "text", 4, tokenizer).cache()
     assert sorted(r.ids for r in lessons.where("turn >= 0").collect()) == sorted(words)
-    further = [r.ids for r in lessons.where("turn = -1").collect()]
-    assert {i for f in further for i in f} == {i for w in ids.values() for i in w[1:]} | {encoder.boundary()}
-    assert all(f.count(encoder.boundary()) <= len(ids) for f in further)
+    assert lessons.where("turn < 0").count() == 0
+    counted = lm_scoring.id_uses(lessons, encoder.tokenizer.get_vocab_size())
+    assert (counted == np.bincount([i for w in words for i in w], minlength=len(counted))).all()
 
     seen = []
     model = AttentionModel.fresh(np.ones(encoder.tokenizer.get_vocab_size()))

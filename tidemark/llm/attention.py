@@ -1,7 +1,6 @@
 """A small causal self-attention language model over subword ids, in numpy.
 
-Each place of a text stands for one word, by the subword id that it begins with. One
-attention layer mixes the places so far into a state; the state weighs a few components,
+One attention layer mixes the ids so far into a state; the state weighs a few components,
 each a distribution over all ids. So the probability of a given next id costs one product
 per component instead of a sum over the vocabulary.
 """
@@ -17,7 +16,7 @@ import numpy as np
 WINDOW, OVERLAP = 32, 8
 #: Windows that are scored together, and that one training step covers.
 BATCH, STEP = 256, 256
-#: Words that what was learned before counts for, next to those that a training pass reads.
+#: Ids that what was learned before counts for, next to those that a training pass reads.
 MEMORY = 50_000
 
 
@@ -156,14 +155,19 @@ class AttentionModel:
                 "key": (whole, over(x, d_k)), "value": (whole, over(x, d_v)), "out": (whole, over(y, d_out))}
 
     def score(self, ids: np.ndarray, first: np.ndarray, mixtures: np.ndarray) -> np.ndarray:
-        """Probability of every id after those before it in its text.
+        """Probability of every id after those before it in its text, as in :meth:`chances`."""
+        return self.chances(ids, first, mixtures, np.ones(len(mixtures), bool))[0]
+
+    def chances(self, ids: np.ndarray, first: np.ndarray, mixtures: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of every id after those before it in its text, and that of any id of ``group`` in its place.
 
         A boundary id stands before, between and after the texts; text k begins with the one
         at ``first[k]`` and closes with the one at ``first[k + 1]``. The first id's own entry
         means nothing. Windows overlap, and each id is scored once, in the window that shows
         most of its context.
         """
-        chosen = np.zeros(len(ids), np.float32)
+        chosen, grouped = np.zeros((2, len(ids)), np.float32)
+        together = mixtures[group].sum(axis=0)
         begin, end, turn = cut(first, OVERLAP)
         order = np.argsort(np.minimum(end - begin, WINDOW), kind="stable")
         for low in range(0, len(order), BATCH):
@@ -175,4 +179,5 @@ class AttentionModel:
             shares = self.forward(ids[np.minimum(places, len(ids) - 1)])[0][inside]
             after = places[inside] + 1
             chosen[after] = np.einsum("ij,ij->i", shares, mixtures[ids[after]])
-        return chosen
+            grouped[after] = shares @ together
+        return chosen, grouped

@@ -1,10 +1,9 @@
 """Score texts with a language model learned from the same corpus.
 
-An attention model over subword ids predicts how each word begins, given the words before
-it. How it goes on is the word's share of all training words with that beginning; a word
-that training never saw is spelled by how often subwords occur inside distinct words.
-Counts stay distributed: each chunk of documents asks the buckets of the vocabulary for
-the words it holds.
+An attention model learns to predict every subword id of every training text from the ids
+before it, and scores texts id by id. How a word goes on after its first id is a mix of two
+estimates: the model's, and the word's share of the training words with that beginning. Counts stay distributed: each chunk of documents asks the
+buckets of the vocabulary for the words it holds.
 """
 
 from __future__ import annotations
@@ -26,10 +25,8 @@ from tidemark.llm.words import Words, split_words
 
 #: Rounds of training, slices in which weights are averaged, and how many copies of one meet in a task.
 ROUNDS, SLICES, COPIES = 3, 8, 64
-#: A corpus of fewer words is read several times in training.
-FEW_WORDS = 10_000_000
-#: What is known of a word: how often it occurs and the subword id that it begins with.
-WORD = np.dtype([("count", "<i8"), ("begin", "<u4")])
+#: A corpus of fewer subword ids is read several times in training.
+FEW_IDS = 10_000_000
 LESSONS = "turn int, ids array<int>, bucket bigint, keys binary, marks binary"
 RESULTS = "n_tokens bigint, n_known bigint, base_sum double, score double"
 
@@ -44,45 +41,46 @@ def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], place[coded.indices.to_numpy()]
 
 
-def spelled(words: Words, at: np.ndarray, encoder: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
-    """Subword ids of the words at some positions, joined, and where each word's ids begin."""
+def spelled(words: Words, keys: int, place: np.ndarray, encoder: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids of all words, joined, and where each word's ids begin, closed by their number.
+
+    ``place`` tells which of the ``keys`` distinct words each word is; each is encoded once.
+    """
+    at = np.zeros(keys, np.int64)
+    at[place] = np.arange(len(place))
     raw = words.data.tobytes()
     texts = [raw[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
     known = encoder.words(set(texts))
     found = [known[t] for t in texts]
-    lengths = np.array([len(f) for f in found], np.int64) // 4
-    return np.frombuffer(b"".join(found), "<u4").astype(np.int64), np.cumsum(lengths) - lengths
+    sizes = np.array([len(f) for f in found], np.int64) // 4
+    begins = np.append(0, np.cumsum(sizes[place]))
+    source = np.repeat((np.cumsum(sizes) - sizes)[place] - begins[:-1], sizes[place])
+    source += np.arange(len(source))
+    return np.frombuffer(b"".join(found), "<i4")[source], begins
 
 
-def stream(begins: np.ndarray, first: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
+def stream(ids: np.ndarray, first: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of texts with a boundary before, between and after them, and the places of the boundaries."""
-    return np.insert(begins, first, boundary), first + np.arange(len(first))
+    return np.insert(ids, first, boundary), first + np.arange(len(first))
 
 
 def read_lessons(docs: DataFrame, text_col: str, buckets: int, tokenizer_path: str) -> DataFrame:
     """Encode every text once, for the model and for the word counts.
 
-    A text's row has its round of training as ``turn`` and one id for each of its words.
-    Rows with ``turn`` -1 hold the further ids of distinct words, each word closed by the
-    boundary id. Rows without ``turn`` hold word counts for a bucket of the vocabulary.
+    A text's row has its round of training as ``turn`` and all its subword ids. Rows without
+    ``turn`` hold word counts for a bucket of the vocabulary.
     """
     def read(batches):
         encoder, rng = WordEncoder.of(tokenizer_path), np.random.default_rng(1)
         for batch in batches:
             words = split_words(batch["text"], lower=True)
             keys, place = distinct(words.hashes())
-            at = np.zeros(len(keys), np.int64)
-            at[place] = np.arange(len(place))
-            ids, begin = spelled(words, at, encoder)
-            known = np.zeros(len(keys), WORD)
-            known["count"], known["begin"] = np.bincount(place, minlength=len(keys)), ids[begin]
-            texts = pa.ListArray.from_arrays(pa.array(words.first, pa.int32()), pa.array(known["begin"][place], pa.int32()))
-            further = np.delete(np.append(ids, encoder.boundary()), 0) if len(ids) else ids
-            further[begin[1:] - 1] = encoder.boundary()
-            counts = kg.packed(0, keys, known, buckets)
-            for turn, lists in ((rng.integers(0, ROUNDS, len(texts)), texts), ([-1], pa.array([further], pa.list_(pa.int32())))):
-                none = pa.nulls(len(lists), pa.binary())
-                yield pa.RecordBatch.from_pydict({"turn": pa.array(turn, pa.int32()), "ids": lists, "bucket": pa.nulls(len(lists), pa.int64()), "keys": none, "marks": none})
+            ids, begins = spelled(words, len(keys), place, encoder)
+            texts = pa.ListArray.from_arrays(pa.array(begins[words.first], pa.int32()), pa.array(ids, pa.int32()))
+            none = pa.nulls(len(texts), pa.binary())
+            yield pa.RecordBatch.from_pydict({"turn": pa.array(rng.integers(0, ROUNDS, len(texts)), pa.int32()), "ids": texts,
+                                              "bucket": pa.nulls(len(texts), pa.int64()), "keys": none, "marks": none})
+            counts = kg.packed(0, keys, np.bincount(place, minlength=len(keys)).astype("<u4"), buckets)
             yield from pa.table({"turn": pa.nulls(len(counts), pa.int32()), "ids": pa.nulls(len(counts), pa.list_(pa.int32())),
                                  **{n: counts[n] for n in ("bucket", "keys", "marks")}}).to_batches()
 
@@ -90,29 +88,43 @@ def read_lessons(docs: DataFrame, text_col: str, buckets: int, tokenizer_path: s
 
 
 def total_counts(lessons: DataFrame) -> DataFrame:
-    """One packed row per bucket of the vocabulary, with its numbers of distinct words, of all, and of words used once."""
+    """One packed row per bucket of the vocabulary, with its numbers of distinct words and of all."""
     def total(table: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-        marks = np.frombuffer(b"".join(table["marks"].to_pylist()), WORD)
+        marks = np.frombuffer(b"".join(table["marks"].to_pylist()), "<u4")
         order, begin, _ = kg.occurrences(keys)
-        known = marks[order][begin]
-        known["count"] = np.add.reduceat(marks["count"][order], begin)
-        return pa.table({"bucket": table["bucket"][:1], "keys": pa.array([keys[order][begin].tobytes()], pa.binary()), "marks": pa.array([known.tobytes()], pa.binary()),
-                         "words": [len(begin)], "tokens": [int(known["count"].sum())], "once": [int((known["count"] == 1).sum())]})
+        counts = np.add.reduceat(marks[order], begin, dtype=np.int64)
+        return pa.table({"bucket": table["bucket"][:1], "keys": pa.array([keys[order][begin].tobytes()], pa.binary()),
+                         "marks": pa.array([counts.tobytes()], pa.binary()), "words": [len(begin)], "tokens": [int(counts.sum())]})
 
     return (lessons.where("turn is null").select("bucket", "keys", "marks").groupBy("bucket")
-            .applyInArrow(total, "bucket bigint, keys binary, marks binary, words bigint, tokens bigint, once bigint"))
+            .applyInArrow(total, "bucket bigint, keys binary, marks binary, words bigint, tokens bigint"))
+
+
+def id_uses(lessons: DataFrame, symbols: int) -> np.ndarray:
+    """How often the texts of :func:`read_lessons` use each subword id."""
+    def count(batches):
+        uses = np.zeros(symbols, np.int64)
+        for batch in batches:
+            uses += np.bincount(batch["ids"].flatten().to_numpy(), minlength=symbols)
+        used = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_pydict({"id": used, "n": uses[used]})
+
+    found = lessons.where("turn is not null").select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    uses = np.zeros(symbols)
+    uses[np.asarray(found["id"])] = np.asarray(found["n"])
+    return uses
 
 
 def train_model(lessons: DataFrame, uses: np.ndarray, boundary: int) -> AttentionModel:
-    """Train the attention model on every word of every text of :func:`read_lessons`.
+    """Train the attention model on every subword id of every text of :func:`read_lessons`.
 
     Texts are dealt at random to rounds. In a round each task trains its own copy of the
     weights on its texts, batch by batch, and the next round starts from their mean. So
     more text means more tasks, not longer ones. ``uses`` tells how often each id occurs.
     """
     model = AttentionModel.fresh(uses)
-    times = int(FEW_WORDS // max(uses.sum(), 1)) + 1
+    times = int(FEW_IDS // max(uses.sum(), 1)) + 1
 
     def average(table: pa.Table) -> pa.Table:
         seen = table["seen"].to_pylist()
@@ -144,15 +156,16 @@ def train_model(lessons: DataFrame, uses: np.ndarray, boundary: int) -> Attentio
     return model
 
 
-def score_texts(docs: DataFrame, training: DataFrame, tokenizer_path: str, text_col: str = "text", plain_share: float = 0.05) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, tokenizer_path: str, text_col: str = "text", plain_share: float = 0.05,
+                count_share: float = 0.7) -> DataFrame:
     """Score every text of ``docs`` with what the texts of ``training`` teach.
 
     A-Z are lower-cased. Tokens are words and one end per text. Adds ``n_tokens``,
     ``n_known`` (tokens that occur in training), ``train_tokens``, ``base_score`` (log10
     probability by add-one word counts) and ``score``, the model's log10 probability of the
     text, whose word probabilities sum to at most one after any context. ``plain_share`` of
-    each is the word's relative frequency; words that occur once in training tell how much
-    goes to spelling. A null text is empty and consists of its end. Repeated rows are scored
+    each is the word's relative frequency in training, and ``count_share`` of how it goes on after
+    its first id follows the counts of words that begin so. A null text is empty and consists of its end. Repeated rows are scored
     alike, each in its own row, and teach as often as they occur. Texts may be of any length
     that fits a row. The text column is left out.
     """
@@ -162,17 +175,12 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer_path: str, text_
     lessons = written(read_lessons(training, text_col, size.buckets, tokenizer_path), "lessons")
     vocabulary = written(total_counts(lessons), "vocabulary")
     texts = lessons.where("turn >= 0").count()
-    words, tokens, once = (n or 0 for n in vocabulary.agg(F.sum("words"), F.sum("tokens"), F.sum("once")).first())
+    words, tokens = (n or 0 for n in vocabulary.agg(F.sum("words"), F.sum("tokens")).first())
     total, kinds = tokens + texts, words + (texts > 0)
-    unseen = min(max(once / max(tokens, 1), 1e-6), 0.5)
-    used = (lessons.where("turn is not null").select((F.col("turn") < 0).cast("int").alias("further"), F.explode("ids").alias("id"))
-            .groupBy("further", "id").count().toArrow())
-    uses = np.zeros((2, symbols))
-    uses[np.asarray(used["further"]), np.asarray(used["id"])] = np.asarray(used["count"])
-    beginnings, further = uses[0].copy(), np.log((uses[1] + 0.5) / (uses[1] + 0.5).sum())
-    uses[0, boundary] += texts
-    model = train_model(lessons, uses[0], boundary)
-    sent = docs.sparkSession.sparkContext.broadcast((model, beginnings, further))
+    uses = id_uses(lessons, symbols)
+    uses[boundary] += texts
+    model = train_model(lessons, uses, boundary)
+    sent = docs.sparkSession.sparkContext.broadcast((model, uses))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = carried(docs, text_col).withColumn("chunk", F.pmod(F.xxhash64("row", "text"), F.lit(size.chunks))).repartition(partitions, "chunk")
 
@@ -181,36 +189,34 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer_path: str, text_
         return kg.packed(table["chunk"][0].as_py(), keys, np.zeros(len(keys), np.uint8), size.buckets).drop_columns(["marks"])
 
     def look_up(requests: pa.Table, counted: pa.Table) -> pa.Table:
-        """What is known of each asked word, in the order asked."""
+        """The count of each asked word, in the order asked."""
         known = np.frombuffer(b"".join(counted["keys"].to_pylist()), np.uint64)
-        marks = np.frombuffer(b"".join(counted["marks"].to_pylist()), WORD)
+        marks = np.frombuffer(b"".join(counted["marks"].to_pylist()), np.int64)
         found = []
         for blob in requests["keys"].to_pylist():
             own = np.frombuffer(blob, np.uint64)
             there = kg.among(own, known)
-            answer = np.zeros(len(own), WORD)
+            answer = np.zeros(len(own), np.int64)
             answer[there] = marks[np.searchsorted(known, own[there])]
             found.append(answer.tobytes())
         return pa.table({"chunk": requests["chunk"], "bucket": requests["bucket"], "marks": pa.array(found, pa.binary())})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        model, beginnings, further = sent.value
+        (model, uses), encoder = sent.value, WordEncoder.of(tokenizer_path)
         split = split_words(table["text"], lower=True)
-        place = distinct(split.hashes())[1]
-        known = np.frombuffer(b"".join(answers.sort_by("bucket")["marks"].to_pylist()), WORD).copy()  # buckets follow the order of the hashes
-        goes_on = (1 - unseen) * known["count"] / np.maximum(beginnings[known["begin"]], 1)
-        new = np.flatnonzero(known["count"] == 0)
-        if len(new):
-            at = np.zeros(len(known), np.int64)
-            at[place] = np.arange(len(place))
-            ids, begin = spelled(split, at[new], WordEncoder.of(tokenizer_path))
-            known["begin"][new] = ids[begin]
-            cost = further[ids]
-            cost[begin] = further[boundary]
-            goes_on[new] = unseen * np.exp(np.add.reduceat(cost, begin))
-        chosen = model.score(*stream(known["begin"][place].astype(np.int64), split.first, boundary), model.mixtures())[1:]
-        counts = np.insert(known["count"][place], split.first[1:], texts)  # each text's words, then its end
-        mixed = plain_share * counts / max(total, 1) + (1 - plain_share) * chosen * np.insert(goes_on[place], split.first[1:], 1.0)
+        keys, place = distinct(split.hashes())
+        known = np.frombuffer(b"".join(answers.sort_by("bucket")["marks"].to_pylist()), np.int64)  # buckets follow the order of the hashes
+        ids, begins = spelled(split, len(keys), place, encoder)
+        ids, ends = stream(ids, begins[split.first], boundary)
+        text = np.repeat(np.arange(len(table)), np.diff(split.first))
+        at = np.insert(begins[:-1] + text + 1, split.first[1:], ends[1:])  # each text's words, then its end
+        chosen, fresh = (np.log(np.maximum(p, 1e-30), dtype=float) for p in model.chances(ids, ends, model.mixtures(), encoder.starts()))
+        # A word's first id, given that a word or the end begins; then its other ids, and that the word ends there.
+        further = np.add.reduceat(chosen, at) - chosen[at]
+        further[:-1] += np.where(ids[at[:-1]] == boundary, 0, fresh[at[1:]])
+        counts = np.insert(known[place], split.first[1:], texts)
+        goes_on = count_share * counts / np.maximum(uses[ids[at]], 1) + (1 - count_share) * np.exp(further)
+        mixed = plain_share * counts / max(total, 1) + (1 - plain_share) * np.exp(chosen[at] - fresh[at]) * goes_on
         first = split.first[:-1] + np.arange(len(table))
         by_text = lambda x: np.add.reduceat(x, first)
         columns = (np.diff(split.first) + 1, by_text((counts > 0).astype(np.int64)), by_text(np.log10(counts + 1.0)), by_text(np.log10(np.maximum(mixed, 1e-300))))
