@@ -2,11 +2,14 @@
 
 import os
 import random
+import tracemalloc
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
+from tidemark.llm import byte_bpe
 from tidemark.llm.byte_bpe import decode, encode, id_digests, read_ranks
 
 #: The splitting that the vocabulary was published with.
@@ -42,3 +45,18 @@ def test_repeated_rows_clashing_columns_and_no_rows(spark, path):
     assert sorted((r.known is None, r.word, len(r.ids)) for r in rows if r.ids) == [(True, 1, 2)] * 2 and len(rows) == 3
     assert encode(docs.limit(0), path).columns == ["known", "word", "ids"]
     assert encode(docs.limit(0), path).collect() == []
+
+
+def test_stored_words_are_found_in_little_memory():
+    words = [f"w{i}é" for i in range(20_000)]
+    stored = byte_bpe.EncodedWords(pa.table({"word": words, "ids": pa.array([[i, i + 1] for i in range(20_000)], pa.list_(pa.int32()))}))
+    stored.rows(pa.array(["w"]))
+    tracemalloc.start()
+    again = byte_bpe.EncodedWords(stored.table)
+    assert again.rows(pa.array(["w7é", "none", "w19999é", ""])).tolist() == [7, -1, 19_999, -1]
+    flat, begins = again.ids
+    assert flat[begins[7]:begins[8]].tolist() == [7, 8]
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 60 * len(words)
+    assert byte_bpe.EncodedWords(stored.table.slice(0, 0)).rows(pa.array(["a"])).tolist() == [-1]

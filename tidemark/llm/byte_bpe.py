@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.rows import carried, quoted, restored, with_results, written
+from tidemark.llm.words import Words, text_buffer
 
 #: The tokenizer's splitting into words; white space as Unicode has it.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
@@ -116,20 +117,39 @@ def frequent_words(texts: DataFrame, most: int) -> DataFrame:
 
 @dataclass
 class EncodedWords:
-    """A table of ``word`` and ``ids``; a Python worker indexes it once for all its tasks."""
+    """A table of ``word`` and ``ids``, searched by the words' hashes; it stays in arrays, which take little memory."""
 
     table: pa.Table
 
     @cached_property
-    def ids(self) -> dict[str, bytes]:
-        """Little-endian 32-bit ids by word."""
-        out: dict[str, bytes] = {}
-        for batch in self.table.to_batches():
-            ids = batch["ids"]
-            ends = 4 * (np.asarray(ids.offsets) - ids.offsets[0].as_py())
-            flat = np.asarray(ids.flatten(), "<i4").tobytes()
-            out.update((w, flat[a:b]) for w, a, b in zip(batch["word"].to_pylist(), ends[:-1].tolist(), ends[1:].tolist()))
-        return out
+    def words(self) -> pa.Array:
+        return pa.concat_arrays([pa.array([], pa.string()), *self.table["word"].chunks])
+
+    @cached_property
+    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The words' hashes in order, and the row of each."""
+        found = word_hashes(self.words)
+        order = np.argsort(found)
+        return found[order], order
+
+    @cached_property
+    def ids(self) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, joined, and where each row's ids begin, closed by their number."""
+        column = self.table["ids"]
+        return np.concatenate([np.zeros(0, "<i4"), *(c.flatten().to_numpy() for c in column.chunks)]), np.append(0, np.cumsum(pc.list_value_length(column)))
+
+    def rows(self, wanted: pa.Array) -> np.ndarray:
+        """The row of each wanted word, -1 for a word that the table lacks."""
+        known, order = self.hashes
+        if not len(known) or not len(wanted):
+            return np.full(len(wanted), -1)
+        row = order[np.minimum(np.searchsorted(known, word_hashes(wanted)), len(known) - 1)]
+        return np.where(pc.equal(self.words.take(pa.array(row)), wanted), row, -1)
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    data, ends = text_buffer(words)
+    return Words(data, ends[:-1], ends[1:], ends).hashes()
 
 
 def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", frequent: int = 1 << 20) -> DataFrame:
@@ -146,20 +166,27 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", frequent: i
 
     def look_up(batches):
         """Known words become their ids; the k-th distinct other word of a text becomes -k."""
-        stored, find = sent.value.ids, regex.compile(SPLIT).findall
+        stored, find = sent.value, regex.compile(SPLIT).findall
+        flat, begins = stored.ids
         for batch in batches:
             for low in range(0, len(batch), 200):
                 part = batch.slice(low, 200)
-                found, others = [], []
-                for text in part["text"].to_pylist():
-                    words = find(text or "")
-                    new = [w for w in dict.fromkeys(words) if w not in stored]
-                    own = {w: np.array(-k, "<i4").tobytes() for k, w in enumerate(new, 1)}
-                    found.append(b"".join([stored.get(w) or own[w] for w in words]))
-                    others.append(new)
-                ends = np.cumsum([0, *(len(f) // 4 for f in found)])
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
-                yield pa.RecordBatch.from_arrays([part["row"], ids, pa.array(others, pa.list_(pa.string()))], ["row", "known", "others"])
+                texts = [find(text or "") for text in part["text"].to_pylist()]
+                first = np.cumsum([0, *map(len, texts)])
+                words = pa.array(chain.from_iterable(texts), pa.string()).dictionary_encode()
+                row = stored.rows(words.dictionary)[words.indices.to_numpy()]
+                sizes = np.where(row < 0, 1, begins[row + 1] - begins[row])
+                ends = np.append(0, np.cumsum(sizes))
+                source = np.repeat(np.where(row < 0, 0, begins[row]) - ends[:-1], sizes)
+                source += np.arange(len(source))
+                source[ends[:-1][row < 0]] = 0
+                ids = flat[source] if len(flat) else np.zeros(len(source), "<i4")
+                others: list[dict[str, int]] = [{} for _ in texts]
+                new = np.flatnonzero(row < 0)
+                for at, text in zip(new.tolist(), (np.searchsorted(first, new, "right") - 1).tolist()):
+                    ids[ends[at]] = -others[text].setdefault(texts[text][at - first[text]], len(others[text]) + 1)
+                lists = pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), pa.array(ids, pa.int32()))
+                yield pa.RecordBatch.from_arrays([part["row"], lists, pa.array(map(list, others), pa.list_(pa.string()))], ["row", "known", "others"])
 
     result = rows.mapInArrow(look_up, with_results(rows.schema, "known array<int>, others array<string>"))
     filled = bound(ranks.merge(F.col("others")), lambda folded: F.flatten(F.transform(
