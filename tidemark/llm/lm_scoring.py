@@ -41,10 +41,10 @@ def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], place[coded.indices.to_numpy()]
 
 
-def spelled(words: Words, keys: int, place: np.ndarray, encoder: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
-    """Subword ids of all words, joined, and where each word's ids begin, closed by their number.
+def encoded(words: Words, keys: int, place: np.ndarray, encoder: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids of the distinct words, joined, and where each one's ids begin, closed by their number.
 
-    ``place`` tells which of the ``keys`` distinct words each word is; each is encoded once.
+    ``place`` tells which of the ``keys`` distinct words each word is.
     """
     at = np.zeros(keys, np.int64)
     at[place] = np.arange(len(place))
@@ -52,11 +52,16 @@ def spelled(words: Words, keys: int, place: np.ndarray, encoder: WordEncoder) ->
     texts = [raw[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
     known = encoder.words(set(texts))
     found = [known[t] for t in texts]
-    sizes = np.array([len(f) for f in found], np.int64) // 4
-    begins = np.append(0, np.cumsum(sizes[place]))
-    source = np.repeat((np.cumsum(sizes) - sizes)[place] - begins[:-1], sizes[place])
+    return np.frombuffer(b"".join(found), "<i4"), np.cumsum([0, *(len(f) // 4 for f in found)])
+
+
+def spelled(ids: np.ndarray, begins: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for words in the order of their text, given what :func:`encoded` returns."""
+    sizes = np.diff(begins)[place]
+    ends = np.append(0, np.cumsum(sizes))
+    source = np.repeat(begins[place] - ends[:-1], sizes)
     source += np.arange(len(source))
-    return np.frombuffer(b"".join(found), "<i4")[source], begins
+    return ids[source], ends
 
 
 def stream(ids: np.ndarray, first: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,11 +80,14 @@ def read_lessons(docs: DataFrame, text_col: str, buckets: int, tokenizer_path: s
         for batch in batches:
             words = split_words(batch["text"], lower=True)
             keys, place = distinct(words.hashes())
-            ids, begins = spelled(words, len(keys), place, encoder)
-            texts = pa.ListArray.from_arrays(pa.array(begins[words.first], pa.int32()), pa.array(ids, pa.int32()))
-            none = pa.nulls(len(texts), pa.binary())
-            yield pa.RecordBatch.from_pydict({"turn": pa.array(rng.integers(0, ROUNDS, len(texts)), pa.int32()), "ids": texts,
-                                              "bucket": pa.nulls(len(texts), pa.int64()), "keys": none, "marks": none})
+            known = encoded(words, len(keys), place, encoder)
+            for low in range(0, len(batch), 500):
+                first = words.first[low:low + 501]
+                ids, begins = spelled(*known, place[first[0]:first[-1]])
+                texts = pa.ListArray.from_arrays(pa.array(begins[first - first[0]], pa.int32()), pa.array(ids, pa.int32()))
+                none = pa.nulls(len(texts), pa.binary())
+                yield pa.RecordBatch.from_pydict({"turn": pa.array(rng.integers(0, ROUNDS, len(texts)), pa.int32()), "ids": texts,
+                                                  "bucket": pa.nulls(len(texts), pa.int64()), "keys": none, "marks": none})
             counts = kg.packed(0, keys, np.bincount(place, minlength=len(keys)).astype("<u4"), buckets)
             yield from pa.table({"turn": pa.nulls(len(counts), pa.int32()), "ids": pa.nulls(len(counts), pa.list_(pa.int32())),
                                  **{n: counts[n] for n in ("bucket", "keys", "marks")}}).to_batches()
@@ -106,7 +114,8 @@ def id_uses(lessons: DataFrame, symbols: int) -> np.ndarray:
     def count(batches):
         uses = np.zeros(symbols, np.int64)
         for batch in batches:
-            uses += np.bincount(batch["ids"].flatten().to_numpy(), minlength=symbols)
+            for low in range(0, len(batch), 500):
+                uses += np.bincount(batch["ids"].slice(low, 500).flatten().to_numpy(), minlength=symbols)
         used = np.flatnonzero(uses)
         yield pa.RecordBatch.from_pydict({"id": used, "n": uses[used]})
 
@@ -206,7 +215,7 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer_path: str, text_
         split = split_words(table["text"], lower=True)
         keys, place = distinct(split.hashes())
         known = np.frombuffer(b"".join(answers.sort_by("bucket")["marks"].to_pylist()), np.int64)  # buckets follow the order of the hashes
-        ids, begins = spelled(split, len(keys), place, encoder)
+        ids, begins = spelled(*encoded(split, len(keys), place, encoder), place)
         ids, ends = stream(ids, begins[split.first], boundary)
         text = np.repeat(np.arange(len(table)), np.diff(split.first))
         at = np.insert(begins[:-1] + text + 1, split.first[1:], ends[1:])  # each text's words, then its end
