@@ -60,3 +60,18 @@ def test_stored_words_are_found_in_little_memory():
     tracemalloc.stop()
     assert held < 60 * len(words)
     assert byte_bpe.EncodedWords(stored.table.slice(0, 0)).rows(pa.array(["a"])).tolist() == [-1]
+
+
+def test_many_words_and_long_ones_are_merged_in_little_memory(path):
+    library = tiktoken.Encoding("own", pat_str=r"[\s\S]+", mergeable_ranks=read_ranks(path), special_tokens={})
+    rng = random.Random(4)
+    words = ["".join(rng.choices("ab eéhtn漢xX", k=rng.randrange(1, 20))) for _ in range(20_000)]
+    words += ["x" * 999, "ab" * 500, " " * 77, "".join(rng.choices("abcdefghijklmnop", k=4000))]
+    merges = byte_bpe.Merges.of(path)
+    tracemalloc.start()
+    ids, begins = merges.encode(pa.array(words))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 150 * len("".join(words).encode())
+    assert [ids[a:b].tolist() for a, b in zip(begins, begins[1:])] == [library.encode_ordinary(w) for w in words]
+    assert merges.encode(pa.array([], pa.string()))[1].tolist() == [0]

@@ -1,18 +1,14 @@
 """Byte-level BPE encoding and decoding.
 
-A word is an array of its bytes. A fold in Spark's higher-order functions merges, step by
-step, the neighbouring pair with the lowest rank, looked up in a literal rank map, until no
-pair has one. Frequent distinct words are folded once and looked up in every text; the
-others are folded once per text. Decoding concatenates the binary piece of each id.
+A word begins as its bytes. Step by step, the neighbouring pair with the lowest rank is
+merged until no pair has one, in arrays and for many words at once: the distinct ones of a
+thousand texts. Frequent words can be merged beforehand and looked up. Decoding concatenates the binary piece of each id.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-import json
-import zlib
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -21,11 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.rows import carried, quoted, restored, with_results, written
-from tidemark.llm.words import Words, text_buffer
+from tidemark.llm.words import Words, spelled, text_buffer
 
 #: The tokenizer's splitting into words; white space as Unicode has it.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
@@ -37,61 +33,73 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+class Merges:
+    """The vocabulary's merges in arrays; it must hold every single byte."""
 
-
-class LiteralRanks:
-    """The rank map in the query plan, split into small maps by checksum so that a lookup reads few entries."""
+    loaded: dict[str, Merges] = {}
 
     def __init__(self, path: str):
         ranks = read_ranks(path)
-        self.parts = max(len(ranks), 1)
-        parts: list[dict[str, int]] = [{} for _ in range(self.parts)]
-        for piece, rank in ranks.items():
-            digits = piece.hex().upper()
-            parts[zlib.crc32(digits.encode()) % self.parts][digits] = rank
-        self.column = F.from_json(F.lit(json.dumps(parts, separators=(",", ":"))), "array<map<string,int>>")
-
-    def merge(self, words: Column) -> Column:
-        """The ids of each word in an array of words."""
-        def merge_all(table: Column) -> Column:
-            def rank(piece: Column) -> Column:
-                return bound(piece, lambda p: F.try_element_at(F.get(table, F.crc32(p) % self.parts), p))
-            return F.transform(words, lambda word: merge_ranked(word, rank))
-        return bound(self.column, merge_all)
-
-
-def merge_ranked(word: Column, rank: Callable[[Column], Column]) -> Column:
-    """The ids of one word, as an array. Bytes are pairs of hexadecimal digits throughout.
-
-    The state holds the parts so far and the rank of each neighbouring pair; a merge ranks
-    only the two pairs that it creates.
-    """
-    def merged(state: Column, at: Column) -> Column:
-        def replaced(joined: Column) -> Column:
-            parts = F.concat(F.slice(state.parts, F.lit(1), at - 1), F.array(joined), F.slice(state.parts, at + 2, F.size(state.parts)))
-            left = F.slice(F.array(rank(F.concat(F.get(state.parts, at - 2), joined))), F.lit(1), F.least(at - 1, F.lit(1)))
-            right = F.slice(F.array(rank(F.concat(joined, F.get(state.parts, at + 1)))), F.lit(1), F.least(F.size(state.pairs) - at, F.lit(1)))
-            pairs = F.concat(F.slice(state.pairs, F.lit(1), F.greatest(at - 2, F.lit(0))), left, right,
-                             F.slice(state.pairs, at + 2, F.size(state.parts)))
-            return F.struct(parts.alias("parts"), pairs.alias("pairs"))
-        return bound(F.concat(F.get(state.parts, at - 1), F.get(state.parts, at)), replaced)
-
-    def step(state: Column, _: Column) -> Column:
-        return bound(F.array_position(state.pairs, F.array_min(state.pairs)).cast("int"),
-                     lambda at: F.when(at.isNull(), state).otherwise(merged(state, at)))
-
-    def fold(parts: Column) -> Column:
-        pairs = F.transform(F.slice(parts, F.lit(2), F.size(parts)), lambda right, i: rank(F.concat(F.get(parts, i), right)))
-        return F.aggregate(parts, F.struct(parts.alias("parts"), pairs.alias("pairs")), step, lambda state: F.transform(state.parts, rank))
-
-    def encoded(digits: Column) -> Column:
-        split = F.transform(F.sequence(F.lit(1), F.length(digits) - 1, F.lit(2)), lambda i: F.substring(digits, i, F.lit(2)))
-        return bound(rank(digits), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(bound(split, fold)))
-
-    return bound(F.hex(F.encode(word, "UTF-8")), encoded)
+        self.size = max(ranks.values()) + 1
+        self.pieces = pa.array(list(ranks), pa.binary())
+        self.numbers = np.fromiter(ranks.values(), np.int64, len(ranks))
+        self.single = np.array([ranks[bytes([b])] for b in range(256)])
+        halves = ((ranks.get(piece[:k]), ranks.get(piece[k:]), rank) for piece, rank in ranks.items() for k in range(1, len(piece)))
+        joins = np.fromiter(chain.from_iterable(h for h in halves if None not in h), np.int64).reshape(-1, 3)
+        left, right, self.joined = joins[np.argsort(joins[:, 0] * self.size + joins[:, 1])].T
+        self.pairs = left * self.size + right
+        # Merging such a piece never makes way for a merge of lower rank.
+        self.firm = np.ones(self.size, bool)
+        self.firm[left[self.joined < left]] = self.firm[right[self.joined < right]] = False
+
+    @classmethod
+    def of(cls, path: str) -> Merges:
+        """The process's merges for a file, loaded once."""
+        if path not in cls.loaded:
+            cls.loaded[path] = cls(path)
+        return cls.loaded[path]
+
+    def _ranks(self, parts: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The rank of each part at ``at`` joined with the next of its word, ``size`` if they don't join."""
+        after = np.minimum(at + 1, len(parts) - 1)
+        pair = parts[at] * self.size + parts[after]
+        found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where((self.pairs[found] == pair) & (word[at] == word[after]) & (after > at), self.joined[found], self.size)
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, joined, and where each word's begin, closed by their number.
+
+        Each step merges in every word the leftmost pair of its lowest rank, and with it the
+        pairs of the same rank that would be merged next.
+        """
+        data, ends = text_buffer(words)
+        whole = pc.index_in(words.cast(pa.binary()), value_set=self.pieces)
+        single = np.flatnonzero(whole.is_valid())
+        done = [(single, self.numbers[whole.drop_null().to_numpy()])]
+        word = np.repeat(np.arange(len(words)), np.diff(ends))
+        split = np.asarray(whole.is_null())[word]
+        word, parts = word[split], self.single[data[split]]
+        ranks = self._ranks(parts, word, np.arange(len(parts)))
+        while len(parts):
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            least = np.repeat(np.minimum.reduceat(ranks, first), np.diff(first, append=len(word)))
+            over = least == self.size
+            if over.any():
+                done.append((word[over], parts[over]))
+                word, parts, ranks, least = word[~over], parts[~over], ranks[~over], least[~over]
+            at = np.flatnonzero(ranks == least)
+            # Of pairs that overlap, every second one is left after the merges before it.
+            row = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
+            at = at[((at - row) % 2 == 0) & (self.firm[ranks[at]] | (np.diff(word[at], prepend=-1) > 0))]
+            parts[at] = ranks[at]
+            stay = np.ones(len(parts), bool)
+            stay[at + 1] = False
+            word, parts, ranks = word[stay], parts[stay], ranks[stay]
+            at -= np.arange(len(at))
+            changed = np.concatenate([at, at[at > 0] - 1])
+            ranks[changed] = self._ranks(parts, word, changed)
+        word, parts = map(np.concatenate, zip(*done))
+        return parts[np.argsort(word, kind="stable")].astype(np.int32), np.append(0, np.cumsum(np.bincount(word, minlength=len(words))))
 
 
 def frequent_words(texts: DataFrame, most: int) -> DataFrame:
@@ -152,47 +160,45 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return Words(data, ends[:-1], ends[1:], ends).hashes()
 
 
-def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", frequent: int = 1 << 20) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", frequent: int = 0) -> DataFrame:
     """Replace the text column by ``ids``, the token ids of every text, without special tokens.
 
-    Null counts as empty. At most ``frequent`` words, counted over all texts, are encoded
-    beforehand and sent to every task; their number bounds memory and changes no result.
+    Null counts as empty. With ``frequent``, at most so many words, counted over all texts, are
+    encoded beforehand and sent to every task. That takes memory in each of them and a pass over
+    the texts; it pays where few words make up most of the texts, and changes no result.
     """
-    ranks = LiteralRanks(ranks_path)
     rows = carried(docs, text_col)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    common = frequent_words(rows, frequent).repartition(partitions, "word").select("word", F.get(ranks.merge(F.array("word")), F.lit(0)).alias("ids"))
-    sent = docs.sparkSession.sparkContext.broadcast(EncodedWords(written(common, "encoded-words").toArrow()))
+
+    def merge(batches):
+        for batch in batches:
+            ids, begins = Merges.of(ranks_path).encode(batch["word"])
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids))], ["word", "ids"])
+
+    words = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int32()))})
+    if frequent:
+        common = frequent_words(rows, frequent).repartition(partitions, "word").mapInArrow(merge, "word string, ids array<int>")
+        words = written(common, "encoded-words").toArrow()
+    sent = docs.sparkSession.sparkContext.broadcast(EncodedWords(words))
 
     def look_up(batches):
-        """Known words become their ids; the k-th distinct other word of a text becomes -k."""
-        stored, find = sent.value, regex.compile(SPLIT).findall
-        flat, begins = stored.ids
+        stored, merges, find = sent.value, Merges.of(ranks_path), regex.compile(SPLIT).findall
         for batch in batches:
-            for low in range(0, len(batch), 200):
-                part = batch.slice(low, 200)
+            for low in range(0, len(batch), 1000):
+                part = batch.slice(low, 1000)
                 texts = [find(text or "") for text in part["text"].to_pylist()]
                 first = np.cumsum([0, *map(len, texts)])
                 words = pa.array(chain.from_iterable(texts), pa.string()).dictionary_encode()
-                row = stored.rows(words.dictionary)[words.indices.to_numpy()]
-                sizes = np.where(row < 0, 1, begins[row + 1] - begins[row])
-                ends = np.append(0, np.cumsum(sizes))
-                source = np.repeat(np.where(row < 0, 0, begins[row]) - ends[:-1], sizes)
-                source += np.arange(len(source))
-                source[ends[:-1][row < 0]] = 0
-                ids = flat[source] if len(flat) else np.zeros(len(source), "<i4")
-                others: list[dict[str, int]] = [{} for _ in texts]
-                new = np.flatnonzero(row < 0)
-                for at, text in zip(new.tolist(), (np.searchsorted(first, new, "right") - 1).tolist()):
-                    ids[ends[at]] = -others[text].setdefault(texts[text][at - first[text]], len(others[text]) + 1)
-                lists = pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([part["row"], lists, pa.array(map(list, others), pa.list_(pa.string()))], ["row", "known", "others"])
-
-    result = rows.mapInArrow(look_up, with_results(rows.schema, "known array<int>, others array<string>"))
-    filled = bound(ranks.merge(F.col("others")), lambda folded: F.flatten(F.transform(
-        "known", lambda i: F.when(i < 0, F.get(folded, -i - 1)).otherwise(F.array(i)))))
-    ids = F.when(F.size("others") == 0, F.col("known")).otherwise(filled)
-    return restored(result.select("row", ids.alias("ids")), docs, text_col, ["ids"])
+                del texts
+                row = stored.rows(words.dictionary)
+                known, begins = spelled(*stored.ids, row[row >= 0])
+                others, further = merges.encode(words.dictionary.filter(pa.array(row < 0)))
+                place = np.empty(len(row), np.int64)
+                place[np.argsort(row < 0, kind="stable")] = np.arange(len(row))
+                ids, ends = spelled(np.concatenate([known, others]), np.append(begins, begins[-1] + further[1:]), place[words.indices.to_numpy()])
+                yield pa.RecordBatch.from_arrays([part["row"], pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), pa.array(ids, pa.int32()))], ["row", "ids"])
+
+    return restored(rows.mapInArrow(look_up, with_results(rows.schema, "ids array<int>")), docs, text_col, ["ids"])
 
 
 @dataclass

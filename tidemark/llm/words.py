@@ -113,3 +113,15 @@ def inside_one_text(first: np.ndarray, length: int, count: int) -> np.ndarray:
     """Which of the first ``count`` words start a run of ``length`` words within their text."""
     last = np.repeat(first[1:], np.diff(first))[:count]
     return np.arange(count) + length <= last
+
+
+def spelled(ids: np.ndarray, begins: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids of the words in a text, joined, and where each one's begin, closed by their number.
+
+    ``ids`` and ``begins`` hold the same for distinct words; ``place`` tells which of them each word is.
+    """
+    sizes = np.diff(begins)[place]
+    ends = np.append(0, np.cumsum(sizes))
+    source = np.repeat(begins[place] - ends[:-1], sizes)
+    source += np.arange(len(source))
+    return ids[source], ends
