@@ -117,3 +117,11 @@ def test_nothing_to_learn_from(spark, tokenizer):
     row = score_texts(docs, docs.limit(0), tokenizer).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and row.base_score == 0 and math.isfinite(row.score)
     assert score_texts(docs.limit(0), docs, tokenizer).collect() == []
+
+
+def test_few_encoded_words_are_kept_between_calls(tokenizer):
+    encoder = WordEncoder(tokenizer)
+    for low in range(0, 5000, 1000):
+        words = {f"w{i}é" for i in range(low, low + 1000)}
+        known = encoder.words(words, 1500)
+        assert all(known[w] for w in words) and len(encoder.spaced) <= 2500

@@ -21,10 +21,12 @@ from tidemark.llm import keyed_groups as kg
 from tidemark.llm.attention import AttentionModel
 from tidemark.llm.packing import WordEncoder
 from tidemark.llm.rows import carried, restored, with_results, written
-from tidemark.llm.words import Words, split_words
+from tidemark.llm.words import Words, spelled, split_words
 
 #: Rounds of training, slices in which weights are averaged, and how many copies of one meet in a task.
 ROUNDS, SLICES, COPIES = 3, 8, 64
+#: Encoded words that a task keeps at hand, beside the texts that it reads or scores.
+STORED_WORDS = 200_000
 #: A corpus of fewer subword ids is read several times in training.
 FEW_IDS = 10_000_000
 LESSONS = "turn int, ids array<int>, bucket bigint, keys binary, marks binary"
@@ -50,20 +52,11 @@ def encoded(words: Words, keys: int, place: np.ndarray, encoder: WordEncoder) ->
     at[place] = np.arange(len(place))
     raw = words.data.tobytes()
     texts = [raw[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
-    known = encoder.words(set(texts))
+    known = encoder.words(set(texts), STORED_WORDS)
     found = [known[t] for t in texts]
     return np.frombuffer(b"".join(found), "<i4"), np.cumsum([0, *(len(f) // 4 for f in found)])
 
 
-def spelled(ids: np.ndarray, begins: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The same for words in the order of their text, given what :func:`encoded` returns."""
-    sizes = np.diff(begins)[place]
-    ends = np.append(0, np.cumsum(sizes))
-    source = np.repeat(begins[place] - ends[:-1], sizes)
-    source += np.arange(len(source))
-    return ids[source], ends
-
-
 def stream(ids: np.ndarray, first: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of texts with a boundary before, between and after them, and the places of the boundaries."""
     return np.insert(ids, first, boundary), first + np.arange(len(first))
@@ -78,17 +71,19 @@ def read_lessons(docs: DataFrame, text_col: str, buckets: int, tokenizer_path: s
     def read(batches):
         encoder, rng = WordEncoder.of(tokenizer_path), np.random.default_rng(1)
         for batch in batches:
-            words = split_words(batch["text"], lower=True)
-            keys, place = distinct(words.hashes())
-            known = encoded(words, len(keys), place, encoder)
+            seen = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
             for low in range(0, len(batch), 500):
-                first = words.first[low:low + 501]
-                ids, begins = spelled(*known, place[first[0]:first[-1]])
-                texts = pa.ListArray.from_arrays(pa.array(begins[first - first[0]], pa.int32()), pa.array(ids, pa.int32()))
+                words = split_words(batch["text"].slice(low, 500), lower=True)
+                keys, place = distinct(words.hashes())
+                seen.append((keys, np.bincount(place, minlength=len(keys))))
+                ids, begins = spelled(*encoded(words, len(keys), place, encoder), place)
+                texts = pa.ListArray.from_arrays(pa.array(begins[words.first], pa.int32()), pa.array(ids, pa.int32()))
                 none = pa.nulls(len(texts), pa.binary())
                 yield pa.RecordBatch.from_pydict({"turn": pa.array(rng.integers(0, ROUNDS, len(texts)), pa.int32()), "ids": texts,
                                                   "bucket": pa.nulls(len(texts), pa.int64()), "keys": none, "marks": none})
-            counts = kg.packed(0, keys, np.bincount(place, minlength=len(keys)).astype("<u4"), buckets)
+            found, times = map(np.concatenate, zip(*seen))
+            keys, place = distinct(found)
+            counts = kg.packed(0, keys, np.bincount(place, times, len(keys)).astype("<u4"), buckets)
             yield from pa.table({"turn": pa.nulls(len(counts), pa.int32()), "ids": pa.nulls(len(counts), pa.list_(pa.int32())),
                                  **{n: counts[n] for n in ("bucket", "keys", "marks")}}).to_batches()
 

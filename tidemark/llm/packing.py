@@ -116,16 +116,17 @@ class WordEncoder:
             encoded = self.tokenizer.encode_batch_fast([prefix + w for w in part], add_special_tokens=False)
             known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
 
-    def _make_room(self) -> None:
+    def _make_room(self, most: int | None = None) -> None:
         """Forget the newest half of a full store; frequent words are met early and stay."""
+        most = STORED_WORDS if most is None else most
         for known in (self.first, self.spaced):
-            if len(known) > STORED_WORDS:
-                while len(known) > STORED_WORDS // 2:
+            if len(known) > most:
+                while len(known) > most // 2:
                     known.popitem()
 
-    def words(self, wanted: set[str]) -> dict[str, bytes]:
-        """Ids of words as they stand after a space."""
-        self._make_room()
+    def words(self, wanted: set[str], most: int | None = None) -> dict[str, bytes]:
+        """Ids of words as they stand after a space; up to ``most`` words are kept from earlier calls."""
+        self._make_room(most)
         self._latin(wanted.difference(self.spaced))
         self._store(self.spaced, wanted.difference(self.spaced), " ")
         return self.spaced
