@@ -7,12 +7,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import lm_scoring
 from tidemark.llm.attention import WINDOW, AttentionModel
 from tidemark.llm.lm_scoring import score_texts
 from tidemark.llm.packing import WordEncoder
+from tidemark.llm.words import split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -125,3 +127,17 @@ def test_few_encoded_words_are_kept_between_calls(tokenizer):
         words = {f"w{i}é" for i in range(low, low + 1000)}
         known = encoder.words(words, 1500)
         assert all(known[w] for w in words) and len(encoder.spaced) <= 2500
+
+
+def test_stored_words_spell_texts_as_the_tokenizer_does(tokenizer, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "STORED_WORDS", 1500)
+    store, encoder = lm_scoring.WordStore(tokenizer), WordEncoder(tokenizer)
+    for low in [*range(0, 5000, 1000), 0]:
+        texts = [f"common w{i}é  x{i}, common" for i in range(low, low + 1000)] + [None, ""]
+        words = split_words(pa.array(texts))
+        ids, begins = store.spell(words, *lm_scoring.distinct(words.hashes()))
+        spelled = [w for t in texts for w in WORD.findall(t or "")]
+        known = encoder.words(set(spelled))
+        assert ids.tobytes() == b"".join(known[w] for w in spelled)
+        assert np.diff(begins).tolist() == [len(known[w]) // 4 for w in spelled]
+        assert len(store.rows) == len(store.hashes) == len(store.begins) - 1 <= 1500 + 2001

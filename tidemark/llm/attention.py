@@ -18,6 +18,8 @@ WINDOW, OVERLAP = 32, 8
 BATCH, STEP = 256, 256
 #: Ids that what was learned before counts for, next to those that a training pass reads.
 MEMORY = 50_000
+#: Which places of a window each place attends to.
+BEFORE = np.tri(WINDOW, dtype=np.float32)
 
 
 def total(x: np.ndarray) -> np.ndarray:
@@ -39,7 +41,7 @@ def summed(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys and the sum of each one's rows."""
     order = np.argsort(keys.astype(np.uint16) if keys.max() < 2**16 else keys, kind="stable")
     begin = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return keys[order][begin], np.add.reduceat(rows[order], begin)
+    return keys[order[begin]], np.add.reduceat(rows.take(order, axis=0), begin)
 
 
 def cut(first: np.ndarray, overlap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,10 +86,13 @@ class AttentionModel:
     def forward(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """Component shares after each id of a batch of windows; each place attends to itself and those before."""
         w = self.weights
-        x = w["embed"][ids] + w["place"][:ids.shape[1]]
+        size = ids.shape[1]
+        x = w["embed"].take(ids, axis=0)
+        x += w["place"][:size]
         q, k, v = x @ (w["query"] * np.float32(x.shape[-1] ** -0.5)), x @ w["key"], x @ w["value"]
-        attention = softmax(q @ k.transpose(0, 2, 1), np.tri(ids.shape[1], dtype=np.float32))
-        y = x + attention @ v
+        attention = softmax(q @ k.transpose(0, 2, 1), BEFORE[:size, :size])
+        y = attention @ v
+        y += x
         return softmax(y @ w["out"]), y, attention, x, q, k, v
 
     def flat(self) -> np.ndarray:
@@ -121,8 +126,11 @@ class AttentionModel:
                 places = np.minimum(places, len(ids) - 2)
                 seen += int(inside.sum())
                 for name, (rows, slope) in self._slopes(ids[places], ids[places + 1], inside, expected, sizes).items():
-                    past[name][rows] += slope * slope
-                    w[name][rows] -= np.float32(rate) * slope / np.sqrt(past[name][rows])
+                    squares = past[name][rows] + slope * slope
+                    past[name][rows] = squares
+                    slope *= np.float32(rate)
+                    slope /= np.sqrt(squares, out=squares)
+                    w[name][rows] -= slope
         w["lift"] = expected / expected.sum(axis=0) / self.common[:, None]
         return seen
 
@@ -133,7 +141,7 @@ class AttentionModel:
         """
         w, width = self.weights, self.weights["query"].shape[0]
         shares, y, attention, x, q, k, v = self.forward(ids)
-        credit = expected[following]
+        credit = expected.take(following, axis=0)
         credit *= (1 - self.smoothing) / sizes
         credit += self.smoothing * self.common[following][..., None]
         credit *= shares

@@ -25,8 +25,8 @@ from tidemark.llm.words import Words, spelled, split_words
 
 #: Rounds of training, slices in which weights are averaged, and how many copies of one meet in a task.
 ROUNDS, SLICES, COPIES = 3, 8, 64
-#: Encoded words that a task keeps at hand, beside the texts that it reads or scores.
-STORED_WORDS = 200_000
+#: Encoded words that a task keeps at hand, beside the texts that it reads or scores, and those kept as text.
+STORED_WORDS, RECENT_WORDS = 800_000, 100_000
 #: A corpus of fewer subword ids is read several times in training.
 FEW_IDS = 10_000_000
 LESSONS = "turn int, ids array<int>, bucket bigint, keys binary, marks binary"
@@ -43,18 +43,58 @@ def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], place[coded.indices.to_numpy()]
 
 
-def encoded(words: Words, keys: int, place: np.ndarray, encoder: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
-    """Subword ids of the distinct words, joined, and where each one's ids begin, closed by their number.
+class WordStore:
+    """Subword ids of words that were met before, found by the words' hashes.
 
-    ``place`` tells which of the ``keys`` distinct words each word is.
+    Everything is in arrays, which take a fraction of a dictionary's memory and time.
     """
-    at = np.zeros(keys, np.int64)
-    at[place] = np.arange(len(place))
-    raw = words.data.tobytes()
-    texts = [raw[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
-    known = encoder.words(set(texts), STORED_WORDS)
-    found = [known[t] for t in texts]
-    return np.frombuffer(b"".join(found), "<i4"), np.cumsum([0, *(len(f) // 4 for f in found)])
+
+    loaded: dict[str, WordStore] = {}
+
+    def __init__(self, path: str):
+        self.encoder = WordEncoder.of(path)
+        self.hashes, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # in order of the hashes
+        self.ids, self.begins = np.zeros(0, "<i4"), np.zeros(1, np.int64)  # in the order in which words were met
+
+    @classmethod
+    def of(cls, path: str) -> WordStore:
+        """The process's store for a tokenizer file."""
+        if path not in cls.loaded:
+            cls.loaded[path] = cls(path)
+        return cls.loaded[path]
+
+    def _make_room(self) -> None:
+        """Forget the newest half of a full store; frequent words are met early and stay."""
+        if len(self.rows) > STORED_WORDS:
+            old = self.rows < STORED_WORDS // 2
+            self.hashes, self.rows = self.hashes[old], self.rows[old]
+            self.begins = self.begins[:len(self.rows) + 1].copy()
+            self.ids = self.ids[:self.begins[-1]].copy()
+
+    def _add(self, words: Words, hashes: np.ndarray, at: np.ndarray) -> None:
+        """Encode new words, given by their hashes in order and a place of each in ``words``."""
+        raw = words.data.tobytes()
+        texts = [raw[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
+        known = self.encoder.words(set(texts), RECENT_WORDS)
+        found = [known[t] for t in texts]
+        place = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, place, hashes)
+        self.rows = np.insert(self.rows, place, len(self.rows) + np.arange(len(hashes)))
+        self.ids = np.append(self.ids, np.frombuffer(b"".join(found), "<i4"))
+        self.begins = np.append(self.begins, self.begins[-1] + np.cumsum([len(f) // 4 for f in found]))
+
+    def spell(self, words: Words, keys: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Subword ids of all words, joined, and where each one's begin, closed by their number.
+
+        ``place`` tells which of the distinct hashes ``keys`` each word has.
+        """
+        self._make_room()
+        new = ~kg.among(keys, self.hashes)
+        if new.any():
+            at = np.zeros(len(keys), np.int64)
+            at[place] = np.arange(len(place))
+            self._add(words, keys[new], at[new])
+        return spelled(self.ids, self.begins, self.rows[np.searchsorted(self.hashes, keys)][place])
 
 
 def stream(ids: np.ndarray, first: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,14 +109,14 @@ def read_lessons(docs: DataFrame, text_col: str, buckets: int, tokenizer_path: s
     ``turn`` hold word counts for a bucket of the vocabulary.
     """
     def read(batches):
-        encoder, rng = WordEncoder.of(tokenizer_path), np.random.default_rng(1)
+        store, rng = WordStore.of(tokenizer_path), np.random.default_rng(1)
         for batch in batches:
             seen = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
             for low in range(0, len(batch), 500):
                 words = split_words(batch["text"].slice(low, 500), lower=True)
                 keys, place = distinct(words.hashes())
                 seen.append((keys, np.bincount(place, minlength=len(keys))))
-                ids, begins = spelled(*encoded(words, len(keys), place, encoder), place)
+                ids, begins = store.spell(words, keys, place)
                 texts = pa.ListArray.from_arrays(pa.array(begins[words.first], pa.int32()), pa.array(ids, pa.int32()))
                 none = pa.nulls(len(texts), pa.binary())
                 yield pa.RecordBatch.from_pydict({"turn": pa.array(rng.integers(0, ROUNDS, len(texts)), pa.int32()), "ids": texts,
@@ -206,15 +246,15 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer_path: str, text_
         return pa.table({"chunk": requests["chunk"], "bucket": requests["bucket"], "marks": pa.array(found, pa.binary())})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        (model, uses), encoder = sent.value, WordEncoder.of(tokenizer_path)
+        (model, uses), store = sent.value, WordStore.of(tokenizer_path)
         split = split_words(table["text"], lower=True)
         keys, place = distinct(split.hashes())
         known = np.frombuffer(b"".join(answers.sort_by("bucket")["marks"].to_pylist()), np.int64)  # buckets follow the order of the hashes
-        ids, begins = spelled(*encoded(split, len(keys), place, encoder), place)
+        ids, begins = store.spell(split, keys, place)
         ids, ends = stream(ids, begins[split.first], boundary)
         text = np.repeat(np.arange(len(table)), np.diff(split.first))
         at = np.insert(begins[:-1] + text + 1, split.first[1:], ends[1:])  # each text's words, then its end
-        chosen, fresh = (np.log(np.maximum(p, 1e-30), dtype=float) for p in model.chances(ids, ends, model.mixtures(), encoder.starts()))
+        chosen, fresh = (np.log(np.maximum(p, 1e-30), dtype=float) for p in model.chances(ids, ends, model.mixtures(), store.encoder.starts()))
         # A word's first id, given that a word or the end begins; then its other ids, and that the word ends there.
         further = np.add.reduceat(chosen, at) - chosen[at]
         further[:-1] += np.where(ids[at[:-1]] == boundary, 0, fresh[at[1:]])
