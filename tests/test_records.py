@@ -206,3 +206,21 @@ def test_inspection_shows_every_position_once(spark, sf001):
     rejects = ops.tick_rejects(ops.checked_ticks(recs)).select("partition", "offset", "reason").distinct()
     assert shown.where("status <> 'valid'").select("partition", "offset", "status").exceptAll(rejects).isEmpty()
     assert shown.where("status <> 'valid'").count() == rejects.count()
+
+
+def test_usual_messages_need_no_json_parser_and_read_the_same(spark):
+    from pyspark.sql import functions as F
+    from tidemark.functions.codecs import bytes_text, plain_message_parts
+    form = '{"symbol": "%s", "price": %s, "source": "feed", "event_time": "%s", "ingest_ts": %s}'
+    usual = [form % v for v in [("AB:C, }", "0.47763831", "now", "1778770396644"), ("", "7", "", "0"), ("00731", "123456789012345.123456789012345", "x", "1")]]
+    usual += [usual[0].replace(": ", ":").replace(', "', ',"')]
+    other = [form % v for v in [("A", "-0.0", "x", "1"), ("A", "1e3", "x", "1"), ("A", "01", "x", "1"), ("A", "1.", "x", "1"), ("A", '"1"', "x", "1"), ("A", "NaN", "x", "1"),
+                                ("a\\u0041", "1", "x", "1"), ("é", "1", "x", "1"), ("A", "1", "x", "9" * 20), ("A\nB", "1", "x", "1"), ("A", "1", "x", "1.0")]]
+    other += [usual[0] + "\n", usual[0] + "}", usual[0][:-1], usual[0][:-1] + ', "symbol2": 1}', '{"price": 1, "symbol": "A", "ingest_ts": 1}']
+    rows = records(spark, [(i, text.encode(), None) for i, text in enumerate(usual + other)])
+    got = ops.decode_ticks(rows, keep=("offset", "value")).withColumn("plain", plain_message_parts(bytes_text("value")).isNotNull()).collect()
+    assert len(got) == len(usual + other)
+    for r in got:
+        assert r["plain"] == (r["offset"] < len(usual)), r["value"]
+        want = python_decode(r["value"])
+        assert all(_same(a, b) for a, b in zip((r["symbol"], r["price"], r["source"], r["event_time"], r["ingest_ts"]), want)), r["value"]
