@@ -43,6 +43,14 @@ def test_overlapping_windows_score_each_id_once_and_sum_to_one():
     assert np.allclose(alone[1:], chosen[201:226], atol=1e-6)
 
 
+def test_places_for_context_only_change_no_other_share():
+    model = AttentionModel.fresh(np.ones(50))
+    ids = np.random.default_rng(4).integers(0, 50, (3, WINDOW))
+    shares = model.forward(ids, 8)[0]
+    assert shares.shape == (3, WINDOW - 8, 16)
+    assert np.allclose(shares, model.forward(ids)[0][:, 8:], atol=1e-6)
+
+
 def test_training_lowers_the_loss_and_its_gradient_is_right():
     rng = np.random.default_rng(3)
     ids = np.concatenate([rng.integers(0, 20, 100) + 20 * (i % 2) for i in range(80)])

@@ -18,30 +18,41 @@ WINDOW, OVERLAP = 32, 8
 BATCH, STEP = 256, 256
 #: Ids that what was learned before counts for, next to those that a training pass reads.
 MEMORY = 50_000
-#: Which places of a window each place attends to.
-BEFORE = np.tri(WINDOW, dtype=np.float32)
+#: The highest score of a link from each place of a window to another; there is none to later places.
+HIGHEST = np.where(np.tri(WINDOW), 60, -np.inf).astype(np.float32)
 
 
-def total(x: np.ndarray) -> np.ndarray:
-    """Sums along the last axis, which stays; for short rows a product is the fastest way."""
-    return x @ np.ones((x.shape[-1], 1), np.float32)
+def total(x: np.ndarray, width: int = 0) -> np.ndarray:
+    """Sums along the last axis, repeated to ``width`` columns or as many as before.
+
+    For short rows a product is the fastest way, and full rows combine faster than single columns.
+    """
+    return x @ np.ones((x.shape[-1], width or x.shape[-1]), np.float32)
+
+
+def turned(x: np.ndarray) -> np.ndarray:
+    """The last two axes swapped in memory, which makes products of small matrices faster."""
+    return np.ascontiguousarray(x.swapaxes(-1, -2))
 
 
-def softmax(x: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
-    """Shares along the last axis by scores from -60 to 60, none where ``mask`` is 0; works in place."""
+def over(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products of the columns of ``a`` and ``b``, summed over all windows and places."""
+    return (a.transpose(0, 2, 1) @ b).sum(axis=0)
+
+
+def softmax(x: np.ndarray) -> np.ndarray:
+    """Shares along the last axis by scores from -60 to 60; works in place."""
     np.clip(x, -60, 60, out=x)
     np.exp(x, out=x)
-    if mask is not None:
-        x *= mask
     x /= total(x)
     return x
 
 
 def summed(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys and the sum of each one's rows."""
+    """The distinct keys and the sum of each one's rows, which have an even number of 32-bit floats."""
     order = np.argsort(keys.astype(np.uint16) if keys.max() < 2**16 else keys, kind="stable")
     begin = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return keys[order[begin]], np.add.reduceat(rows.take(order, axis=0), begin)
+    return keys[order[begin]], np.add.reduceat(rows.take(order, axis=0).view(np.complex64), begin).view(np.float32)  # adds two columns at once
 
 
 def cut(first: np.ndarray, overlap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,17 +94,31 @@ class AttentionModel:
         shares = self.weights["lift"] * self.common[:, None]
         return (1 - self.smoothing) * shares / shares.sum(axis=0) + self.smoothing * self.common[:, None]
 
-    def forward(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Component shares after each id of a batch of windows; each place attends to itself and those before."""
+    def forward(self, ids: np.ndarray, skip: int = 0) -> tuple[np.ndarray, ...]:
+        """Component shares after each id of a batch of windows; each place attends to itself and those before.
+
+        The first ``skip`` places are context only and get no shares.
+        """
         w = self.weights
         size = ids.shape[1]
         x = w["embed"].take(ids, axis=0)
         x += w["place"][:size]
-        q, k, v = x @ (w["query"] * np.float32(x.shape[-1] ** -0.5)), x @ w["key"], x @ w["value"]
-        attention = softmax(q @ k.transpose(0, 2, 1), BEFORE[:size, :size])
-        y = attention @ v
-        y += x
-        return softmax(y @ w["out"]), y, attention, x, q, k, v
+        q = x[:, skip:] @ self.matching()
+        across = turned(x)
+        links = q @ across
+        np.minimum(links, HIGHEST[skip:size, :size], out=links)
+        np.exp(links, out=links)
+        sums = total(links, x.shape[-1])
+        np.maximum(sums, 1e-20, out=sums)
+        mean = links @ x
+        mean /= sums
+        y = mean @ w["value"]
+        y += x[:, skip:]
+        return softmax(y @ w["out"]), y, links, sums, mean, x, across, q
+
+    def matching(self) -> np.ndarray:
+        """Query and key weights as one: how a place's state asks for those of others."""
+        return self.weights["query"] @ self.weights["key"].T * np.float32(len(self.weights["key"]) ** -0.5)
 
     def flat(self) -> np.ndarray:
         """All weights in one array of half precision."""
@@ -140,27 +165,38 @@ class AttentionModel:
         Adds to ``expected`` what each component accounts for, and its total to ``sizes``.
         """
         w, width = self.weights, self.weights["query"].shape[0]
-        shares, y, attention, x, q, k, v = self.forward(ids)
+        shares, y, links, sums, mean, x, across, q = self.forward(ids)
         credit = expected.take(following, axis=0)
         credit *= (1 - self.smoothing) / sizes
-        credit += self.smoothing * self.common[following][..., None]
+        credit += self.smoothing * self.common.take(following)[..., None]
         credit *= shares
         credit /= total(credit)
-        d_out = (shares - credit) * (inside / np.float32(inside.sum()))[..., None]
-        named, sums = summed(following[inside], credit[inside])
-        expected[named] += sums
-        sizes += sums.sum(axis=0)
-        d_y = d_out @ w["out"].T
-        d_scores = d_y @ v.transpose(0, 2, 1)
-        d_scores -= total(d_y * (y - x))
-        d_scores *= attention
-        d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_y
-        scale = np.float32(width**-0.5)
-        d_x = d_y + d_q @ (w["query"].T * scale) + d_k @ w["key"].T + d_v @ w["value"].T
-        over = lambda a, b: a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
+        credit[~inside] = shares[~inside] = 0
+        d_out = np.subtract(shares, credit, out=shares)
+        d_out /= np.float32(inside.sum())
+        named, added = summed(following.reshape(-1), credit.reshape(-1, credit.shape[-1]))
+        expected[named] += added
+        sizes += added.sum(axis=0)
+        d_y = d_out @ turned(w["out"])
+        d_mean = d_y @ turned(w["value"])
+        # Each link's slope is its own less the mean over its place's links; the mean is taken out of the sums instead.
+        shared = total(d_mean * mean)
+        d_mean /= sums
+        d_links = d_mean @ across
+        d_links *= links
+        d_q = d_links @ x
+        d_q -= shared * mean
+        shared *= q
+        shared /= sums
+        d_mean -= shared
+        d_x = links.transpose(0, 2, 1) @ d_mean
+        d_x += d_links.transpose(0, 2, 1) @ q
+        d_x += d_q @ turned(self.matching())
+        d_x += d_y
+        d_matching = over(x, d_q) * np.float32(width**-0.5)
         whole = slice(None)
-        return {"embed": summed(ids.reshape(-1), d_x.reshape(-1, width)), "place": (whole, d_x.sum(axis=0)), "query": (whole, over(x, d_q) * scale),
-                "key": (whole, over(x, d_k)), "value": (whole, over(x, d_v)), "out": (whole, over(y, d_out))}
+        return {"embed": summed(ids.reshape(-1), d_x.reshape(-1, width)), "place": (whole, d_x.sum(axis=0)), "query": (whole, d_matching @ w["key"]),
+                "key": (whole, d_matching.T @ w["query"]), "value": (whole, over(mean, d_y)), "out": (whole, over(y, d_out))}
 
     def score(self, ids: np.ndarray, first: np.ndarray, mixtures: np.ndarray) -> np.ndarray:
         """Probability of every id after those before it in its text, as in :meth:`chances`."""
@@ -177,15 +213,14 @@ class AttentionModel:
         chosen, grouped = np.zeros((2, len(ids)), np.float32)
         together = mixtures[group].sum(axis=0)
         begin, end, turn = cut(first, OVERLAP)
-        order = np.argsort(np.minimum(end - begin, WINDOW), kind="stable")
-        for low in range(0, len(order), BATCH):
-            part = order[low:low + BATCH]
-            size = int(min(WINDOW, (end[part] - begin[part]).max()))
-            places = begin[part][:, None] + np.arange(size)
-            inside = places < end[part][:, None]
-            inside &= (np.arange(size) >= OVERLAP) | (turn[part] == 0)[:, None]
-            shares = self.forward(ids[np.minimum(places, len(ids) - 1)])[0][inside]
-            after = places[inside] + 1
-            chosen[after] = np.einsum("ij,ij->i", shares, mixtures[ids[after]])
-            grouped[after] = shares @ together
+        for skip, windows in ((0, np.flatnonzero(turn == 0)), (OVERLAP, np.flatnonzero(turn))):
+            windows = windows[np.argsort(np.minimum(end - begin, WINDOW)[windows], kind="stable")]
+            for low in range(0, len(windows), BATCH):
+                part = windows[low:low + BATCH]
+                size = int(min(WINDOW, (end[part] - begin[part]).max()))
+                places = begin[part][:, None] + np.arange(size)
+                shares = self.forward(ids.take(places, mode="clip"), skip)[0]
+                after = np.where(places < end[part][:, None], places + 1, 0)[:, skip:]
+                chosen[after] = np.einsum("ijk,ijk->ij", shares, mixtures.take(ids.take(after), axis=0))
+                grouped[after] = shares @ together
         return chosen, grouped

@@ -8,8 +8,6 @@ buckets of the vocabulary for the words it holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -254,13 +252,14 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer_path: str, text_
         ids, ends = stream(ids, begins[split.first], boundary)
         text = np.repeat(np.arange(len(table)), np.diff(split.first))
         at = np.insert(begins[:-1] + text + 1, split.first[1:], ends[1:])  # each text's words, then its end
-        chosen, fresh = (np.log(np.maximum(p, 1e-30), dtype=float) for p in model.chances(ids, ends, model.mixtures(), store.encoder.starts()))
+        chosen, fresh = model.chances(ids, ends, model.mixtures(), store.encoder.starts())
+        chosen, fresh = (np.log(np.maximum(p, 1e-30), dtype=float) for p in (chosen, fresh[at]))
         # A word's first id, given that a word or the end begins; then its other ids, and that the word ends there.
         further = np.add.reduceat(chosen, at) - chosen[at]
-        further[:-1] += np.where(ids[at[:-1]] == boundary, 0, fresh[at[1:]])
+        further[:-1] += np.where(ids[at[:-1]] == boundary, 0, fresh[1:])
         counts = np.insert(known[place], split.first[1:], texts)
         goes_on = count_share * counts / np.maximum(uses[ids[at]], 1) + (1 - count_share) * np.exp(further)
-        mixed = plain_share * counts / max(total, 1) + (1 - plain_share) * np.exp(chosen[at] - fresh[at]) * goes_on
+        mixed = plain_share * counts / max(total, 1) + (1 - plain_share) * np.exp(chosen[at] - fresh) * goes_on
         first = split.first[:-1] + np.arange(len(table))
         by_text = lambda x: np.add.reduceat(x, first)
         columns = (np.diff(split.first) + 1, by_text((counts > 0).astype(np.int64)), by_text(np.log10(counts + 1.0)), by_text(np.log10(np.maximum(mixed, 1e-300))))
